@@ -64,22 +64,20 @@ def parts_vertices(parts: Column) -> Column:
     return F.flatten(F.flatten(parts))
 
 
-def ring_edges(ring: Column) -> Column:
-    """The edges of one ring as ``struct(x1, y1, x2, y2)``; an unclosed ring
-    gets its closing edge."""
+def closed_ring(ring: Column) -> Column:
+    """The ring with its first vertex appended when it does not end there."""
     n = F.size(ring)
-    closed = F.when(
+    return F.when(
         (n > 1) & ((ring[0][0] != ring[n - 1][0]) | (ring[0][1] != ring[n - 1][1])),
         F.concat(ring, F.array(ring[0])),
     ).otherwise(ring)
-    m = F.size(closed)
-    return F.when(m >= 2, F.transform(
-        F.sequence(F.lit(0), m - 2),
-        lambda i: F.struct(
-            closed[i][0].alias("x1"), closed[i][1].alias("y1"),
-            closed[i + 1][0].alias("x2"), closed[i + 1][1].alias("y2"),
-        ),
-    )).otherwise(F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
+
+
+def ring_edges(closed: Column) -> Column:
+    """The edges of a closed ring as structs of consecutive vertices
+    (fields ``0`` and ``1``), in one pass: vertex i paired with i + 1."""
+    n = F.greatest(F.size(closed) - 1, F.lit(0))
+    return F.arrays_zip(F.slice(closed, 1, n), F.slice(closed, 2, n))
 
 
 def _side(e: Column, px: Column, py: Column) -> Column:

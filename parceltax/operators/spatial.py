@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parceltax.functions.geometry import (
+    closed_ring,
     crossed_keys,
     inside_keys,
     near_edges,
@@ -27,6 +28,7 @@ from parceltax.functions.geometry import (
     wkt_json,
 )
 from parceltax.functions.ids import as_text
+from parceltax.session import persisted
 
 # Default band height in degrees of latitude.
 BAND_HEIGHT = 0.002
@@ -74,15 +76,19 @@ def boundary_edges(districts: DataFrame, id_col: str = "assembly_district",
     """One row per boundary edge: district, part, coordinates and bounds."""
     parsed = parse_boundaries(districts, id_col, wkt_col).where(F.col("parts").isNotNull())
     parts = parsed.select("AssemblyDistrictNumber", F.posexplode("parts").alias("part", "rings"))
-    rings = parts.select("AssemblyDistrictNumber", "part", F.explode("rings").alias("ring"))
-    edges = rings.select(
+    rings = parts.select(
+        "AssemblyDistrictNumber", "part", F.explode("rings").alias("ring")
+    ).select("AssemblyDistrictNumber", "part", closed_ring(F.col("ring")).alias("ring"))
+    pairs = rings.select(
         "AssemblyDistrictNumber", "part", F.explode(ring_edges(F.col("ring"))).alias("e")
     )
-    return edges.select(
+    edges = pairs.select(
         F.col("AssemblyDistrictNumber").alias("district"),
         F.col("part").cast("int").alias("part"),
-        "e.x1", "e.y1", "e.x2", "e.y2",
-    ).where((F.col("y1") != F.col("y2")) | (F.col("x1") != F.col("x2")))
+        F.col("e")["0"][0].alias("x1"), F.col("e")["0"][1].alias("y1"),
+        F.col("e")["1"][0].alias("x2"), F.col("e")["1"][1].alias("y2"),
+    )
+    return edges.where((F.col("y1") != F.col("y2")) | (F.col("x1") != F.col("x2")))
 
 
 def band_index(edges: DataFrame, band_height: float = BAND_HEIGHT) -> DataFrame:
@@ -108,11 +114,26 @@ def band_index(edges: DataFrame, band_height: float = BAND_HEIGHT) -> DataFrame:
 
 
 def _band_side(bands: DataFrame) -> DataFrame:
-    """Broadcast the band table when its measured size allows it."""
+    """Broadcast the band table when its measured size allows it.
+
+    The table is kept (memory, spilling to disk) so measuring it and then
+    broadcasting it builds it once; it depends only on the boundaries.
+    """
+    bands = persisted(bands)
     copies = bands.select(F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("n")).first()["n"]
     return F.broadcast(bands) if copies <= MAX_BROADCAST_EDGES else bands
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    cores (a small file) before the CPU-heavy containment test.  Inputs large
+    enough to matter already arrive in many partitions and are left alone."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
+
+
 def locate_points(points: DataFrame, districts: DataFrame, lon_col: str = "longitude",
                   lat_col: str = "latitude", out_col: str = "districts",
                   band_height: float = BAND_HEIGHT) -> DataFrame:
@@ -122,6 +143,7 @@ def locate_points(points: DataFrame, districts: DataFrame, lon_col: str = "longi
     bands = _band_side(band_index(boundary_edges(districts), band_height))
     h = F.lit(float(band_height))
     px, py = F.col(lon_col), F.col(lat_col)
+    points = _spread(points)
     keyed = points.withColumn(
         "_band", F.when(px.isNotNull(), F.floor(py / h).cast("long"))
     )

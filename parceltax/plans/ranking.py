@@ -13,6 +13,7 @@ from parceltax.operators.quantiles import (
     rank_quantiles,
 )
 from parceltax.plans.estimate import BILL_MEMBERS_SQL, bills
+from parceltax.session import stable
 
 # Tax classes that have breakpoints.
 RATED_CLASSES = [1, 2, 3, 4]
@@ -110,7 +111,7 @@ def district_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bill's position among its class's breakpoints, as a percentile."""
-    b = bills(spark, data_dir)
+    b = stable(bills(spark, data_dir))
     ranked = with_percentile(b, class_breakpoints(b))
     return ranked.select(
         "ComponentPropertyBoroughBlockLots", "TaxClass", "EffectiveTaxRate", "Position",
@@ -120,7 +121,7 @@ def rate_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bill's class comparison: lower or higher than a share of its class."""
-    b = bills(spark, data_dir)
+    b = stable(bills(spark, data_dir))
     compared = with_comparison(with_percentile(b, class_breakpoints(b)))
     return compared.select(
         "ComponentPropertyBoroughBlockLots", "Comparator", "ComparatorPercentile",

@@ -15,6 +15,7 @@ from parceltax.plans.ranking import (
     with_percentile,
     with_rate_band,
 )
+from parceltax.session import stable
 from parceltax.sources.tables import read_table
 
 # Bases of the two links in the report: the finance record takes the BBL,
@@ -71,8 +72,14 @@ def styled(bills_df: DataFrame, zoom: float, touch: bool, selected: str | None)
 
 def report(bills_df: DataFrame, breakpoints: DataFrame | None = None,
            finance_base: str = FINANCE_BASE, zoning_base: str = ZONING_BASE) -> DataFrame:
-    """The detail report of every bill, as columns (no markup)."""
-    breakpoints = class_breakpoints(bills_df) if breakpoints is None else breakpoints
+    """The detail report of every bill, as columns (no markup).
+
+    Without ``breakpoints`` they are computed from the same bills, which are
+    then checkpointed first so the estimate runs once for both uses.
+    """
+    if breakpoints is None:
+        bills_df = stable(bills_df)
+        breakpoints = class_breakpoints(bills_df)
     ranked = with_comparison(with_percentile(bills_df, breakpoints))
     full = with_links(with_display_amounts(with_rate_band(ranked)), finance_base, zoning_base)
     return full.select(

@@ -22,6 +22,13 @@ _CSV_OPTIONS = {
 }
 
 
+# Spark maps a field equal to ``nullValue`` to NULL after parsing, and by
+# default a quoted empty field ``""`` would match it too.  A value no field
+# holds keeps the two apart: an unquoted empty field is NULL, ``""`` is an
+# empty text.
+_NO_NULL_TEXT = "\u0000"
+
+
 def load_csv(spark: SparkSession, path: str,
              schema: T.StructType | str | None = None) -> DataFrame:
     """Read comma-separated text with one header row.
@@ -30,7 +37,9 @@ def load_csv(spark: SparkSession, path: str,
     integers, zip codes stay text); without it types are inferred, which is
     only safe for exploration.  Quoted fields may span lines.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option(
+        "nullValue", _NO_NULL_TEXT
+    )
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
     else:

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parceltax.session import stable
+
 # Percentiles 0, 1, ..., 100.
 ALL_PERCENTILES = list(range(101))
 
@@ -47,7 +49,9 @@ def rank_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     for g in groups:
         keep = keep & F.col(g).isNotNull()
     values = df.select(*groups, F.col(value_col).alias("_v")).where(keep)
-    distinct = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    # Both passes read the value counts; checkpoint them so the input plan
+    # runs once.
+    distinct = stable(values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n")))
     bucketed = distinct.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)).cast("long"))
     per_bucket = bucketed.groupBy(*groups, "_b").agg(F.sum("_n").alias("_bn"))
     running = Window.partitionBy(*groups).orderBy("_b").rowsBetween(

@@ -164,6 +164,44 @@ def top_rate_properties(spark: SparkSession, data_dir: str, k: int = 10) -> Data
              "EffectiveTaxRate")
 
 
+def value_decile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective rate by market-value decile within each tax class.
+
+    Decile boundaries are the exact market values at percentiles 10, 20, ...,
+    90 of the class's properties (rank ``max(1, ceil(p * m / 100))``); a
+    property falls in decile 1 + the number of boundaries strictly below its
+    value.  Each decile reports its properties, value range, total bill and
+    aggregate rate (total bill / total value), which shows whether lower-value
+    properties carry higher rates.  Only bills with a class, a positive market
+    value and a bill take part.
+    """
+    b = bills(spark, data_dir).where(
+        F.col("TaxClass").isNotNull() & (F.col("CurrentMarketTotalValue") > 0)
+        & F.col("TaxBill").isNotNull()
+    )
+    bounds = rank_quantiles(b, ["TaxClass"], "CurrentMarketTotalValue",
+                            list(range(10, 100, 10)), bucket_width=1000.0)
+    market = F.col("CurrentMarketTotalValue")
+    # one row per class with nine numbers: small and bounded, so broadcast
+    placed = b.join(F.broadcast(bounds.select("TaxClass", F.col("_values").alias("_b"))),
+                    "TaxClass")
+    placed = placed.withColumn(
+        "Decile", (F.size(F.filter("_b", lambda x: x < market)) + 1).cast("int")
+    )
+    out = placed.groupBy("TaxClass", "Decile").agg(
+        F.count(F.lit(1)).alias("Properties"),
+        F.min(market).alias("MinMarketValue"),
+        F.max(market).alias("MaxMarketValue"),
+        F.sum(market).alias("MarketValue"),
+        F.sum(F.col("TaxBill").cast("decimal(38,2)")).alias("_bill"),
+    )
+    return out.select(
+        "TaxClass", "Decile", "Properties", "MinMarketValue", "MaxMarketValue", "MarketValue",
+        F.col("_bill").cast("double").alias("TotalTaxBill"),
+        (F.col("_bill").cast("double") / F.col("MarketValue")).alias("AggregateRate"),
+    )
+
+
 # ------------------------------------------------------------------ oracle SQL
 
 _BILLS = "WITH" + BILL_MEMBERS_SQL + ", bills AS (SELECT * FROM properties WHERE Longitude IS NOT NULL)\n"
@@ -258,3 +296,24 @@ TOP_RATE_PROPERTIES_SQL = _BILLS + """, ranked AS (
   FROM bills WHERE TaxClass IS NOT NULL AND EffectiveTaxRate IS NOT NULL)
 SELECT * FROM ranked WHERE Rank <= 10
 """
+
+VALUE_DECILE_RATES_SQL = _BILLS + """,
+valued AS (
+  SELECT TaxClass, CurrentMarketTotalValue AS v, TaxBill FROM bills
+  WHERE TaxClass IS NOT NULL AND CurrentMarketTotalValue > 0 AND TaxBill IS NOT NULL),
+ranked AS (
+  SELECT TaxClass, v, row_number() OVER (PARTITION BY TaxClass ORDER BY v) AS rn,
+         count(*) OVER (PARTITION BY TaxClass) AS m FROM valued),
+bounds AS (
+  SELECT r.TaxClass, list(r.v ORDER BY p.p) AS b
+  FROM ranked r JOIN (SELECT DISTINCT TaxClass, m FROM ranked) c USING (TaxClass)
+  JOIN range(10, 100, 10) p(p) ON r.rn = greatest(1, (p.p * c.m + 99) // 100)
+  GROUP BY r.TaxClass),
+placed AS (
+  SELECT v.*, CAST(len(list_filter(b.b, lambda x: x < v.v)) + 1 AS INTEGER) AS Decile
+  FROM valued v JOIN bounds b USING (TaxClass))
+SELECT TaxClass, Decile, count(*) AS Properties, min(v) AS MinMarketValue, max(v) AS MaxMarketValue,
+  CAST(sum(v) AS BIGINT) AS MarketValue, CAST(sum(CAST(TaxBill AS DECIMAL(38,2))) AS DOUBLE) AS TotalTaxBill,
+  CAST(sum(CAST(TaxBill AS DECIMAL(38,2))) AS DOUBLE) / sum(v) AS AggregateRate
+FROM placed GROUP BY TaxClass, Decile
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("rate_bands", ranking.rate_bands, ranking.RATE_BANDS_SQL),
     ("rate_band_distribution", ranking.rate_band_distribution, ranking.RATE_BAND_DISTRIBUTION_SQL),
     ("top_rate_properties", ranking.top_rate_properties, ranking.TOP_RATE_PROPERTIES_SQL),
+    ("value_decile_rates", ranking.value_decile_rates, ranking.VALUE_DECILE_RATES_SQL),
     ("parcel_links", report.parcel_links, report.PARCEL_LINKS_SQL),
     ("class_descriptions", report.class_descriptions, report.CLASS_DESCRIPTIONS_SQL),
     ("formatted_amounts", report.formatted_amounts, report.FORMATTED_AMOUNTS_SQL),

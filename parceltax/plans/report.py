@@ -10,6 +10,7 @@ from parceltax.plans.estimate import BILL_MEMBERS_SQL, bills
 from parceltax.plans.ranking import (
     _BAND_CASE,
     _BAND_COLOR,
+    _CLASS_BREAKPOINTS,
     class_breakpoints,
     with_comparison,
     with_percentile,
@@ -191,16 +192,21 @@ SELECT ComponentPropertyBoroughBlockLots, TaxClass,
 FROM bills
 """
 
-FORMATTED_AMOUNTS_SQL = _BILLS + r"""
-SELECT ComponentPropertyBoroughBlockLots,
-  CASE WHEN CurrentMarketTotalValue < 0 THEN '-' ELSE '' END || '$'
-    || format('{:,}', abs(CurrentMarketTotalValue)) AS MarketValueText,
-  CASE WHEN TaxBill IS NULL THEN NULL ELSE
+_MARKET_TEXT = """CASE WHEN CurrentMarketTotalValue IS NULL THEN NULL ELSE
+    CASE WHEN CurrentMarketTotalValue < 0 THEN '-' ELSE '' END || '$'
+    || format('{:,}', abs(CurrentMarketTotalValue)) END"""
+
+_BILL_TEXT = """CASE WHEN TaxBill IS NULL THEN NULL ELSE
     CASE WHEN round(CAST(TaxBill AS DECIMAL(38,2)), 0) < 0 THEN '-' ELSE '' END || '$'
-    || format('{:,}', CAST(abs(round(CAST(TaxBill AS DECIMAL(38,2)), 0)) AS HUGEINT)) END AS TaxBillText,
-  CASE WHEN EffectiveTaxRate IS NULL OR isnan(EffectiveTaxRate) THEN '0.0%' ELSE
+    || format('{:,}', CAST(abs(round(CAST(TaxBill AS DECIMAL(38,2)), 0)) AS HUGEINT)) END"""
+
+_RATE_TEXT = r"""CASE WHEN EffectiveTaxRate IS NULL OR isnan(EffectiveTaxRate) THEN '0.0%' ELSE
     regexp_replace(regexp_replace(CAST(round(CAST(EffectiveTaxRate AS DECIMAL(38,10)) * 100, 2) AS VARCHAR),
-      '(\.[0-9]*?)0+$', '\1'), '\.$', '') || '%' END AS RateText
+      '(\.[0-9]*?)0+$', '\1'), '\.$', '') || '%' END"""
+
+FORMATTED_AMOUNTS_SQL = _BILLS + f"""
+SELECT ComponentPropertyBoroughBlockLots, {_MARKET_TEXT} AS MarketValueText,
+  {_BILL_TEXT} AS TaxBillText, {_RATE_TEXT} AS RateText
 FROM bills
 """
 
@@ -231,3 +237,34 @@ PROPERTY_LOOKUP_SQL = _BILLS + """
 SELECT ComponentPropertyBoroughBlockLots, BoroughBlockLot, TaxBill, EffectiveTaxRate FROM bills
 WHERE BoroughBlockLot IN (SELECT bbl FROM map_requests WHERE kind = 'click' AND bbl IS NOT NULL)
 """
+
+PROPERTY_REPORT_SQL = _BILLS + "," + _CLASS_BREAKPOINTS + f""",
+positioned AS (
+  SELECT b.*, CASE WHEN b.EffectiveTaxRate IS NOT NULL AND q.Breakpoints IS NOT NULL THEN
+      len(list_filter(q.Breakpoints, lambda x: x < b.EffectiveTaxRate)) / 101.0 * 100.0 END AS p
+  FROM bills b LEFT JOIN breakpoints q ON q.TaxClass = b.TaxClass),
+compared AS (
+  SELECT *, CASE WHEN p < 50 THEN 'lower' WHEN p IS NOT NULL THEN 'higher' END AS cmp,
+    CAST(CASE WHEN p < 50 THEN round(CAST(100 - p AS DECIMAL(20,10)), 0)
+              ELSE round(CAST(p AS DECIMAL(20,10)), 0) END AS INTEGER) AS share
+  FROM positioned)
+SELECT ComponentPropertyBoroughBlockLots, BoroughBlockLot, Address, OwnerName, TaxClass,
+  CASE TaxClass WHEN 1 THEN 'Residential with up to three units'
+    WHEN 2 THEN 'Residential with four or more units' WHEN 3 THEN 'Utilities'
+    WHEN 4 THEN 'Commercial or industrial' END AS ClassDescription,
+  {_MARKET_TEXT} AS MarketValueText, {_BILL_TEXT} AS TaxBillText, {_RATE_TEXT} AS RateText,
+  {_BAND_COLOR}[{_BAND_CASE}] AS RateColor,
+  cmp || ' than ' || CAST(share AS VARCHAR) || '%' AS ComparisonText,
+  CASE WHEN cmp = 'lower' THEN '#137900' WHEN cmp = 'higher' THEN '#F12F4D' END AS ComparisonColor,
+  'https://finance.example/parcel?pin=' || BoroughBlockLot AS FinanceLink,
+  'https://zoning.example/lot/' || substr(BoroughBlockLot, 1, 1) || '/' || substr(BoroughBlockLot, 2, 5)
+    || '/' || substr(BoroughBlockLot, 7, 4) AS ZoningLink
+FROM compared
+"""
+
+CLICKED_BILLS_SQL = _BILLS + """,
+clicks AS (SELECT DISTINCT request_id, session_id, event_time, bbl FROM map_requests WHERE kind = 'click')
+SELECT c.request_id, c.session_id, c.event_time, c.bbl, b.BoroughBlockLot, b.TaxBill,
+  b.EffectiveTaxRate
+FROM clicks c LEFT JOIN bills b ON b.BoroughBlockLot = c.bbl
+"""

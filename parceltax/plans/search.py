@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parceltax.operators.search import search_addresses
 from parceltax.plans.estimate import bills
-from parceltax.plans.report import report
+from parceltax.plans.report import PROPERTY_REPORT_SQL, report
 from parceltax.sources.tables import read_table
 
 
@@ -31,10 +31,11 @@ def search_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ oracle SQL
 
-ADDRESS_SEARCH_SQL = r"""
+_SEARCH_TEMPLATE = r"""
 WITH q AS (
-  SELECT query_id, lower(regexp_replace(text, '^\s+|\s+$', '', 'g')) AS q, focus_lat, focus_lon
-  FROM address_queries WHERE length(regexp_replace(text, '^\s+|\s+$', '', 'g')) >= 3),
+  SELECT {id} AS query_id, lower(regexp_replace({text}, '^\s+|\s+$', '', 'g')) AS q,
+    {lat} AS focus_lat, {lon} AS focus_lon
+  FROM {source} WHERE length(regexp_replace({text}, '^\s+|\s+$', '', 'g')) >= 3),
 l AS (
   SELECT lower(address) AS a, CAST(bbl AS VARCHAR) AS BoroughBlockLot,
     address || ', ' || borough AS Label, longitude AS Longitude, latitude AS Latitude
@@ -54,3 +55,23 @@ ranked AS (
   FROM pairs)
 SELECT * FROM ranked WHERE HitRank <= 10
 """
+
+ADDRESS_SEARCH_SQL = _SEARCH_TEMPLATE.format(
+    id="query_id", text="text", lat="focus_lat", lon="focus_lon", source="address_queries"
+)
+
+SEARCH_REQUESTS_SQL = (
+    "WITH hits AS ("
+    + _SEARCH_TEMPLATE.format(
+        id="request_id", text="query_text", lat="center_lat", lon="center_lon",
+        source="(SELECT DISTINCT request_id, query_text, center_lat, center_lon "
+               "FROM map_requests WHERE kind = 'search')",
+    )
+    + ") SELECT query_id AS request_id, HitRank, BoroughBlockLot, Label FROM hits"
+)
+
+SEARCH_TO_REPORT_SQL = (
+    "WITH hits AS (" + ADDRESS_SEARCH_SQL + "), report AS (" + PROPERTY_REPORT_SQL + ")\n"
+    "SELECT h.query_id, r.BoroughBlockLot, r.TaxBillText, r.RateText, r.RateColor\n"
+    "FROM hits h JOIN report r ON r.BoroughBlockLot = h.BoroughBlockLot WHERE h.HitRank = 1"
+)

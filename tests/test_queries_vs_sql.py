@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from parceltax.plans import estimate, quality, ranking, refresh, report, search, spatial, summaries
+from parceltax.streaming import requests
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -70,6 +71,10 @@ CASES = [
     ("snapshot_periods", refresh.snapshot_periods, refresh.SNAPSHOT_PERIODS_SQL),
     ("row_count_audit", refresh.row_count_audit, refresh.ROW_COUNT_AUDIT_SQL),
     ("address_search", search.address_search, search.ADDRESS_SEARCH_SQL),
+    ("search_to_report", search.search_to_report, search.SEARCH_TO_REPORT_SQL),
+    ("property_report", report.property_report, report.PROPERTY_REPORT_SQL),
+    ("click_lookup_stream", requests.click_lookup_stream, report.CLICKED_BILLS_SQL),
+    ("search_request_stream", requests.search_request_stream, search.SEARCH_REQUESTS_SQL),
 ]
 
 

@@ -28,7 +28,7 @@ from parceltax.functions.geometry import (
     wkt_json,
 )
 from parceltax.functions.ids import as_text
-from parceltax.session import persisted
+from parceltax.session import stable
 
 # Default band height in degrees of latitude.
 BAND_HEIGHT = 0.002
@@ -116,10 +116,10 @@ def band_index(edges: DataFrame, band_height: float = BAND_HEIGHT) -> DataFrame:
 def _band_side(bands: DataFrame) -> DataFrame:
     """Broadcast the band table when its measured size allows it.
 
-    The table is kept (memory, spilling to disk) so measuring it and then
-    broadcasting it builds it once; it depends only on the boundaries.
+    The table is checkpointed first, so measuring it and then broadcasting it
+    builds it once; it depends only on the boundaries.
     """
-    bands = persisted(bands)
+    bands = stable(bands)
     copies = bands.select(F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("n")).first()["n"]
     return F.broadcast(bands) if copies <= MAX_BROADCAST_EDGES else bands
 

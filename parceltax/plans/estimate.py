@@ -64,16 +64,20 @@ def member_rows(
     tax_year: int = ABATEMENT_TAX_YEAR,
     abatement_period: str = ABATEMENT_PERIOD,
     scenario_rates: DataFrame | None = None,
+    placed: DataFrame | None = None,
 ) -> DataFrame:
     """One row per snapshot parcel x matching lot row x containing district,
     with its abatement total and rate; unmatched parts are NULL.
 
     Nothing guards against fan-out: a BBL with two lot rows, or a point in
     two districts, repeats the parcel and counts its values twice.  Any input
-    given as ``None`` is left out (its columns are NULL).
+    given as ``None`` is left out (its columns are NULL).  ``placed`` is the
+    output of :func:`placed_lots`, when a caller reuses it across snapshots.
     """
     parcels = billing.normalize_assessments(extract_assessments(assessments, year, period))
-    if lots is not None:
+    if placed is not None:
+        parcels = parcels.join(placed, "parid", "left")
+    elif lots is not None:
         if districts is not None:
             lot_side = placed_lots(lots, districts)
         else:

@@ -74,10 +74,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder; jobs write checkpoints there"
         )
-    root = tempfile.mkdtemp(prefix="parceltax-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="parceltax-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import pytest
 
-from parceltax.plans import estimate, quality, ranking, refresh, report, search, spatial, summaries
+from parceltax.plans import (
+    estimate, quality, ranking, refresh, report, search, spatial, summaries, trends,
+)
 from parceltax.streaming import requests
 from tests.compare import assert_same, duck
 
@@ -38,6 +40,9 @@ CASES = [
     ("rate_band_distribution", ranking.rate_band_distribution, ranking.RATE_BAND_DISTRIBUTION_SQL),
     ("top_rate_properties", ranking.top_rate_properties, ranking.TOP_RATE_PROPERTIES_SQL),
     ("value_decile_rates", ranking.value_decile_rates, ranking.VALUE_DECILE_RATES_SQL),
+    ("exemption_share_by_class", trends.exemption_share_by_class, trends.EXEMPTION_SHARE_BY_CLASS_SQL),
+    ("rate_change_between_snapshots", trends.rate_change_between_snapshots,
+     trends.RATE_CHANGE_BETWEEN_SNAPSHOTS_SQL),
     ("parcel_links", report.parcel_links, report.PARCEL_LINKS_SQL),
     ("class_descriptions", report.class_descriptions, report.CLASS_DESCRIPTIONS_SQL),
     ("formatted_amounts", report.formatted_amounts, report.FORMATTED_AMOUNTS_SQL),

@@ -154,7 +154,7 @@ def effective_rate(bill_sum: Column, market_sum: Column) -> Column:
     return F.when(market_sum != 0, F.round(quotient, 8).cast("double"))
 
 
-def _pick(value: str, alias: str | None = None) -> Column:
+def pick_member_value(value: str, alias: str | None = None) -> Column:
     """One member's non-NULL value, chosen repeatably: the value of the
     member that sorts greatest by (is not a unit, BBL, value).  That prefers
     the property's representative lot."""
@@ -188,7 +188,7 @@ def roll_up(members: DataFrame, scenario_rate_col: str | None = None) -> DataFra
         .alias("BoroughBlockLot"),
         F.array_join(F.array_sort(F.collect_list("BoroughBlockLot")), "|")
         .alias("ComponentPropertyBoroughBlockLots"),
-        *[_pick(c) for c in PICKED_COLUMNS],
+        *[pick_member_value(c) for c in PICKED_COLUMNS],
         F.bool_or(F.col("condo_number").isNotNull()).alias("IsCondoProperty"),
         F.sum("CurrentMarketTotalValue").alias("CurrentMarketTotalValue"),
         F.sum("CurrentTaxableValue").alias("CurrentTaxableValue"),

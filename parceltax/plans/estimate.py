@@ -231,7 +231,7 @@ def property_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     a, lo, d = _tables(spark, data_dir, "assessments", "lots", "districts")
     members = member_rows(a, lo, None, d, None)
     rolled = members.groupBy("PropertyGroupKey").agg(
-        *[billing._pick(c) for c in billing.PICKED_COLUMNS],
+        *[billing.pick_member_value(c) for c in billing.PICKED_COLUMNS],
         F.bool_or(F.col("condo_number").isNotNull()).alias("IsCondoProperty"),
     )
     return rolled.select(

@@ -206,7 +206,7 @@ def value_decile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BILLS = "WITH" + BILL_MEMBERS_SQL + ", bills AS (SELECT * FROM properties WHERE Longitude IS NOT NULL)\n"
 
-_CLASS_BREAKPOINTS = """
+CLASS_BREAKPOINTS_CTE_SQL = """
 rated AS (
   SELECT TaxClass, EffectiveTaxRate AS r FROM bills
   WHERE TaxClass IN (1, 2, 3, 4) AND EffectiveTaxRate > 0),
@@ -223,7 +223,7 @@ breakpoints AS (
 """
 
 CLASS_RATE_QUANTILES_SQL = (
-    _BILLS + "," + _CLASS_BREAKPOINTS + "SELECT TaxClass, RateCount, Breakpoints FROM breakpoints"
+    _BILLS + "," + CLASS_BREAKPOINTS_CTE_SQL + "SELECT TaxClass, RateCount, Breakpoints FROM breakpoints"
 )
 
 DISTRICT_RATE_QUANTILES_SQL = _BILLS + """,
@@ -242,7 +242,7 @@ SELECT AssemblyDistrict, TaxClass, any_value(m) AS RateCount,
 FROM ranked GROUP BY AssemblyDistrict, TaxClass
 """
 
-RATE_PERCENTILE_SQL = _BILLS + "," + _CLASS_BREAKPOINTS + """,
+RATE_PERCENTILE_SQL = _BILLS + "," + CLASS_BREAKPOINTS_CTE_SQL + """,
 positions AS (
   SELECT b.ComponentPropertyBoroughBlockLots, b.TaxClass, b.EffectiveTaxRate,
     CASE WHEN b.EffectiveTaxRate IS NOT NULL AND q.Breakpoints IS NOT NULL THEN
@@ -266,25 +266,25 @@ SELECT ComponentPropertyBoroughBlockLots, Comparator, ComparatorPercentile,
 FROM c
 """
 
-_BAND_CASE = """CASE WHEN EffectiveTaxRate IS NULL OR isnan(EffectiveTaxRate) OR EffectiveTaxRate > 1 THEN 1
+BAND_INDEX_SQL = """CASE WHEN EffectiveTaxRate IS NULL OR isnan(EffectiveTaxRate) OR EffectiveTaxRate > 1 THEN 1
     WHEN EffectiveTaxRate <= 0 THEN 1 WHEN EffectiveTaxRate <= 0.003 THEN 2
     WHEN EffectiveTaxRate <= 0.007 THEN 3 WHEN EffectiveTaxRate <= 0.010 THEN 4
     WHEN EffectiveTaxRate <= 0.015 THEN 5 WHEN EffectiveTaxRate <= 0.025 THEN 6
     WHEN EffectiveTaxRate <= 0.035 THEN 7 WHEN EffectiveTaxRate <= 0.045 THEN 8 ELSE 9 END"""
 
-_BAND_COLOR = """['#000000', '#137900', '#449500', '#83B000', '#CAC600', '#E3A100', '#E86610',
+BAND_COLORS_SQL = """['#000000', '#137900', '#449500', '#83B000', '#CAC600', '#E3A100', '#E86610',
   '#ED3020', '#F12F4D']"""
 
 RATE_BANDS_SQL = _BILLS + f""", banded AS (
   SELECT ComponentPropertyBoroughBlockLots, EffectiveTaxRate, TaxClass, CurrentMarketTotalValue,
-    CAST({_BAND_CASE} AS INTEGER) AS BandIndex FROM bills)
-SELECT ComponentPropertyBoroughBlockLots, EffectiveTaxRate, {_BAND_COLOR}[BandIndex] AS BandColor,
+    CAST({BAND_INDEX_SQL} AS INTEGER) AS BandIndex FROM bills)
+SELECT ComponentPropertyBoroughBlockLots, EffectiveTaxRate, {BAND_COLORS_SQL}[BandIndex] AS BandColor,
   BandIndex FROM banded
 """
 
 RATE_BAND_DISTRIBUTION_SQL = _BILLS + f""", banded AS (
-  SELECT TaxClass, CurrentMarketTotalValue, CAST({_BAND_CASE} AS INTEGER) AS BandIndex FROM bills)
-SELECT TaxClass, BandIndex, any_value({_BAND_COLOR}[BandIndex]) AS BandColor,
+  SELECT TaxClass, CurrentMarketTotalValue, CAST({BAND_INDEX_SQL} AS INTEGER) AS BandIndex FROM bills)
+SELECT TaxClass, BandIndex, any_value({BAND_COLORS_SQL}[BandIndex]) AS BandColor,
   count(*) AS Properties, CAST(sum(CurrentMarketTotalValue) AS BIGINT) AS MarketValue
 FROM banded GROUP BY TaxClass, BandIndex
 """

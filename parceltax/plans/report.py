@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from parceltax.functions import display
 from parceltax.plans.estimate import BILL_MEMBERS_SQL, bills
 from parceltax.plans.ranking import (
-    _BAND_CASE,
-    _BAND_COLOR,
-    _CLASS_BREAKPOINTS,
+    BAND_INDEX_SQL,
+    BAND_COLORS_SQL,
+    CLASS_BREAKPOINTS_CTE_SQL,
     class_breakpoints,
     with_comparison,
     with_percentile,
@@ -217,7 +217,7 @@ WHERE Latitude BETWEEN 40.40309 AND 41.20 AND Longitude BETWEEN -74.47253 AND -7
 
 MAP_LAYER_SQL = _BILLS + f"""
 SELECT ComponentPropertyBoroughBlockLots, BoroughBlockLot,
-  {_BAND_COLOR}[{_BAND_CASE}] AS FillColor, {_BAND_COLOR}[{_BAND_CASE}] AS StrokeColor,
+  {BAND_COLORS_SQL}[{BAND_INDEX_SQL}] AS FillColor, {BAND_COLORS_SQL}[{BAND_INDEX_SQL}] AS StrokeColor,
   CASE WHEN BoroughBlockLot = '1009907501' THEN 14.0 ELSE 7.0 END AS PointRadius,
   CASE WHEN BoroughBlockLot = '1009907501' THEN 0.8 ELSE 0.3 END AS FillOpacity,
   2 AS StrokeWeight, 1.0 AS StrokeOpacity
@@ -226,7 +226,7 @@ FROM bills
 
 VIEWPORT_LAYER_SQL = _BILLS + f"""
 SELECT ComponentPropertyBoroughBlockLots, BoroughBlockLot,
-  {_BAND_COLOR}[{_BAND_CASE}] AS Color,
+  {BAND_COLORS_SQL}[{BAND_INDEX_SQL}] AS Color,
   CASE WHEN BoroughBlockLot = '1009907501' THEN 6.0 ELSE 3.0 END AS PointRadius,
   CASE WHEN BoroughBlockLot = '1009907501' THEN 0.8 ELSE 0.3 END AS FillOpacity
 FROM bills
@@ -238,7 +238,7 @@ SELECT ComponentPropertyBoroughBlockLots, BoroughBlockLot, TaxBill, EffectiveTax
 WHERE BoroughBlockLot IN (SELECT bbl FROM map_requests WHERE kind = 'click' AND bbl IS NOT NULL)
 """
 
-PROPERTY_REPORT_SQL = _BILLS + "," + _CLASS_BREAKPOINTS + f""",
+PROPERTY_REPORT_SQL = _BILLS + "," + CLASS_BREAKPOINTS_CTE_SQL + f""",
 positioned AS (
   SELECT b.*, CASE WHEN b.EffectiveTaxRate IS NOT NULL AND q.Breakpoints IS NOT NULL THEN
       len(list_filter(q.Breakpoints, lambda x: x < b.EffectiveTaxRate)) / 101.0 * 100.0 END AS p
@@ -253,7 +253,7 @@ SELECT ComponentPropertyBoroughBlockLots, BoroughBlockLot, Address, OwnerName, T
     WHEN 2 THEN 'Residential with four or more units' WHEN 3 THEN 'Utilities'
     WHEN 4 THEN 'Commercial or industrial' END AS ClassDescription,
   {_MARKET_TEXT} AS MarketValueText, {_BILL_TEXT} AS TaxBillText, {_RATE_TEXT} AS RateText,
-  {_BAND_COLOR}[{_BAND_CASE}] AS RateColor,
+  {BAND_COLORS_SQL}[{BAND_INDEX_SQL}] AS RateColor,
   cmp || ' than ' || CAST(share AS VARCHAR) || '%' AS ComparisonText,
   CASE WHEN cmp = 'lower' THEN '#137900' WHEN cmp = 'higher' THEN '#F12F4D' END AS ComparisonColor,
   'https://finance.example/parcel?pin=' || BoroughBlockLot AS FinanceLink,

@@ -13,7 +13,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -95,8 +94,3 @@ def stable(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a DataFrame that one job reads twice; spills to disk when large."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -12,7 +12,7 @@ too large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parceltax.functions.geometry import (
@@ -35,6 +35,12 @@ BAND_HEIGHT = 0.002
 # Broadcast the band table only while it holds at most this many edge copies
 # (about 80 bytes each, so roughly 80 MB).
 MAX_BROADCAST_EDGES = 1_000_000
+# Broadcast the interior-cell table only up to this many cells (about 50
+# bytes each).
+MAX_BROADCAST_CELLS = 2_000_000
+# Use the interior-cell index once points outnumber the bounding box's cells
+# this many times; below that, testing every point directly is cheaper.
+CELL_INDEX_FACTOR = 4
 
 
 def parse_boundaries(districts: DataFrame, id_col: str = "assembly_district",
@@ -113,15 +119,24 @@ def band_index(edges: DataFrame, band_height: float = BAND_HEIGHT) -> DataFrame:
     )
 
 
-def _band_side(bands: DataFrame) -> DataFrame:
-    """Broadcast the band table when its measured size allows it.
-
-    The table is checkpointed first, so measuring it and then broadcasting it
-    builds it once; it depends only on the boundaries.
-    """
-    bands = stable(bands)
-    copies = bands.select(F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("n")).first()["n"]
-    return F.broadcast(bands) if copies <= MAX_BROADCAST_EDGES else bands
+def boundary_extent(edges: DataFrame, cell_size: float = BAND_HEIGHT) -> dict[str, int] | None:
+    """Size facts of the boundaries, from one small aggregate: edge copies
+    in the band table, and the range of grid cells their bounding box spans
+    (``b0..b1`` bands, ``c0..c1`` columns).  ``None`` when there are no edges."""
+    h = F.lit(float(cell_size))
+    row = edges.select(
+        F.sum(F.floor(F.greatest("y1", "y2") / h) - F.floor(F.least("y1", "y2") / h) + 1)
+        .alias("copies"),
+        F.floor(F.min(F.least("x1", "x2")) / h).alias("c0"),
+        F.floor(F.max(F.greatest("x1", "x2")) / h).alias("c1"),
+        F.floor(F.min(F.least("y1", "y2")) / h).alias("b0"),
+        F.floor(F.max(F.greatest("y1", "y2")) / h).alias("b1"),
+    ).first()
+    if row["copies"] is None:
+        return None
+    facts = row.asDict()
+    facts["cells"] = (facts["c1"] - facts["c0"] + 1) * (facts["b1"] - facts["b0"] + 1)
+    return facts
 
 
 def _spread(points: DataFrame) -> DataFrame:
@@ -134,29 +149,110 @@ def _spread(points: DataFrame) -> DataFrame:
     return points
 
 
+def boundary_cells(edges: DataFrame, cell_size: float = BAND_HEIGHT) -> DataFrame:
+    """``(_band, _col)`` of every grid cell within one cell of some edge's
+    bounding box.  A cell outside this set has no edge anywhere near it, even
+    allowing for rounding when a point's cell is computed."""
+    h = F.lit(float(cell_size))
+    spans = edges.select(
+        (F.floor(F.least("x1", "x2") / h) - 1).alias("c0"),
+        (F.floor(F.greatest("x1", "x2") / h) + 1).alias("c1"),
+        (F.floor(F.least("y1", "y2") / h) - 1).alias("b0"),
+        (F.floor(F.greatest("y1", "y2") / h) + 1).alias("b1"),
+    )
+    rows = spans.select(F.explode(F.sequence("b0", "b1")).alias("_band"), "c0", "c1")
+    return rows.select("_band", F.explode(F.sequence("c0", "c1")).alias("_col")).distinct()
+
+
+def _contained(df: DataFrame, bands: DataFrame, px: Column, py: Column,
+               band_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: districts containing (px, py), tested edge by edge
+    against the band row ``band_col`` names (NULL band: no test, NULL)."""
+    joined = df.join(bands, df[band_col] == bands["band"], "left")
+    near = joined.withColumn("_near", near_edges(F.col("edges"), px, py))
+    tested = near.withColumn("_crossed", crossed_keys(F.col("_near"), px, py)).withColumn(
+        "_touched", touched_keys(F.col("_near"), px, py)
+    )
+    inside = tested.withColumn("_keys", inside_keys(F.col("_crossed"), F.col("_touched")))
+    return inside.withColumn(
+        out_col, F.array_sort(F.array_distinct(F.transform("_keys", lambda k: k["d"])))
+    ).drop("band", "edges", "_near", "_crossed", "_touched", "_keys")
+
+
+def interior_cell_districts(cells: DataFrame, edges: DataFrame, bands: DataFrame,
+                            cell_size: float = BAND_HEIGHT) -> DataFrame:
+    """``(_band, _col, _cell_districts)`` for each given cell that no edge
+    comes near.  No boundary crosses such a cell, so every point in it lies
+    in the same districts as the cell's centre, which is tested once."""
+    h = float(cell_size)
+    interior = cells.join(boundary_cells(edges, cell_size), ["_band", "_col"], "left_anti")
+    centres = interior.select(
+        "_band", "_col",
+        ((F.col("_col") + 0.5) * F.lit(h)).alias("_cx"),
+        ((F.col("_band") + 0.5) * F.lit(h)).alias("_cy"),
+    ).withColumn("_cb", F.floor(F.col("_cy") / F.lit(h)))
+    tested = _contained(centres, bands, F.col("_cx"), F.col("_cy"), "_cb", "_found")
+    return tested.select(
+        "_band", "_col", F.coalesce(F.col("_found"), F.array().cast("array<bigint>"))
+        .alias("_cell_districts"),
+    )
+
+
 def locate_points(points: DataFrame, districts: DataFrame, lon_col: str = "longitude",
                   lat_col: str = "latitude", out_col: str = "districts",
-                  band_height: float = BAND_HEIGHT) -> DataFrame:
+                  band_height: float = BAND_HEIGHT,
+                  cell_index: bool | None = None) -> DataFrame:
     """Add ``out_col``: the ascending numbers of every district containing the
     point; empty when none does or a coordinate is NULL.  Row count and order
-    of ``points`` are unchanged."""
-    bands = _band_side(band_index(boundary_edges(districts), band_height))
+    of ``points`` are unchanged.
+
+    Points are placed in grid cells of ``band_height`` degrees; points
+    outside the boundaries' bounding box are in no district.  With the cell
+    index, occupied cells that no boundary comes near are resolved once each
+    and their points take the districts from a plain equi-join, so only points
+    in cells near a boundary are tested edge by edge against their band.  The
+    index has a fixed setup cost, so by default (``cell_index=None``) it is
+    used only when the points outnumber the cells of the bounding box
+    ``CELL_INDEX_FACTOR`` times.  Both small tables are broadcast when bounds
+    taken from the geometry alone allow it: edge copies for the bands, cells
+    in the bounding box for the interior cells.
+    """
+    edges = stable(boundary_edges(districts))
+    extent = boundary_extent(edges, band_height)
+    empty = F.array().cast("array<bigint>")
+    if extent is None:
+        return points.withColumn(out_col, empty)
+    bands = band_index(edges, band_height)
+    if extent["copies"] <= MAX_BROADCAST_EDGES:
+        bands = F.broadcast(bands)
     h = F.lit(float(band_height))
     px, py = F.col(lon_col), F.col(lat_col)
-    points = _spread(points)
-    keyed = points.withColumn(
-        "_band", F.when(px.isNotNull(), F.floor(py / h).cast("long"))
+    located = px.isNotNull() & py.isNotNull()
+    keyed = _spread(points).withColumn(
+        "_band", F.when(located, F.floor(py / h))
+    ).withColumn("_col", F.when(located, F.floor(px / h)))
+    in_box = F.col("_band").between(extent["b0"], extent["b1"]) & F.col("_col").between(
+        extent["c0"], extent["c1"]
     )
-    joined = keyed.join(bands, keyed["_band"] == bands["band"], "left")
-    near = joined.withColumn("_near", F.coalesce(near_edges(F.col("edges"), px, py), F.array()))
-    tested = near.withColumn("_crossed", crossed_keys(F.col("_near"), px, py)).withColumn(
-        "_touched", touched_keys(F.col("_near"), px, py)
+    keyed = keyed.withColumn("_in_box", F.coalesce(in_box, F.lit(False)))
+    if cell_index is None:
+        cell_index = points.count() >= CELL_INDEX_FACTOR * extent["cells"]
+    if cell_index:
+        cells = keyed.where("_in_box").select("_band", "_col").distinct()
+        index = interior_cell_districts(cells, edges, bands, band_height)
+        if extent["cells"] <= MAX_BROADCAST_CELLS:
+            index = F.broadcast(index)
+        known = keyed.join(index, ["_band", "_col"], "left")
+    else:
+        known = keyed.withColumn("_cell_districts", F.lit(None).cast("array<bigint>"))
+    pending = known.withColumn(
+        "_test_band",
+        F.when(F.col("_in_box") & F.col("_cell_districts").isNull(), F.col("_band")),
     )
-    inside = tested.withColumn("_keys", inside_keys(F.col("_crossed"), F.col("_touched")))
-    return inside.withColumn(
-        out_col,
-        F.array_sort(F.array_distinct(F.transform("_keys", lambda k: k["d"]))),
-    ).drop("_band", "band", "edges", "_near", "_crossed", "_touched", "_keys")
+    tested = _contained(pending, bands, px, py, "_test_band", "_found")
+    return tested.withColumn(
+        out_col, F.coalesce(F.col("_cell_districts"), F.col("_found"), empty)
+    ).drop("_band", "_col", "_in_box", "_cell_districts", "_test_band", "_found")
 
 
 def attach_districts(points: DataFrame, districts: DataFrame, lon_col: str = "longitude",

@@ -146,3 +146,16 @@ def test_same_result_on_any_partitioning(spark, bills):
     assert {r["ComponentPropertyBoroughBlockLots"]: r.asDict() for r in again} == {
         k: v.asDict() for k, v in bills.items()
     }
+
+
+def test_cell_index_gives_the_same_districts(spark):
+    from parceltax.operators.spatial import locate_points
+
+    _, lots, _, districts = _inputs(spark)
+    points = lots.select("bbl", "longitude", "latitude")
+
+    def placed(cells):
+        out = locate_points(points, districts, cell_index=cells).collect()
+        return sorted((r["bbl"], r["longitude"], r["latitude"], tuple(r["districts"])) for r in out)
+
+    assert placed(True) == placed(False)

@@ -94,3 +94,18 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_random_tables(spark, random_dir, job, sql):
     assert_same(job(spark, random_dir), duck(random_dir), sql)
+
+
+def test_random_tables_cell_index(spark, random_dir):
+    from parceltax.operators.spatial import locate_points
+    from parceltax.sources.tables import read_table
+
+    points = read_table(spark, random_dir, "lots").select("bbl", "longitude", "latitude")
+    districts = read_table(spark, random_dir, "districts")
+
+    def placed(cells):
+        out = locate_points(points, districts, cell_index=cells).collect()
+        return sorted((r["bbl"], str(r["longitude"]), str(r["latitude"]), tuple(r["districts"]))
+                      for r in out)
+
+    assert placed(True) == placed(False)

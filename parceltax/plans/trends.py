@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parceltax.functions.ids import borough_digit, tax_class
 from parceltax.operators import billing
-from parceltax.plans.estimate import BILL_MEMBERS_SQL, member_rows, placed_lots
+from parceltax.plans.estimate import BILL_MEMBERS_SQL, bills, member_rows, placed_lots
 from parceltax.session import stable
 from parceltax.sources.tables import extract_assessments, read_table
 
@@ -67,6 +67,67 @@ def rate_change_between_snapshots(spark: SparkSession, data_dir: str,
     )
 
 
+def district_burden_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each assembly district's aggregate effective rate per tax class next
+    to the citywide aggregate rate of that class (bills over market value,
+    over bills with both known), with their difference and ratio.
+
+    The per-district totals are aggregated first; the citywide totals are a
+    window over that small table, so the bills are shuffled once.
+    """
+    b = bills(spark, data_dir).where(
+        F.col("TaxClass").isNotNull() & F.col("TaxBill").isNotNull()
+        & F.col("CurrentMarketTotalValue").isNotNull()
+    )
+    per_district = b.where(F.col("AssemblyDistrict").isNotNull()).groupBy(
+        "AssemblyDistrict", "TaxClass"
+    ).agg(
+        F.count(F.lit(1)).alias("Properties"),
+        F.sum(F.col("TaxBill").cast("decimal(38,2)")).alias("_bill"),
+        F.sum("CurrentMarketTotalValue").alias("_market"),
+    )
+    citywide = b.groupBy("TaxClass").agg(
+        F.sum(F.col("TaxBill").cast("decimal(38,2)")).alias("_city_bill"),
+        F.sum("CurrentMarketTotalValue").alias("_city_market"),
+    )
+    joined = per_district.join(F.broadcast(citywide), "TaxClass")
+    district_rate = F.when(F.col("_market") != 0, F.col("_bill").cast("double") / F.col("_market"))
+    city_rate = F.when(
+        F.col("_city_market") != 0, F.col("_city_bill").cast("double") / F.col("_city_market")
+    )
+    out = joined.select(
+        "AssemblyDistrict", "TaxClass", "Properties",
+        district_rate.alias("DistrictRate"), city_rate.alias("CitywideRate"),
+    )
+    return out.withColumn("RateGap", F.col("DistrictRate") - F.col("CitywideRate")).withColumn(
+        "RateRatio", F.when(F.col("CitywideRate") != 0, F.col("DistrictRate") / F.col("CitywideRate"))
+    )
+
+
+def condo_unit_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per condominium of the final 2026 roll: how far its units' own
+    effective rates spread.  A unit's rate is its own bill term ((taxable -
+    exempt) x its class rate - its abatement total for the billing quarter)
+    over its market value; units with no market value, rate or term are left
+    out.  Each unit is billed at its own class rate, so mixed classes spread."""
+    a, ab = (read_table(spark, data_dir, n) for n in ("assessments", "abatements"))
+    parcels = billing.normalize_assessments(extract_assessments(a))
+    parcels = billing.attach_abatements(parcels, billing.abatement_totals(ab))
+    parcels = billing.attach_rates(parcels, billing.tax_rates(spark))
+    units = parcels.where(
+        F.col("IsCondoUnit") & (F.col("CurrentMarketTotalValue") != 0)
+    ).withColumn("_term", billing.bill_term())
+    units = units.where(F.col("_term").isNotNull()).withColumn(
+        "_rate", billing.effective_rate(F.col("_term"), F.col("CurrentMarketTotalValue"))
+    )
+    out = units.groupBy("CondoNumber").agg(
+        F.count(F.lit(1)).alias("Units"),
+        F.min("_rate").alias("MinUnitRate"),
+        F.max("_rate").alias("MaxUnitRate"),
+    )
+    return out.withColumn("RateSpread", F.col("MaxUnitRate") - F.col("MinUnitRate"))
+
+
 # ------------------------------------------------------------------ oracle SQL
 
 EXEMPTION_SHARE_BY_CLASS_SQL = """
@@ -100,3 +161,46 @@ RATE_CHANGE_BETWEEN_SNAPSHOTS_SQL = (
     "a.EffectiveTaxRate - b.EffectiveTaxRate AS RateChange\n"
     "FROM b JOIN a USING (PropertyGroupKey)"
 )
+
+DISTRICT_BURDEN_GAP_SQL = "WITH" + BILL_MEMBERS_SQL + """,
+bills AS (SELECT * FROM properties WHERE Longitude IS NOT NULL AND TaxClass IS NOT NULL
+          AND TaxBill IS NOT NULL AND CurrentMarketTotalValue IS NOT NULL),
+d AS (SELECT AssemblyDistrict, TaxClass, count(*) AS Properties,
+        sum(CAST(TaxBill AS DECIMAL(38,2))) AS bill, sum(CurrentMarketTotalValue) AS market
+      FROM bills WHERE AssemblyDistrict IS NOT NULL GROUP BY AssemblyDistrict, TaxClass),
+c AS (SELECT TaxClass, sum(CAST(TaxBill AS DECIMAL(38,2))) AS bill,
+        sum(CurrentMarketTotalValue) AS market FROM bills GROUP BY TaxClass),
+r AS (SELECT d.AssemblyDistrict, d.TaxClass, d.Properties,
+        CASE WHEN d.market <> 0 THEN CAST(d.bill AS DOUBLE) / d.market END AS DistrictRate,
+        CASE WHEN c.market <> 0 THEN CAST(c.bill AS DOUBLE) / c.market END AS CitywideRate
+      FROM d JOIN c USING (TaxClass))
+SELECT *, DistrictRate - CitywideRate AS RateGap,
+  CASE WHEN CitywideRate <> 0 THEN DistrictRate / CitywideRate END AS RateRatio
+FROM r
+"""
+
+CONDO_UNIT_RATE_SPREAD_SQL = """
+WITH totals AS (
+  SELECT parid, sum(appliedabt) AS abated FROM abatements
+  WHERE taxyr = 2025 AND period = '2Q' GROUP BY parid),
+rates AS (
+  SELECT TaxClass, CAST(TaxRate AS DECIMAL(7,6)) AS TaxRate
+  FROM (VALUES (1, '0.2031'), (2, '0.1227'), (3, '0.1276'), (4, '0.1065')) t(TaxClass, TaxRate)),
+units AS (
+  SELECT CAST(a.condo_number AS VARCHAR) AS CondoNumber, a.curmkttot AS m,
+    (CAST(a.curtxbtot AS DECIMAL(20,0)) - CAST(a.curtxbextot AS DECIMAL(20,0))) * r.TaxRate
+      - coalesce(CAST(t.abated AS DECIMAL(28,2)), 0) AS term
+  FROM assessments a
+  LEFT JOIN totals t ON t.parid = a.parid
+  LEFT JOIN rates r ON r.TaxClass = CAST(left(a.curtaxclass, 1) AS BIGINT)
+  WHERE a.year = 2026 AND a.period = 3 AND a.condo_number IS NOT NULL AND a.bldg_class <> 'R0'
+    AND a.curmkttot <> 0),
+rated AS (
+  SELECT CondoNumber,
+    CAST(sign(term) * sign(m) * ((200 * abs(CAST(term * 1000000 AS HUGEINT)) + abs(m))
+         // (2 * abs(CAST(m AS HUGEINT)))) AS DOUBLE) / 100000000 AS rate
+  FROM units WHERE term IS NOT NULL)
+SELECT CondoNumber, count(*) AS Units, min(rate) AS MinUnitRate, max(rate) AS MaxUnitRate,
+  max(rate) - min(rate) AS RateSpread
+FROM rated GROUP BY CondoNumber
+"""

@@ -43,6 +43,8 @@ CASES = [
     ("exemption_share_by_class", trends.exemption_share_by_class, trends.EXEMPTION_SHARE_BY_CLASS_SQL),
     ("rate_change_between_snapshots", trends.rate_change_between_snapshots,
      trends.RATE_CHANGE_BETWEEN_SNAPSHOTS_SQL),
+    ("district_burden_gap", trends.district_burden_gap, trends.DISTRICT_BURDEN_GAP_SQL),
+    ("condo_unit_rate_spread", trends.condo_unit_rate_spread, trends.CONDO_UNIT_RATE_SPREAD_SQL),
     ("parcel_links", report.parcel_links, report.PARCEL_LINKS_SQL),
     ("class_descriptions", report.class_descriptions, report.CLASS_DESCRIPTIONS_SQL),
     ("formatted_amounts", report.formatted_amounts, report.FORMATTED_AMOUNTS_SQL),

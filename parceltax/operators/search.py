@@ -77,11 +77,34 @@ def normalized_searches(queries: DataFrame, id_col: str, text_col: str, lat_col:
     return q.withColumn("_key", F.expr(f"substring(_q, 1, least(length(_q), {int(max_key)}))"))
 
 
-def top_hits(searches: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
+PREFIX_PARTITION = "_p3"
+
+
+def partitioned_index(index: DataFrame) -> DataFrame:
+    """The index with ``_p3``, the first three characters of its key, to
+    write it partitioned so a small batch of searches reads only the
+    partitions of its own prefixes."""
+    return index.withColumn(PREFIX_PARTITION, F.substring("_key", 1, MIN_QUERY))
+
+
+def top_hits(searches: DataFrame, index: DataFrame, k: int = 10,
+             broadcast_searches: bool = False) -> DataFrame:
     """Best ``k`` lots per distinct (text, focus): ``_q, _flat, _flon,
-    HitRank, BoroughBlockLot, Label, Longitude, Latitude``."""
+    HitRank, BoroughBlockLot, Label, Longitude, Latitude``.
+
+    When ``index`` carries the ``_p3`` prefix partition column, the join uses
+    it too; with ``broadcast_searches`` (for a batch known to be small) the
+    searches are broadcast, which lets Spark prune the index to the
+    partitions of their prefixes before reading it.
+    """
     distinct = searches.select("_q", "_key", "_flat", "_flon").distinct()
-    pairs = distinct.join(index, "_key").where(F.col("_addr").startswith(F.col("_q")))
+    keys = ["_key"]
+    if PREFIX_PARTITION in index.columns:
+        distinct = distinct.withColumn(PREFIX_PARTITION, F.substring("_key", 1, MIN_QUERY))
+        keys = [PREFIX_PARTITION, "_key"]
+    if broadcast_searches:
+        distinct = F.broadcast(distinct)
+    pairs = distinct.join(index, keys).where(F.col("_addr").startswith(F.col("_q")))
     focused = F.col("_flat").isNotNull() & F.col("_flon").isNotNull()
     dist = F.when(
         focused, great_circle_m(F.col("_flat"), F.col("_flon"), F.col("Latitude"), F.col("Longitude"))

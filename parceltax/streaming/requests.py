@@ -22,7 +22,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parceltax.operators.search import address_index, normalized_searches, top_hits
+from parceltax.operators.search import (
+    PREFIX_PARTITION,
+    address_index,
+    normalized_searches,
+    partitioned_index,
+    top_hits,
+)
 from parceltax.plans.estimate import bills
 from parceltax.session import scratch_dir
 from parceltax.sources.tables import SCHEMAS, read_table, table_path
@@ -75,7 +81,9 @@ def run_search_requests(spark: SparkSession, source: str, index: DataFrame, outp
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         norm = normalized_searches(batch, "request_id", "query_text", "center_lat", "center_lon")
-        hits = top_hits(norm, index, k)
+        norm = norm.persist()
+        small = norm.select("_q", "_flat", "_flon").distinct().count() <= MAX_BROADCAST_SEARCHES
+        hits = top_hits(norm, index, k, broadcast_searches=small)
         s, h = norm.alias("s"), hits.alias("h")
         rows = s.join(
             h,
@@ -84,6 +92,7 @@ def run_search_requests(spark: SparkSession, source: str, index: DataFrame, outp
             & F.col("s._flon").eqNullSafe(F.col("h._flon")),
         ).select("s.request_id", "h.HitRank", "h.BoroughBlockLot", "h.Label")
         rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+        norm.unpersist()
 
     query = (
         searches.writeStream.foreachBatch(answer)
@@ -92,6 +101,16 @@ def run_search_requests(spark: SparkSession, source: str, index: DataFrame, outp
     query.awaitTermination()
 
 
+# A micro-batch with at most this many distinct searches is broadcast to the
+# address index, so only the index partitions of its prefixes are read.
+MAX_BROADCAST_SEARCHES = 200_000
+
+# Address index with its prefix partition column, as written for the stream.
+INDEX_SCHEMA = (
+    "_addr string, BoroughBlockLot string, Label string, Longitude double, "
+    "Latitude double, _key string, _p3 string"
+)
+
 SEARCH_RESULT_SCHEMA = "request_id bigint, HitRank int, BoroughBlockLot string, Label string, batch int"
 
 
@@ -102,6 +121,19 @@ def read_search_results(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(SEARCH_RESULT_SCHEMA).parquet(output).drop("batch")
 
 
+def write_search_index(lots: DataFrame, path: str) -> str:
+    """Write the address index of ``lots`` partitioned by key prefix."""
+    partitioned_index(address_index(lots)).write.mode("overwrite").partitionBy(
+        PREFIX_PARTITION
+    ).parquet(path)
+    return path
+
+
+def read_search_index(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned address index, its prefix kept as text."""
+    return spark.read.schema(INDEX_SCHEMA).parquet(path)
+
+
 # ------------------------------------------------------------------ jobs
 
 def click_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +151,8 @@ def search_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed map requests once through the address search and
     return the answers."""
     work = scratch_dir(spark, "search-requests")
-    address_index(read_table(spark, data_dir, "lots")).write.parquet(f"{work}/index")
+    write_search_index(read_table(spark, data_dir, "lots"), f"{work}/index")
     run_search_requests(spark, landed_source(data_dir, "map_requests"),
-                        spark.read.parquet(f"{work}/index"), f"{work}/output",
+                        read_search_index(spark, f"{work}/index"), f"{work}/output",
                         f"{work}/checkpoint")
     return read_search_results(spark, f"{work}/output")

@@ -169,3 +169,26 @@ def test_csv_round_trip_keeps_text_whole(spark):
     export_csv(lots, folder)
     back = load_csv(spark, folder, SCHEMAS["lots"])
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_partitioned_index_gives_the_same_hits(spark):
+    from parceltax.operators.search import normalized_searches, top_hits
+    from parceltax.streaming.requests import read_search_index, write_search_index
+
+    lots = _lots(spark)
+    folder = os.path.join(tempfile.mkdtemp(prefix="search-index-"), "index")
+    write_search_index(lots, folder)
+    # made-up searches for the test
+    queries = spark.createDataFrame(
+        [(1, "12 main", 40.79, -74.0), (2, "école", None, None), (3, "120 M", None, None)],
+        SCHEMAS["address_queries"],
+    )
+    norm = normalized_searches(queries, "query_id", "text", "focus_lat", "focus_lon")
+
+    def hits(index, small):
+        return sorted(tuple(r) for r in top_hits(norm, index, 10, broadcast_searches=small).collect())
+
+    plain = hits(address_index(lots), False)
+    assert plain == hits(read_search_index(spark, folder), True)
+    assert plain == hits(read_search_index(spark, folder), False)
+    assert len(plain) == 5

@@ -3,16 +3,19 @@
 Requests land as Parquet files.  Both jobs read them as a stream, drop
 repeated deliveries by ``request_id`` with streaming state (no watermark:
 a request may arrive arbitrarily late and must still be answered exactly
-once), and write to an exactly-once sink whose progress lives in a checkpoint
-folder.  Restarting with the same checkpoint and output resumes where the
-last run stopped, without losing or repeating results.
+once), and write each micro-batch's answers to its own folder, replaced if
+the batch is replayed.  Progress lives in a checkpoint folder, so restarting
+with the same checkpoint and output resumes where the last run stopped,
+without losing or repeating results.
 
 The state keeps one entry per request id ever seen; at scale run it with the
 RocksDB state store (``build_session`` sets it), which spills to local disk
 and checkpoints incrementally.
 
-Static sides are materialised once per run (bills, the address index) so a
-micro-batch reads a Parquet table instead of recomputing the estimate.
+Static sides are written once per run (bills, the address index),
+partitioned by key prefix.  A micro-batch broadcasts its few distinct keys,
+so Spark prunes the static table to the partitions of those prefixes
+instead of reading or shuffling all of it.
 """
 
 from __future__ import annotations
@@ -55,17 +58,45 @@ def request_stream(spark: SparkSession, source: str, kind: str,
 def run_click_lookup(spark: SparkSession, source: str, bills_df: DataFrame, output: str,
                      checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Answer every click in ``source`` with the clicked property's bill and
-    rate, appending to the Parquet folder ``output``.  Runs until the files
-    present now are processed (``availableNow``), then stops."""
-    static = bills_df.select("BoroughBlockLot", "TaxBill", "EffectiveTaxRate")
-    clicks = request_stream(spark, source, "click", max_files_per_trigger)
-    answered = clicks.join(static, clicks["bbl"] == static["BoroughBlockLot"], "left").select(
-        "request_id", "session_id", "event_time", "bbl", "BoroughBlockLot", "TaxBill",
-        "EffectiveTaxRate",
+    rate (NULLs when no bill has that BBL text), each request once.  Runs
+    until the files present now are processed (``availableNow``), then stops.
+
+    Each micro-batch looks up only its distinct clicked BBLs: broadcast when
+    few, which lets Spark read only the matching ``_p4`` partitions of a
+    bill table written by :func:`write_bill_lookup`.  The batch writes its
+    own folder ``output/batch=<id>`` in overwrite mode, so a batch replayed
+    after a failure replaces its earlier attempt.
+    """
+    lookup = bills_df.select(
+        "BoroughBlockLot", "TaxBill", "EffectiveTaxRate",
+        *([BILL_PREFIX] if BILL_PREFIX in bills_df.columns else []),
     )
+    clicks = request_stream(spark, source, "click", max_files_per_trigger).select(
+        "request_id", "session_id", "event_time", "bbl"
+    )
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        ids = batch.where(F.col("bbl").isNotNull()).select(
+            F.col("bbl").alias("BoroughBlockLot")
+        ).distinct()
+        keys = ["BoroughBlockLot"]
+        if BILL_PREFIX in lookup.columns:
+            ids = ids.withColumn(BILL_PREFIX, F.substring("BoroughBlockLot", 1, PREFIX_LENGTH))
+            keys = [BILL_PREFIX, "BoroughBlockLot"]
+        if ids.count() <= MAX_BROADCAST_SEARCHES:
+            ids = F.broadcast(ids)
+        matched = lookup.join(ids, keys).select("BoroughBlockLot", "TaxBill", "EffectiveTaxRate")
+        rows = batch.join(matched, batch["bbl"] == matched["BoroughBlockLot"], "left").select(
+            "request_id", "session_id", "event_time", "bbl", "BoroughBlockLot", "TaxBill",
+            "EffectiveTaxRate",
+        )
+        rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+        batch.unpersist()
+
     query = (
-        answered.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output)
+        clicks.writeStream.foreachBatch(answer)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
@@ -111,14 +142,47 @@ INDEX_SCHEMA = (
     "Latitude double, _key string, _p3 string"
 )
 
+# Bill lookup table written for the click stream, partitioned by the first
+# four characters of the BBL (borough and the block's leading digits).
+BILL_PREFIX, PREFIX_LENGTH = "_p4", 4
+BILL_LOOKUP_SCHEMA = (
+    "BoroughBlockLot string, TaxBill double, EffectiveTaxRate double, _p4 string"
+)
+CLICK_RESULT_SCHEMA = (
+    "request_id bigint, session_id string, event_time timestamp, bbl string, "
+    "BoroughBlockLot string, TaxBill double, EffectiveTaxRate double, batch int"
+)
+
 SEARCH_RESULT_SCHEMA = "request_id bigint, HitRank int, BoroughBlockLot string, Label string, batch int"
 
 
+def _read_results(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    if "://" not in output and not os.path.isdir(output):
+        return spark.createDataFrame([], schema).drop("batch")
+    return spark.read.schema(schema).parquet(output).drop("batch")
+
+
 def read_search_results(spark: SparkSession, output: str) -> DataFrame:
     """All answered searches written so far (none before the first batch)."""
-    if "://" not in output and not os.path.isdir(output):
-        return spark.createDataFrame([], SEARCH_RESULT_SCHEMA).drop("batch")
-    return spark.read.schema(SEARCH_RESULT_SCHEMA).parquet(output).drop("batch")
+    return _read_results(spark, output, SEARCH_RESULT_SCHEMA)
+
+
+def read_click_results(spark: SparkSession, output: str) -> DataFrame:
+    """All answered clicks written so far (none before the first batch)."""
+    return _read_results(spark, output, CLICK_RESULT_SCHEMA)
+
+
+def write_bill_lookup(bills_df: DataFrame, path: str) -> str:
+    """Write the bills' lookup columns partitioned by BBL prefix."""
+    bills_df.select("BoroughBlockLot", "TaxBill", "EffectiveTaxRate").withColumn(
+        BILL_PREFIX, F.substring("BoroughBlockLot", 1, PREFIX_LENGTH)
+    ).write.mode("overwrite").partitionBy(BILL_PREFIX).parquet(path)
+    return path
+
+
+def read_bill_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned bill lookup, its prefix kept as text."""
+    return spark.read.schema(BILL_LOOKUP_SCHEMA).parquet(path)
 
 
 def write_search_index(lots: DataFrame, path: str) -> str:
@@ -141,10 +205,11 @@ def click_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint and output under the session's checkpoint folder) and return
     the answers."""
     work = scratch_dir(spark, "click-lookup")
-    bills(spark, data_dir).write.parquet(f"{work}/bills")
+    write_bill_lookup(bills(spark, data_dir), f"{work}/bills")
     run_click_lookup(spark, landed_source(data_dir, "map_requests"),
-                     spark.read.parquet(f"{work}/bills"), f"{work}/output", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/output")
+                     read_bill_lookup(spark, f"{work}/bills"), f"{work}/output",
+                     f"{work}/checkpoint")
+    return read_click_results(spark, f"{work}/output")
 
 
 def search_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,10 @@ from parceltax.sources.catalog import publish, publish_report, table_expiry
 from parceltax.sources.tables import SCHEMAS
 from parceltax.sources.text import export_csv, load_csv
 from parceltax.streaming.requests import (
+    read_bill_lookup,
+    read_click_results,
     read_search_results,
+    write_bill_lookup,
     run_click_lookup,
     run_search_requests,
 )
@@ -48,7 +51,7 @@ def test_click_stream_resumes_without_repeats(spark):
         _request(2, "click", "1000010042.0"), _request(3, "view"),
     ])
     run_click_lookup(spark, source, bills, out, ckpt)
-    first = spark.read.parquet(out).count()
+    first = read_click_results(spark, out).count()
     assert first == 2
     # a repeat of request 1 arrives days late, with new clicks
     _land(spark, source, "part2", [
@@ -56,13 +59,13 @@ def test_click_stream_resumes_without_repeats(spark):
         _request(5, "click", None),
     ])
     run_click_lookup(spark, source, bills, out, ckpt)
-    rows = {r["request_id"]: r for r in spark.read.parquet(out).collect()}
+    rows = {r["request_id"]: r for r in read_click_results(spark, out).collect()}
     assert sorted(rows) == [1, 2, 4, 5]
     assert rows[1]["TaxBill"] == 10.0 and rows[4]["EffectiveTaxRate"] == 0.02
     assert rows[2]["BoroughBlockLot"] is None and rows[5]["TaxBill"] is None
     # a rerun with nothing new adds nothing
     run_click_lookup(spark, source, bills, out, ckpt)
-    assert spark.read.parquet(out).count() == 4
+    assert read_click_results(spark, out).count() == 4
 
 
 def _lots(spark):
@@ -192,3 +195,30 @@ def test_partitioned_index_gives_the_same_hits(spark):
     assert plain == hits(read_search_index(spark, folder), True)
     assert plain == hits(read_search_index(spark, folder), False)
     assert len(plain) == 5
+
+
+def test_partitioned_bill_lookup_gives_the_same_answers(spark):
+    work = tempfile.mkdtemp(prefix="click-lookup-")
+    # made-up bills and clicks for the test
+    bills = spark.createDataFrame(
+        [("1000010001", 10.0, 0.01), ("2000020002", 20.0, 0.02), (None, 5.0, 0.5)],
+        "BoroughBlockLot string, TaxBill double, EffectiveTaxRate double",
+    )
+    write_bill_lookup(bills, os.path.join(work, "bills"))
+    lookup = read_bill_lookup(spark, os.path.join(work, "bills"))
+    answers = []
+    for name, side in (("plain", bills), ("partitioned", lookup)):
+        source = os.path.join(work, name, "in")
+        _land(spark, source, "part1", [
+            _request(1, "click", "1000010001"), _request(2, "click", "2000020002"),
+            _request(3, "click", "2000020002 "), _request(4, "click", None),
+        ])
+        out = os.path.join(work, name, "out")
+        run_click_lookup(spark, source, side, out, os.path.join(work, name, "ckpt"))
+        answers.append(sorted(
+            (r["request_id"], r["BoroughBlockLot"], r["TaxBill"])
+            for r in read_click_results(spark, out).collect()
+        ))
+    assert answers[0] == answers[1] == [
+        (1, "1000010001", 10.0), (2, "2000020002", 20.0), (3, None, None), (4, None, None),
+    ]

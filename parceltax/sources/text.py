@@ -30,16 +30,19 @@ _NO_NULL_TEXT = "\u0000"
 
 
 def load_csv(spark: SparkSession, path: str,
-             schema: T.StructType | str | None = None) -> DataFrame:
+             schema: T.StructType | str | None = None, multi_line: bool = True) -> DataFrame:
     """Read comma-separated text with one header row.
 
-    With ``schema`` (a struct or DDL text) the columns are typed exactly as given (ids stay exact
-    integers, zip codes stay text); without it types are inferred, which is
-    only safe for exploration.  Quoted fields may span lines.
+    With ``schema`` (a struct or DDL text) the columns are typed exactly as
+    given (ids stay exact integers, zip codes stay text); without it types are
+    inferred, which is only safe for exploration.  With ``multi_line`` quoted
+    fields may span lines, but each file is then read by one task; landed
+    extracts known to hold no line breaks can pass ``False`` so large files
+    split across tasks.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option(
-        "nullValue", _NO_NULL_TEXT
-    )
+    reader = spark.read.options(**_CSV_OPTIONS).option(
+        "multiLine", "true" if multi_line else "false"
+    ).option("nullValue", _NO_NULL_TEXT)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
     else:

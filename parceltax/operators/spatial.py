@@ -4,10 +4,14 @@ Plan at scale: the boundary table is fixed (one row per district) while lots
 grow with the city.  Boundaries are cut into horizontal bands of
 ``band_height`` degrees; each band row holds every edge whose y-span meets the
 band.  A lot joins the single band row of its latitude (an equi-join, so no
-nested loop), and the containment test runs on that row's edges inside the
-join's output.  The band table's size depends only on the geometry, is
-measured before it is broadcast, and is shuffle-joined instead when it is
-too large.
+nested loop), and the containment test runs on that row's edges.
+
+When lots are many, a grid-cell index spares most of them that test: an
+occupied cell that no edge comes near lies wholly inside the same districts,
+so it is resolved once from its centre and its lots take the answer from an
+equi-join.  Both helper tables are broadcast only behind bounds taken from
+the geometry alone (edge copies, cells in the bounding box), and joined by a
+shuffle beyond them.
 """
 
 from __future__ import annotations

@@ -173,10 +173,12 @@ def read_click_results(spark: SparkSession, output: str) -> DataFrame:
 
 
 def write_bill_lookup(bills_df: DataFrame, path: str) -> str:
-    """Write the bills' lookup columns partitioned by BBL prefix."""
-    bills_df.select("BoroughBlockLot", "TaxBill", "EffectiveTaxRate").withColumn(
+    """Write the bills' lookup columns partitioned by BBL prefix, each prefix
+    gathered by one task so it lands in as few files as possible."""
+    lookup = bills_df.select("BoroughBlockLot", "TaxBill", "EffectiveTaxRate").withColumn(
         BILL_PREFIX, F.substring("BoroughBlockLot", 1, PREFIX_LENGTH)
-    ).write.mode("overwrite").partitionBy(BILL_PREFIX).parquet(path)
+    )
+    lookup.repartition(BILL_PREFIX).write.mode("overwrite").partitionBy(BILL_PREFIX).parquet(path)
     return path
 
 
@@ -186,8 +188,10 @@ def read_bill_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_search_index(lots: DataFrame, path: str) -> str:
-    """Write the address index of ``lots`` partitioned by key prefix."""
-    partitioned_index(address_index(lots)).write.mode("overwrite").partitionBy(
+    """Write the address index of ``lots`` partitioned by key prefix, each
+    prefix gathered by one task so it lands in as few files as possible."""
+    index = partitioned_index(address_index(lots))
+    index.repartition(PREFIX_PARTITION).write.mode("overwrite").partitionBy(
         PREFIX_PARTITION
     ).parquet(path)
     return path

@@ -28,17 +28,30 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
 
 
+def table_location(spark: SparkSession, namespace: str, table: str) -> str:
+    """Where a published table's files live: a folder named after the table
+    in the namespace's location."""
+    described = spark.sql(f"DESCRIBE NAMESPACE `{namespace}`").collect()
+    props = {r[0].strip().lower(): r[1] for r in described}
+    return f"{props['location'].rstrip('/')}/{table}"
+
+
 def publish(df: DataFrame, table: str, namespace: str,
             ttl_days: int = DEFAULT_TTL_DAYS) -> dict[str, str]:
     """Store ``df`` as ``namespace.table``, replacing any earlier version, and
     stamp its expiry ``ttl_days`` after the write.  Returns the recorded times.
+
+    The table is written at its fixed place in the namespace's location.
+    A session whose catalog does not know the table yet (a fresh in-memory
+    catalog, say) still replaces the files an earlier session published there.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     name = _quoted(namespace, table)
     written_at = datetime.now(timezone.utc).replace(microsecond=0)
     expires_at = written_at + timedelta(days=ttl_days)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    location = table_location(spark, namespace, table)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     props = {"written_at": written_at.isoformat(), "expires_at": expires_at.isoformat()}
     assignments = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({assignments})")

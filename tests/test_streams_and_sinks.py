@@ -222,3 +222,15 @@ def test_partitioned_bill_lookup_gives_the_same_answers(spark):
     assert answers[0] == answers[1] == [
         (1, "1000010001", 10.0), (2, "2000020002", 20.0), (3, None, None), (4, None, None),
     ]
+
+
+def test_publish_replaces_files_left_by_an_earlier_session(spark):
+    from parceltax.sources.catalog import ensure_namespace, table_location
+
+    ensure_namespace(spark, "parceltax_earlier")
+    location = table_location(spark, "parceltax_earlier", "leftover")
+    # files at the table's place that this session's catalog does not know
+    spark.range(3).write.mode("overwrite").parquet(location)
+    publish(spark.range(7).withColumn("v", F.col("id")), "leftover", "parceltax_earlier")
+    stored = spark.table("parceltax_earlier.leftover")
+    assert stored.count() == 7 and stored.columns == ["id", "v"]

@@ -63,6 +63,30 @@ def owner_portfolios(spark: SparkSession, data_dir: str, min_properties: int = 2
     ).where(F.col("Properties") >= min_properties)
 
 
+# Owner texts are compared ignoring letter case and accents.
+OWNER_COLLATION = "UNICODE_CI_AI"
+
+
+def owner_name_portfolios(spark: SparkSession, data_dir: str,
+                          min_properties: int = 2) -> DataFrame:
+    """Owners holding at least ``min_properties`` bills, with owner texts
+    matched across case, accents and spacing (trimmed, inner runs of white
+    space as one space, then compared under a case- and accent-insensitive
+    collation).  ``OwnerName`` is the group's first spelling in binary order;
+    ``Spellings`` counts its distinct exact texts."""
+    b = bills(spark, data_dir).where(F.col("OwnerName").isNotNull())
+    spaced = F.regexp_replace(F.regexp_replace("OwnerName", r"^\s+|\s+$", ""), r"\s+", " ")
+    named = b.withColumn("_name", spaced)
+    out = named.groupBy(F.collate(F.col("_name"), OWNER_COLLATION).alias("_match")).agg(
+        F.min("_name").alias("OwnerName"),
+        F.count_distinct("OwnerName").alias("Spellings"),
+        F.count(F.lit(1)).alias("Properties"),
+        F.sum("CurrentMarketTotalValue").alias("MarketValue"),
+        cents_sum(F.col("TaxBill")).alias("TotalTaxBill"),
+    )
+    return out.where(F.col("Properties") >= min_properties).drop("_match")
+
+
 def negative_bill_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills below zero: abatements exceed the tax."""
     return bills(spark, data_dir).where(F.col("TaxBill") < 0).select(
@@ -122,3 +146,13 @@ SELECT ComponentPropertyBoroughBlockLots, BoroughBlockLot, TaxBill, EffectiveTax
   CurrentMarketTotalValue, CASE WHEN TaxBill IS NULL THEN 'no bill' ELSE 'no market value' END AS Reason
 FROM bills WHERE TaxBill IS NULL OR EffectiveTaxRate IS NULL
 """
+
+OWNER_NAME_PORTFOLIOS_SQL = _BILLS + r""",
+named AS (
+  SELECT *, regexp_replace(regexp_replace(OwnerName, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS name
+  FROM bills WHERE OwnerName IS NOT NULL)
+SELECT min(name) AS OwnerName, count(DISTINCT OwnerName) AS Spellings, count(*) AS Properties,
+  CAST(sum(CurrentMarketTotalValue) AS BIGINT) AS MarketValue,
+  CAST(sum(CAST(TaxBill AS DECIMAL(38,2))) AS DOUBLE) AS TotalTaxBill
+FROM named GROUP BY upper(strip_accents(name)) HAVING count(*) >= 2
+"""

@@ -57,6 +57,7 @@ CASES = [
     ("community_tax_summary", summaries.community_tax_summary, summaries.COMMUNITY_TAX_SUMMARY_SQL),
     ("class_tax_summary", summaries.class_tax_summary, summaries.CLASS_TAX_SUMMARY_SQL),
     ("owner_portfolios", summaries.owner_portfolios, summaries.OWNER_PORTFOLIOS_SQL),
+    ("owner_name_portfolios", summaries.owner_name_portfolios, summaries.OWNER_NAME_PORTFOLIOS_SQL),
     ("negative_bill_properties", summaries.negative_bill_properties, summaries.NEGATIVE_BILL_PROPERTIES_SQL),
     ("unrated_properties", summaries.unrated_properties, summaries.UNRATED_PROPERTIES_SQL),
     ("duplicate_abatement_rows", quality.duplicate_abatement_rows, quality.DUPLICATE_ABATEMENT_ROWS_SQL),

@@ -147,6 +147,8 @@ SELECT ComponentPropertyBoroughBlockLots, BoroughBlockLot, TaxBill, EffectiveTax
 FROM bills WHERE TaxBill IS NULL OR EffectiveTaxRate IS NULL
 """
 
+# strip_accents leaves letters without a decomposition, such as Ø, which
+# the accent-insensitive collation reads as O; those are mapped first.
 OWNER_NAME_PORTFOLIOS_SQL = _BILLS + r""",
 named AS (
   SELECT *, regexp_replace(regexp_replace(OwnerName, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS name
@@ -154,5 +156,5 @@ named AS (
 SELECT min(name) AS OwnerName, count(DISTINCT OwnerName) AS Spellings, count(*) AS Properties,
   CAST(sum(CurrentMarketTotalValue) AS BIGINT) AS MarketValue,
   CAST(sum(CAST(TaxBill AS DECIMAL(38,2))) AS DOUBLE) AS TotalTaxBill
-FROM named GROUP BY upper(strip_accents(name)) HAVING count(*) >= 2
+FROM named GROUP BY upper(strip_accents(translate(name, 'Øø', 'Oo'))) HAVING count(*) >= 2
 """

@@ -60,7 +60,7 @@ def rows(df_rows, columns):
 
 
 def _sort_key(row):
-    return tuple((x is None, f"{x:.6e}" if isinstance(x, float) else str(x)) for x in row)
+    return tuple((x is None, f"{x:.15e}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def assert_same(spark_df, con, sql: str, check_columns: bool = True) -> int:

@@ -3,12 +3,15 @@ property's bill and rate under two final rolls."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parceltax.functions.ids import borough_digit, tax_class
 from parceltax.operators import billing
 from parceltax.plans.estimate import BILL_MEMBERS_SQL, bills, member_rows, placed_lots
+from parceltax.plans.ranking import CLASS_BREAKPOINTS_CTE_SQL, class_breakpoints
 from parceltax.session import stable
 from parceltax.sources.tables import extract_assessments, read_table
 
@@ -128,6 +131,28 @@ def condo_unit_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("RateSpread", F.col("MaxUnitRate") - F.col("MinUnitRate"))
 
 
+def class_rate_history(spark: SparkSession, data_dir: str,
+                       rolls: tuple[tuple[int, int, int], ...] = ((2025, 3, 2024), (2026, 3, 2025)),
+                       ) -> DataFrame:
+    """The 101 effective-rate breakpoints of each tax class under several
+    final rolls (year, period, abatement tax year), one row per roll and
+    class, to follow how each class's rate distribution moves.  Lots are
+    placed in districts once for all rolls."""
+    a, lo, ab, d = (read_table(spark, data_dir, n)
+                    for n in ("assessments", "lots", "abatements", "districts"))
+    placed = stable(placed_lots(lo, d))
+    rates = billing.tax_rates(spark)
+    parts = []
+    for year, period, tax_year in rolls:
+        members = member_rows(a, None, ab, None, rates, year, period, tax_year, placed=placed)
+        rolled = billing.mappable(billing.roll_up(members))
+        parts.append(class_breakpoints(rolled).select(
+            F.lit(year).cast("int").alias("Year"), F.lit(period).cast("int").alias("Period"),
+            "TaxClass", "RateCount", "Breakpoints",
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------------------ oracle SQL
 
 EXEMPTION_SHARE_BY_CLASS_SQL = """
@@ -204,3 +229,23 @@ SELECT CondoNumber, count(*) AS Units, min(rate) AS MinUnitRate, max(rate) AS Ma
   max(rate) - min(rate) AS RateSpread
 FROM rated GROUP BY CondoNumber
 """
+
+
+def _roll_breakpoints_sql(year: int, period: int, tax_year: int) -> str:
+    members = (
+        BILL_MEMBERS_SQL
+        .replace("year = 2026 AND period = 3", f"year = {year} AND period = {period}")
+        .replace("taxyr = 2025", f"taxyr = {tax_year}")
+    )
+    return (
+        "SELECT * FROM (WITH" + members
+        + ", bills AS (SELECT * FROM properties WHERE Longitude IS NOT NULL),"
+        + CLASS_BREAKPOINTS_CTE_SQL
+        + f"SELECT CAST({year} AS INTEGER) AS Year, CAST({period} AS INTEGER) AS Period, "
+        "TaxClass, RateCount, Breakpoints FROM breakpoints)"
+    )
+
+
+CLASS_RATE_HISTORY_SQL = (
+    _roll_breakpoints_sql(2025, 3, 2024) + "\nUNION ALL\n" + _roll_breakpoints_sql(2026, 3, 2025)
+)

@@ -44,6 +44,7 @@ CASES = [
     ("rate_change_between_snapshots", trends.rate_change_between_snapshots,
      trends.RATE_CHANGE_BETWEEN_SNAPSHOTS_SQL),
     ("district_burden_gap", trends.district_burden_gap, trends.DISTRICT_BURDEN_GAP_SQL),
+    ("class_rate_history", trends.class_rate_history, trends.CLASS_RATE_HISTORY_SQL),
     ("condo_unit_rate_spread", trends.condo_unit_rate_spread, trends.CONDO_UNIT_RATE_SPREAD_SQL),
     ("parcel_links", report.parcel_links, report.PARCEL_LINKS_SQL),
     ("class_descriptions", report.class_descriptions, report.CLASS_DESCRIPTIONS_SQL),

@@ -147,10 +147,13 @@ def _spread(points: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has
     cores (a small file) before the CPU-heavy containment test.  Inputs large
     enough to matter already arrive in many partitions and are left alone."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < cores:
-        return points.repartition(cores)
-    return points
+    try:
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        partitions = points.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) keep the input as is
+        return points
+    return points.repartition(cores) if partitions < cores else points
 
 
 def boundary_cells(edges: DataFrame, cell_size: float = BAND_HEIGHT) -> DataFrame:

@@ -63,7 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     context's checkpoint dir so ``DataFrame.checkpoint`` works too.  A cluster
     session without one is a configuration error.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # a session without a local SparkContext (Spark Connect) must name it
+        root = spark.conf.get(CHECKPOINT_CONF, None)
+        if not root:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder") from None
+        return root
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
         if sc.getCheckpointDir() is None:

@@ -9,7 +9,6 @@ tests and single-machine runs use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -85,12 +84,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder path under the checkpoint root for one run."""
+    """A new, unique folder path under the checkpoint root for one run. Spark creates it."""
     root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{purpose}/{uuid.uuid4().hex}"
 
 
 def stable(df: DataFrame) -> DataFrame:

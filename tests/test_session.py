@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from parceltax.session import checkpoint_root, scratch_dir, stable
@@ -15,7 +13,6 @@ def test_scratch_dirs_are_new_and_under_the_checkpoint_root(spark):
     assert a != b
     for path in (a, b):
         assert path.removeprefix("file:").startswith(root.rstrip("/"))
-        assert os.path.isdir(path.removeprefix("file:"))
 
 
 def test_stable_keeps_rows(spark):

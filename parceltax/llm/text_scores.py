@@ -11,6 +11,7 @@ gets back one row for each of its distinct words, not for each place.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -39,34 +40,48 @@ WORD_START = chr(0x2581)
 
 LOG_10 = math.log(10)
 
+#: What no piece of the vocabulary begins with.
+NO_PIECE = object()
+
 
 def words_of(text: str) -> list[bytes]:
     """The words of a text, parted by ASCII white space, with A-Z lower-case."""
     return text.encode().translate(LOWER).split()
 
 
-def spell(word: str, pieces: dict[str, float], longest: int) -> float:
+def with_prefixes(pieces: dict[str, float]) -> dict[str, float | None]:
+    """The pieces' log probabilities, and None for what only begins a piece."""
+    return {piece[:size]: None for piece in pieces for size in range(1, len(piece))} | pieces
+
+
+def spell(word: str, pieces: dict[str, float | None]) -> float:
     """The log probability of a word, summed over all its segmentations."""
     text = WORD_START + word
     reached: list[float | None] = [0.0] + [None] * len(text)
-    for start, before in enumerate(reached[:-1]):
+    for start in range(len(text)):
         before = reached[start]
         if before is None:
             continue
-        for end in range(start + 1, min(start + longest, len(text)) + 1):
-            piece = pieces.get(text[start:end])
+        for end in range(start + 1, len(text) + 1):
+            piece = pieces.get(text[start:end], NO_PIECE)
+            if end == start + 1 and (piece is None or piece is NO_PIECE):
+                piece = _by_bytes(text[start], pieces) or piece
+            if piece is NO_PIECE:
+                break
             if piece is None:
-                if end > start + 1 or (piece := _by_bytes(text[start], pieces)) is None:
-                    continue
+                continue
             path, other = before + piece, reached[end]
             if other is not None:
-                path, other = max(path, other), min(path, other)
+                if other > path:
+                    path, other = other, path
                 path += math.log1p(math.exp(other - path))
             reached[end] = path
+            if end == start + 1 and text[start:end] not in pieces:
+                break
     return reached[-1] if reached[-1] is not None else -math.inf
 
 
-def _by_bytes(char: str, pieces: dict[str, float]) -> float | None:
+def _by_bytes(char: str, pieces: dict[str, float | None]) -> float | None:
     """The log probability of a character spelled by the vocabulary's pieces for bytes."""
     found = [pieces.get(f"<0x{byte:02X}>") for byte in char.encode()]
     return None if None in found else sum(found)
@@ -125,40 +140,40 @@ def text_scores(docs: DataFrame, is_training: Column, vocabulary_file: str) -> D
     usable = [k for k in range(pieces.get_piece_size()) if not (pieces.is_control(k) or pieces.is_unknown(k) or pieces.is_unused(k))]
     total = math.log(sum(seen.get(k, 0) + 1 for k in usable) + ends + 1)
     logs = {pieces.id_to_piece(k): math.log(seen.get(k, 0) + 1) - total for k in usable}
-    end_log, longest = math.log(ends + 1) - total, max(map(len, logs), default=1)
-    shared = spark.sparkContext.broadcast(logs)
+    end_log = math.log(ends + 1) - total
+    shared = spark.sparkContext.broadcast(with_prefixes(logs))
 
     @F.pandas_udf("double")
     def spelled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = shared.value
         for words in batches:
-            yield words.map(lambda word: (spell(word.decode(), table, longest) if word else end_log) / LOG_10)
+            yield words.map(lambda word: (spell(word.decode(), table) if word else end_log) / LOG_10)
 
     base = F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1)))
     scored = written(known.select("word", (F.col("n") > 0).alias("known"), base.alias("base"), spelled("word").alias("log")), "word-scores")
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A block's row for each distinct word, and one with its documents (its word is null)."""
+        """A block's row for each distinct word, and one without a word that lists its documents."""
         task, number, size = TaskContext.get().partitionId(), 0, 0
         codes: dict[bytes, int] = {}
         held: list[np.ndarray] = []
-        rows: list[tuple] = []
+        rows: list[tuple[str | None, bool, int]] = []
 
         def frames() -> Iterator[pd.DataFrame]:
             block = task << 32 | number
             every = np.concatenate(held)
             owners = np.repeat(np.arange(len(held), dtype="<u2"), [len(one) for one in held])[np.argsort(every, kind="stable")]
             ends, packed = np.cumsum(np.bincount(every, minlength=len(codes))) * 2, owners.tobytes()
-            yield pd.DataFrame({"block": [block], "word": [None], "places": [None], "docs": [rows]})
+            yield pd.DataFrame({"block": [block], "word": [None], "places": [json.dumps(rows).encode()]})
             words, starts = list(codes), np.concatenate([[0], ends[:-1]]).tolist()
             for first in range(0, len(words), 20_000):
                 some = range(first, min(first + 20_000, len(words)))
-                yield pd.DataFrame({"block": block, "word": words[first : some.stop], "places": [packed[starts[k] : ends[k]] for k in some], "docs": None})
+                yield pd.DataFrame({"block": block, "word": words[first : some.stop], "places": [packed[starts[k] : ends[k]] for k in some]})
 
         for batch in batches:
             for doc_id, training, text in zip(batch["doc_id"], batch["is_training"], batch["text"], strict=True):
                 held.append(np.array([codes.setdefault(word, len(codes)) for word in [*words_of(text), END]], "i4"))
-                rows.append({"doc_id": doc_id, "is_training": bool(training), "n_tokens": len(held[-1])})
+                rows.append((doc_id, bool(training), len(held[-1])))
                 size += len(text)
                 if len(held) >= BLOCK_DOCS or size >= BLOCK_BYTES:
                     yield from frames()
@@ -166,21 +181,33 @@ def text_scores(docs: DataFrame, is_training: Column, vocabulary_file: str) -> D
         if held:
             yield from frames()
 
-    def add_up(block: pd.DataFrame) -> pd.DataFrame:
-        docs = pd.DataFrame(list(block["docs"][block["word"].isna()].iloc[0]))
-        words = block[block["word"].notna()].sort_values("word")
-        owners = np.frombuffer(b"".join(words["places"]), "<u2")
-        sizes = words["places"].map(len).to_numpy() // 2
-        for name, column in (("n_known", "known"), ("base_score", "base"), ("score", "log")):
-            docs[name] = np.bincount(owners, np.repeat(words[column].astype("f8").to_numpy(), sizes), len(docs))
-        return docs
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The documents of each block, with the sums over their words."""
+        docs: dict[int, list] = {}
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, rows in batch.groupby("block"):
+                listed = rows["log"].isna()
+                for places in rows["places"][listed]:
+                    docs[block] = json.loads(places)
+                words = rows[~listed]
+                owners = np.frombuffer(b"".join(words["places"]), "<u2")
+                sizes = words["places"].map(len).to_numpy("i8") // 2
+                total = sums.setdefault(block, np.zeros((3, BLOCK_DOCS)))
+                for place, name in enumerate(("known", "base", "log")):
+                    total[place] += np.bincount(owners, np.repeat(words[name].to_numpy("f8"), sizes), BLOCK_DOCS)
+        for block, rows in docs.items():
+            found = pd.DataFrame(rows, columns=["doc_id", "is_training", "n_tokens"])
+            found["n_known"], found["base_score"], found["score"] = sums[block][:, : len(rows)]
+            yield found
 
     found = (
         texts.withColumn("doc_id", F.col("doc_id").cast("string"))
-        .mapInPandas(places, "block long, word binary, places binary, docs array<struct<doc_id:string,is_training:boolean,n_tokens:long>>")
+        .mapInPandas(places, "block long, word binary, places binary")
         .join(scored, "word", "left")
-        .groupBy("block")
-        .applyInPandas(add_up, "doc_id string, is_training boolean, n_tokens long, n_known double, base_score double, score double")
+        .select("block", "places", F.col("known").cast("int").alias("known"), "base", "log")
+        .repartition("block")
+        .mapInPandas(add_up, "doc_id string, is_training boolean, n_tokens long, n_known double, base_score double, score double")
     )
     return found.select(
         F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),

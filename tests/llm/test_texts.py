@@ -147,9 +147,9 @@ def test_word_frequencies_and_scores(spark, table, documents, tokenizers_dir):
 def test_a_word_is_summed_over_every_segmentation():
     start = text_scores.WORD_START
     pieces = {start: 0.1, "a": 0.2, "b": 0.1, "ab": 0.05, f"{start}a": 0.3, "<0xC3>": 0.01, "<0xA9>": 0.02}
-    logs = {piece: math.log(chance) for piece, chance in pieces.items()}
-    assert math.isclose(math.exp(text_scores.spell("ab", logs, 3)), 0.1 * 0.2 * 0.1 + 0.1 * 0.05 + 0.3 * 0.1)
-    assert math.isclose(math.exp(text_scores.spell("é", logs, 3)), 0.1 * 0.01 * 0.02)
+    logs = text_scores.with_prefixes({piece: math.log(chance) for piece, chance in pieces.items()})
+    assert math.isclose(math.exp(text_scores.spell("ab", logs)), 0.1 * 0.2 * 0.1 + 0.1 * 0.05 + 0.3 * 0.1)
+    assert math.isclose(math.exp(text_scores.spell("é", logs)), 0.1 * 0.01 * 0.02)
 
 
 def test_no_scores(spark, table, no_documents, tokenizers_dir):

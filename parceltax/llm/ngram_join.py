@@ -146,12 +146,18 @@ def near_duplicates(
         F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"),
         F.col("bands").alias("_keys"),
     ).select("set_key", "n_ngrams", "band", F.substring("_keys", F.col("band") * 8 + 1, F.lit(8)).alias("bucket"))
+    # close classes meet in many bands; of buckets with the same members the first is enough
     crowded = written(
         slots.groupBy("band", "bucket")
-        .agg(F.count("*").alias("n"), F.sum("n_ngrams").alias("ngrams"))
+        .agg(
+            F.count("*").alias("n"), F.sum("n_ngrams").alias("ngrams"),
+            F.bit_xor(F.xxhash64("set_key")).alias("members"), F.bit_xor(F.xxhash64("set_key", F.lit(1))).alias("again"),
+        )
         .filter("n > 1")
+        .groupBy("n", "ngrams", "members", "again")
+        .agg(F.min(F.struct("band", "bucket")).alias("first"))
         .select(
-            "band", "bucket",
+            "first.*",
             F.ceil(F.greatest(F.col("n") / BLOCK_CLASSES, F.col("ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks"),
         ),
         "buckets",

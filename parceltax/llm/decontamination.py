@@ -152,7 +152,8 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) ->
     texts = docs.filter("text is not null").select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     found = texts.mapInPandas(doc_windows, "doc_id string, at long, key long, before string, after string")
     offset, length = F.col("offset").cast("int"), F.length("item")
-    aligned = (
+    # written, so that a pair that several keys find is measured once
+    aligned = written(
         found.join(known, "key")
         .filter(F.col("at") >= F.col("offset") - (1 - similarity) * length)
         .select(
@@ -162,10 +163,12 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) ->
                 F.substring("after", F.lit(1), length - offset),
             ).alias("window"),
         )
-        .distinct()
+        .distinct(),
+        "aligned-windows",
     )
     allowed = F.floor(length * (1 - similarity)).cast("int")
-    measured = aligned.withColumn("distance", F.levenshtein("window", "item")).filter(F.col("distance") <= allowed)
+    distance = F.levenshtein("window", "item", int(longest * (1 - similarity)))  # -1 above that
+    measured = aligned.withColumn("distance", distance).filter((F.col("distance") >= 0) & (F.col("distance") <= allowed))
     types = {name: frame.schema[name].dataType for name, frame in (("doc_id", docs), ("item_id", items))}
     return (
         measured.groupBy("doc_id", "item_id")

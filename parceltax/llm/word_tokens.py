@@ -16,7 +16,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 #: Characters of known words after which the encoder starts anew.
-KNOWN_CHARS = 5_000_000
+KNOWN_CHARS = 10_000_000
 
 
 class WordEncoder:

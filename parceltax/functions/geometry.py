@@ -28,7 +28,7 @@ def wkt_json(wkt: Column) -> Column:
     four deep (a ``POLYGON`` becomes a one-part multipolygon); NULL for other
     geometry kinds or characters.  Keyword case and white space do not matter.
     """
-    text = F.trim(wkt)
+    text = F.regexp_replace(wkt, r"(?U)^\s+|\s+$", "")
     body = F.regexp_replace(text, r"(?i)^(MULTI)?POLYGON\s*", "")
     as_json = F.translate(
         F.regexp_replace(body, rf"({_NUMBER})\s+({_NUMBER})", "[$1,$2]"), "()", "[]"

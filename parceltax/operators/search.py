@@ -1,8 +1,8 @@
 """Batch address search: typed prefixes resolved to lots.
 
 Matching is a case-insensitive prefix test on lot addresses.  To avoid
-comparing every query with every lot, lots are indexed by their lowercased
-address prefixes of 3 to ``max_key`` characters; a query joins on its own
+comparing every query with every lot, lots are indexed by their
+case-folded address prefixes of 3 to ``max_key`` characters; a query joins on its own
 prefix of ``min(len, max_key)`` characters (an equi-join), and the full
 prefix test then runs only on that key's candidates.
 
@@ -33,6 +33,12 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+def folded(c: Column) -> Column:
+    """Text whose letters' case does not matter.  Lower case alone depends on a
+    letter's neighbours (a final sigma), so it is raised again."""
+    return F.upper(F.lower(c))
+
+
 def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Haversine distance in metres."""
     dlat = F.radians(lat2 - lat1)
@@ -47,7 +53,7 @@ def address_index(lots: DataFrame, max_key: int = MAX_KEY) -> DataFrame:
     """Searchable lot rows (address and both coordinates known), one row per
     indexed prefix length: ``_key, _addr, BoroughBlockLot, Label, Longitude,
     Latitude``.  Repeated lot rows stay repeated."""
-    addr = F.lower(F.col("address"))
+    addr = folded(F.col("address"))
     usable = lots.where(
         F.col("address").isNotNull() & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull() & (F.length(addr) >= MIN_QUERY)
@@ -66,14 +72,14 @@ def address_index(lots: DataFrame, max_key: int = MAX_KEY) -> DataFrame:
 
 def normalized_searches(queries: DataFrame, id_col: str, text_col: str, lat_col: str,
                         lon_col: str, max_key: int = MAX_KEY) -> DataFrame:
-    """Searchable queries: ``id_col, _q (lowercased, stripped), _flat, _flon,
+    """Searchable queries: ``id_col, _q (case folded, stripped), _flat, _flon,
     _key``.  Queries shorter than three characters, or NULL, are dropped."""
     text = strip_text(F.col(text_col))
     q = queries.select(
         F.col(id_col), text.alias("_text"),
         F.col(lat_col).alias("_flat"), F.col(lon_col).alias("_flon"),
     ).where(F.length("_text") >= MIN_QUERY)
-    q = q.withColumn("_q", F.lower("_text")).drop("_text")
+    q = q.withColumn("_q", folded(F.col("_text"))).drop("_text")
     return q.withColumn("_key", F.expr(f"substring(_q, 1, least(length(_q), {int(max_key)}))"))
 
 
@@ -87,23 +93,19 @@ def partitioned_index(index: DataFrame) -> DataFrame:
     return index.withColumn(PREFIX_PARTITION, F.substring("_key", 1, MIN_QUERY))
 
 
-def top_hits(searches: DataFrame, index: DataFrame, k: int = 10,
-             broadcast_searches: bool = False) -> DataFrame:
+def top_hits(searches: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
     """Best ``k`` lots per distinct (text, focus): ``_q, _flat, _flon,
     HitRank, BoroughBlockLot, Label, Longitude, Latitude``.
 
     When ``index`` carries the ``_p3`` prefix partition column, the join uses
-    it too; with ``broadcast_searches`` (for a batch known to be small) the
-    searches are broadcast, which lets Spark prune the index to the
-    partitions of their prefixes before reading it.
+    it too, so Spark can prune the index to the partitions of the searches'
+    prefixes before reading it.
     """
     distinct = searches.select("_q", "_key", "_flat", "_flon").distinct()
     keys = ["_key"]
     if PREFIX_PARTITION in index.columns:
         distinct = distinct.withColumn(PREFIX_PARTITION, F.substring("_key", 1, MIN_QUERY))
         keys = [PREFIX_PARTITION, "_key"]
-    if broadcast_searches:
-        distinct = F.broadcast(distinct)
     pairs = distinct.join(index, keys).where(F.col("_addr").startswith(F.col("_q")))
     focused = F.col("_flat").isNotNull() & F.col("_flon").isNotNull()
     dist = F.when(

@@ -6,12 +6,9 @@ grow with the city.  Boundaries are cut into horizontal bands of
 band.  A lot joins the single band row of its latitude (an equi-join, so no
 nested loop), and the containment test runs on that row's edges.
 
-When lots are many, a grid-cell index spares most of them that test: an
-occupied cell that no edge comes near lies wholly inside the same districts,
+A grid-cell index spares most lots that test: an occupied cell that no edge comes near lies wholly inside the same districts,
 so it is resolved once from its centre and its lots take the answer from an
-equi-join.  Both helper tables are broadcast only behind bounds taken from
-the geometry alone (edge copies, cells in the bounding box), and joined by a
-shuffle beyond them.
+equi-join.  Spark chooses how to join both helper tables by their size.
 """
 
 from __future__ import annotations
@@ -36,15 +33,6 @@ from parceltax.session import stable
 
 # Default band height in degrees of latitude.
 BAND_HEIGHT = 0.002
-# Broadcast the band table only while it holds at most this many edge copies
-# (about 80 bytes each, so roughly 80 MB).
-MAX_BROADCAST_EDGES = 1_000_000
-# Broadcast the interior-cell table only up to this many cells (about 50
-# bytes each).
-MAX_BROADCAST_CELLS = 2_000_000
-# Use the interior-cell index once points outnumber the bounding box's cells
-# this many times; below that, testing every point directly is cheaper.
-CELL_INDEX_FACTOR = 4
 
 
 def parse_boundaries(districts: DataFrame, id_col: str = "assembly_district",
@@ -138,22 +126,7 @@ def boundary_extent(edges: DataFrame, cell_size: float = BAND_HEIGHT) -> dict[st
     ).first()
     if row["copies"] is None:
         return None
-    facts = row.asDict()
-    facts["cells"] = (facts["c1"] - facts["c0"] + 1) * (facts["b1"] - facts["b0"] + 1)
-    return facts
-
-
-def _spread(points: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has
-    cores (a small file) before the CPU-heavy containment test.  Inputs large
-    enough to matter already arrive in many partitions and are left alone."""
-    try:
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        partitions = points.rdd.getNumPartitions()
-    except Exception:
-        # sessions without a local SparkContext (Spark Connect) keep the input as is
-        return points
-    return points.repartition(cores) if partitions < cores else points
+    return row.asDict()
 
 
 def boundary_cells(edges: DataFrame, cell_size: float = BAND_HEIGHT) -> DataFrame:
@@ -207,22 +180,16 @@ def interior_cell_districts(cells: DataFrame, edges: DataFrame, bands: DataFrame
 
 def locate_points(points: DataFrame, districts: DataFrame, lon_col: str = "longitude",
                   lat_col: str = "latitude", out_col: str = "districts",
-                  band_height: float = BAND_HEIGHT,
-                  cell_index: bool | None = None) -> DataFrame:
+                  band_height: float = BAND_HEIGHT) -> DataFrame:
     """Add ``out_col``: the ascending numbers of every district containing the
     point; empty when none does or a coordinate is NULL.  Row count and order
     of ``points`` are unchanged.
 
     Points are placed in grid cells of ``band_height`` degrees; points
-    outside the boundaries' bounding box are in no district.  With the cell
-    index, occupied cells that no boundary comes near are resolved once each
-    and their points take the districts from a plain equi-join, so only points
-    in cells near a boundary are tested edge by edge against their band.  The
-    index has a fixed setup cost, so by default (``cell_index=None``) it is
-    used only when the points outnumber the cells of the bounding box
-    ``CELL_INDEX_FACTOR`` times.  Both small tables are broadcast when bounds
-    taken from the geometry alone allow it: edge copies for the bands, cells
-    in the bounding box for the interior cells.
+    outside the boundaries' bounding box are in no district.  Occupied cells
+    that no boundary comes near are resolved once each and their points take
+    the districts from a plain equi-join, so only points in cells near a
+    boundary are tested edge by edge against their band.
     """
     edges = stable(boundary_edges(districts))
     extent = boundary_extent(edges, band_height)
@@ -230,28 +197,19 @@ def locate_points(points: DataFrame, districts: DataFrame, lon_col: str = "longi
     if extent is None:
         return points.withColumn(out_col, empty)
     bands = band_index(edges, band_height)
-    if extent["copies"] <= MAX_BROADCAST_EDGES:
-        bands = F.broadcast(bands)
     h = F.lit(float(band_height))
     px, py = F.col(lon_col), F.col(lat_col)
     located = px.isNotNull() & py.isNotNull()
-    keyed = _spread(points).withColumn(
+    keyed = points.withColumn(
         "_band", F.when(located, F.floor(py / h))
     ).withColumn("_col", F.when(located, F.floor(px / h)))
     in_box = F.col("_band").between(extent["b0"], extent["b1"]) & F.col("_col").between(
         extent["c0"], extent["c1"]
     )
     keyed = keyed.withColumn("_in_box", F.coalesce(in_box, F.lit(False)))
-    if cell_index is None:
-        cell_index = points.count() >= CELL_INDEX_FACTOR * extent["cells"]
-    if cell_index:
-        cells = keyed.where("_in_box").select("_band", "_col").distinct()
-        index = interior_cell_districts(cells, edges, bands, band_height)
-        if extent["cells"] <= MAX_BROADCAST_CELLS:
-            index = F.broadcast(index)
-        known = keyed.join(index, ["_band", "_col"], "left")
-    else:
-        known = keyed.withColumn("_cell_districts", F.lit(None).cast("array<bigint>"))
+    cells = keyed.where("_in_box").select("_band", "_col").distinct()
+    index = interior_cell_districts(cells, edges, bands, band_height)
+    known = keyed.join(index, ["_band", "_col"], "left")
     pending = known.withColumn(
         "_test_band",
         F.when(F.col("_in_box") & F.col("_cell_districts").isNull(), F.col("_band")),

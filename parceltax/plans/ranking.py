@@ -175,10 +175,10 @@ def value_decile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     properties carry higher rates.  Only bills with a class, a positive market
     value and a bill take part.
     """
-    b = bills(spark, data_dir).where(
+    b = stable(bills(spark, data_dir).where(
         F.col("TaxClass").isNotNull() & (F.col("CurrentMarketTotalValue") > 0)
         & F.col("TaxBill").isNotNull()
-    )
+    ).select("TaxClass", "CurrentMarketTotalValue", "TaxBill"))
     bounds = rank_quantiles(b, ["TaxClass"], "CurrentMarketTotalValue",
                             list(range(10, 100, 10)), bucket_width=1000.0)
     market = F.col("CurrentMarketTotalValue")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from parceltax.operators.search import search_addresses
 from parceltax.plans.estimate import bills
-from parceltax.plans.report import PROPERTY_REPORT_SQL, report
+from parceltax.plans.ranking import with_rate_band
+from parceltax.plans.report import PROPERTY_REPORT_SQL, lookup, with_display_amounts
+from parceltax.session import stable
 from parceltax.sources.tables import read_table
 
 
@@ -19,11 +21,11 @@ def address_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 
 def search_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each typed address answered with the report of its best match."""
-    best = address_search(spark, data_dir, k=1).select("query_id", "BoroughBlockLot")
-    rep = report(bills(spark, data_dir)).select(
-        "BoroughBlockLot", "TaxBillText", "RateText", "RateColor"
-    )
+    """Each typed address answered with the bill, rate and colour of its best
+    match, formatted as in its report."""
+    best = stable(address_search(spark, data_dir, k=1).select("query_id", "BoroughBlockLot"))
+    found = lookup(bills(spark, data_dir), best, "BoroughBlockLot")
+    rep = with_display_amounts(with_rate_band(found)).withColumnRenamed("BandColor", "RateColor")
     return best.join(rep, "BoroughBlockLot").select(
         "query_id", "BoroughBlockLot", "TaxBillText", "RateText", "RateColor"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parceltax.functions.ids import borough_digit, tax_class
@@ -82,18 +82,15 @@ def district_burden_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("TaxClass").isNotNull() & F.col("TaxBill").isNotNull()
         & F.col("CurrentMarketTotalValue").isNotNull()
     )
-    per_district = b.where(F.col("AssemblyDistrict").isNotNull()).groupBy(
-        "AssemblyDistrict", "TaxClass"
-    ).agg(
+    per_district = b.groupBy("AssemblyDistrict", "TaxClass").agg(
         F.count(F.lit(1)).alias("Properties"),
         F.sum(F.col("TaxBill").cast("decimal(38,2)")).alias("_bill"),
         F.sum("CurrentMarketTotalValue").alias("_market"),
     )
-    citywide = b.groupBy("TaxClass").agg(
-        F.sum(F.col("TaxBill").cast("decimal(38,2)")).alias("_city_bill"),
-        F.sum("CurrentMarketTotalValue").alias("_city_market"),
-    )
-    joined = per_district.join(F.broadcast(citywide), "TaxClass")
+    of_class = Window.partitionBy("TaxClass")
+    joined = per_district.withColumn("_city_bill", F.sum("_bill").over(of_class)).withColumn(
+        "_city_market", F.sum("_market").over(of_class)
+    ).where(F.col("AssemblyDistrict").isNotNull())
     district_rate = F.when(F.col("_market") != 0, F.col("_bill").cast("double") / F.col("_market"))
     city_rate = F.when(
         F.col("_city_market") != 0, F.col("_city_bill").cast("double") / F.col("_city_market")

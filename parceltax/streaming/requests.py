@@ -13,15 +13,14 @@ RocksDB state store (``build_session`` sets it), which spills to local disk
 and checkpoints incrementally.
 
 Static sides are written once per run (bills, the address index),
-partitioned by key prefix.  A micro-batch broadcasts its few distinct keys,
-so Spark prunes the static table to the partitions of those prefixes
+partitioned by key prefix.  A micro-batch has few distinct keys, so Spark
+broadcasts them and prunes the static table to the partitions of those prefixes
 instead of reading or shuffling all of it.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +33,12 @@ from parceltax.operators.search import (
 )
 from parceltax.plans.estimate import bills
 from parceltax.session import scratch_dir
-from parceltax.sources.tables import SCHEMAS, read_table, table_path
+from parceltax.sources.tables import SCHEMAS, read_table
 
 
 def landed_source(data_dir: str, name: str) -> str:
-    """Stream source path of a landed table: its folder, or a glob naming
-    the single file (a file source needs a folder or a pattern)."""
-    path = table_path(data_dir, name)
-    if "://" in path or os.path.isdir(path):
-        return path
+    """Stream source path of a landed table: a pattern that names its folder
+    or its single file (a file source takes no plain file)."""
     return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
@@ -84,8 +80,6 @@ def run_click_lookup(spark: SparkSession, source: str, bills_df: DataFrame, outp
         if BILL_PREFIX in lookup.columns:
             ids = ids.withColumn(BILL_PREFIX, F.substring("BoroughBlockLot", 1, PREFIX_LENGTH))
             keys = [BILL_PREFIX, "BoroughBlockLot"]
-        if ids.count() <= MAX_BROADCAST_SEARCHES:
-            ids = F.broadcast(ids)
         matched = lookup.join(ids, keys).select("BoroughBlockLot", "TaxBill", "EffectiveTaxRate")
         rows = batch.join(matched, batch["bbl"] == matched["BoroughBlockLot"], "left").select(
             "request_id", "session_id", "event_time", "bbl", "BoroughBlockLot", "TaxBill",
@@ -113,8 +107,7 @@ def run_search_requests(spark: SparkSession, source: str, index: DataFrame, outp
     def answer(batch: DataFrame, batch_id: int) -> None:
         norm = normalized_searches(batch, "request_id", "query_text", "center_lat", "center_lon")
         norm = norm.persist()
-        small = norm.select("_q", "_flat", "_flon").distinct().count() <= MAX_BROADCAST_SEARCHES
-        hits = top_hits(norm, index, k, broadcast_searches=small)
+        hits = top_hits(norm, index, k)
         s, h = norm.alias("s"), hits.alias("h")
         rows = s.join(
             h,
@@ -132,10 +125,6 @@ def run_search_requests(spark: SparkSession, source: str, index: DataFrame, outp
     query.awaitTermination()
 
 
-# A micro-batch with at most this many distinct searches is broadcast to the
-# address index, so only the index partitions of its prefixes are read.
-MAX_BROADCAST_SEARCHES = 200_000
-
 # Address index with its prefix partition column, as written for the stream.
 INDEX_SCHEMA = (
     "_addr string, BoroughBlockLot string, Label string, Longitude double, "
@@ -157,9 +146,12 @@ SEARCH_RESULT_SCHEMA = "request_id bigint, HitRank int, BoroughBlockLot string,
 
 
 def _read_results(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    if "://" not in output and not os.path.isdir(output):
+    try:
+        return spark.read.schema(schema).parquet(output).drop("batch")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).drop("batch")
-    return spark.read.schema(schema).parquet(output).drop("batch")
 
 
 def read_search_results(spark: SparkSession, output: str) -> DataFrame:
@@ -173,12 +165,13 @@ def read_click_results(spark: SparkSession, output: str) -> DataFrame:
 
 
 def write_bill_lookup(bills_df: DataFrame, path: str) -> str:
-    """Write the bills' lookup columns partitioned by BBL prefix, each prefix
-    gathered by one task so it lands in as few files as possible."""
-    lookup = bills_df.select("BoroughBlockLot", "TaxBill", "EffectiveTaxRate").withColumn(
+    """Write the bills' lookup columns partitioned by BBL prefix, a small prefix
+    in one file and a large one by several tasks.  Bills without a BBL can't be
+    clicked and are left out."""
+    lookup = bills_df.where(F.col("BoroughBlockLot").isNotNull()).select("BoroughBlockLot", "TaxBill", "EffectiveTaxRate").withColumn(
         BILL_PREFIX, F.substring("BoroughBlockLot", 1, PREFIX_LENGTH)
     )
-    lookup.repartition(BILL_PREFIX).write.mode("overwrite").partitionBy(BILL_PREFIX).parquet(path)
+    lookup.hint("rebalance", BILL_PREFIX).write.mode("overwrite").partitionBy(BILL_PREFIX).parquet(path)
     return path
 
 
@@ -188,10 +181,10 @@ def read_bill_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_search_index(lots: DataFrame, path: str) -> str:
-    """Write the address index of ``lots`` partitioned by key prefix, each
-    prefix gathered by one task so it lands in as few files as possible."""
+    """Write the address index of ``lots`` partitioned by key prefix, a
+    small prefix in one file and a large one by several tasks."""
     index = partitioned_index(address_index(lots))
-    index.repartition(PREFIX_PARTITION).write.mode("overwrite").partitionBy(
+    index.hint("rebalance", PREFIX_PARTITION).write.mode("overwrite").partitionBy(
         PREFIX_PARTITION
     ).parquet(path)
     return path

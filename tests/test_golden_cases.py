@@ -154,8 +154,8 @@ def test_cell_index_gives_the_same_districts(spark):
     _, lots, _, districts = _inputs(spark)
     points = lots.select("bbl", "longitude", "latitude")
 
-    def placed(cells):
-        out = locate_points(points, districts, cell_index=cells).collect()
+    def placed(height):
+        out = locate_points(points, districts, band_height=height).collect()
         return sorted((r["bbl"], r["longitude"], r["latitude"], tuple(r["districts"])) for r in out)
 
-    assert placed(True) == placed(False)
+    assert placed(0.002) == placed(5.0)  # in large cells every point is tested

@@ -54,10 +54,9 @@ def test_band_height_does_not_change_the_join(spark, sf_small):
     lots = read_table(spark, sf_small, "lots")
     districts = read_table(spark, sf_small, "districts")
 
-    def placed(h, cells=None):
+    def placed(h):
         out = spatial.locate_points(
             lots.select("bbl", "longitude", "latitude"), districts, band_height=h,
-            cell_index=cells,
         )
         return sorted(
             (r["bbl"], r["longitude"], r["latitude"], tuple(r["districts"])) for r in out.collect()
@@ -66,8 +65,7 @@ def test_band_height_does_not_change_the_join(spark, sf_small):
     fine = placed(0.0005)
     assert fine == placed(0.002) == placed(0.05)
     assert any(d for *_, d in fine)
-    assert fine == placed(0.0005, True) == placed(0.002, True) == placed(0.05, True)
-    assert fine == placed(0.002, False)
+    assert fine == placed(5.0)
 
 
 def test_each_parcel_in_exactly_one_property(spark, sf_small):

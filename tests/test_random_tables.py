@@ -103,9 +103,9 @@ def test_random_tables_cell_index(spark, random_dir):
     points = read_table(spark, random_dir, "lots").select("bbl", "longitude", "latitude")
     districts = read_table(spark, random_dir, "districts")
 
-    def placed(cells):
-        out = locate_points(points, districts, cell_index=cells).collect()
+    def placed(height):
+        out = locate_points(points, districts, band_height=height).collect()
         return sorted((r["bbl"], str(r["longitude"]), str(r["latitude"]), tuple(r["districts"]))
                       for r in out)
 
-    assert placed(True) == placed(False)
+    assert placed(0.002) == placed(5.0)  # in large cells every point is tested

@@ -188,12 +188,11 @@ def test_partitioned_index_gives_the_same_hits(spark):
     )
     norm = normalized_searches(queries, "query_id", "text", "focus_lat", "focus_lon")
 
-    def hits(index, small):
-        return sorted(tuple(r) for r in top_hits(norm, index, 10, broadcast_searches=small).collect())
+    def hits(index):
+        return sorted(tuple(r) for r in top_hits(norm, index, 10).collect())
 
-    plain = hits(address_index(lots), False)
-    assert plain == hits(read_search_index(spark, folder), True)
-    assert plain == hits(read_search_index(spark, folder), False)
+    plain = hits(address_index(lots))
+    assert plain == hits(read_search_index(spark, folder))
     assert len(plain) == 5
 
 

@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parceltax.llm.storage import loaded, shipped_file
+from parceltax.llm.storage import loaded, shipped_file, small_text_batches
 
 #: How texts are split before merging; the published pattern of these rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +48,7 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids")
 
     A null or empty text has no ids (empty binary). Strings of special tokens are plain text.
     """
+    small_text_batches(df.sparkSession)
     ranks = shipped_file(df.sparkSession, rank_file)
 
     @F.pandas_udf("binary")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parceltax.llm.shingles import WORD_BYTES, mixed
-from parceltax.llm.storage import written
+from parceltax.llm.storage import small_text_batches, written
 
 #: Share of an item's length that must remain after edits.
 SIMILARITY = 0.8
@@ -95,6 +95,7 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) ->
     empty texts hold nothing. Items need about 70 characters to have a window of their own.
     """
     spark = docs.sparkSession
+    small_text_batches(spark)
 
     def item_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parceltax.llm.storage import small_text_batches
+
 #: Length of a text's vector.
 DIMENSIONS = 4096
 
@@ -104,6 +106,7 @@ def identify(df: DataFrame, languages: Languages, text: str = "text", least_cosi
     A text that is null or has no letter is ``und`` with score 0, and rejected. Whole texts count.
     Existing columns of these names are replaced.
     """
+    small_text_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(languages)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parceltax.llm.shingles import connected, mixed, shingles
-from parceltax.llm.storage import written
+from parceltax.llm.storage import small_text_batches, written
 
 #: Words in an n-gram, and the similarity from which texts are near-duplicates.
 WORDS, SIMILARITY = 5, 0.8
@@ -110,6 +110,7 @@ def near_duplicates(
     ``n_links`` counts the different n-gram sets that a row's text is similar to. ``text_key`` is
     the text's SHA-256. Rows without words (null and empty texts among them) stay alone.
     """
+    small_text_batches(docs.sparkSession)
     bands = band_count(similarity, rows, recall)
 
     @F.pandas_udf("set_key binary, n_ngrams long, bands binary")

@@ -14,6 +14,9 @@ from parceltax.session import scratch_dir
 
 _LOADED: dict[str, Any] = {}
 
+#: Rows of texts that go to Python at a time.
+TEXT_ROWS = 1000
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of ``df`` from a Parquet table written in the shared folder.
@@ -32,6 +35,14 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def small_text_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, for this session from now on.
+
+    Spark counts a batch's rows, not its bytes, and its usual 10,000 long texts fill a worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+
+
 def shipped_file(spark: SparkSession, path: str) -> Broadcast:
     """A vocabulary file of a few megabytes, sent once to each executor."""
     system, name = file_system(path)

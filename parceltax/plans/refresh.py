@@ -100,12 +100,13 @@ def tax_bill_export(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 def load_landed_csv(spark: SparkSession, path: str, name: str, namespace: str = "propertytax",
-                    table: str | None = None) -> DataFrame:
+                    table: str | None = None, multi_line: bool = True) -> DataFrame:
     """Load a landed extract of source table ``name`` from comma-separated
     text with its explicit schema, replace the stored table, and return the
-    stored rows."""
+    stored rows.  Without line breaks inside fields, turn ``multi_line`` off:
+    several tasks then read one large file."""
     table = table or name
-    publish(load_csv(spark, path, tables.SCHEMAS[name]), table, namespace)
+    publish(load_csv(spark, path, tables.SCHEMAS[name], multi_line), table, namespace)
     return spark.table(f"`{namespace}`.`{table}`")
 
 

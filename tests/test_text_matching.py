@@ -34,3 +34,19 @@ def test_results_are_read_by_any_form_of_path(spark, tmp_path, prefix):
     row = [(1, 1, "1000010001", "1 MAIN ST, MN")]
     spark.createDataFrame(row, "request_id long, HitRank int, BoroughBlockLot string, Label string").write.parquet(f"{output}/batch=0")
     assert requests.read_search_results(spark, output).count() == 1
+
+
+def test_landed_text_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    from parceltax.sources.text import load_csv
+
+    path = tmp_path / "rows.csv"
+    path.write_text("id,name\n" + "".join(f'{k},"a, {k}"\n' for k in range(20_000)))
+    whole, split = (load_csv(spark, str(path), "id long, name string", multi_line=m) for m in (True, False))
+    assert whole.rdd.getNumPartitions() == 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert load_csv(spark, str(path), "id long, name string", multi_line=False).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(whole.collect()) == sorted(split.collect())

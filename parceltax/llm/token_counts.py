@@ -50,7 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, text: str = "
         else:
             encoder = loaded("words", vocabulary.value, WordEncoder)
             for texts in batches:
-                yield texts.map(lambda one: len(encoder.ids(one)) // 4)
+                yield pd.Series([len(ids) for ids in encoder.encode(texts.tolist())], dtype="i8")
 
     def stored() -> DataFrame:
         found = spark.read.schema(CACHE_SCHEMA).parquet(cache)

@@ -44,11 +44,11 @@ def pack(ids: np.ndarray, lengths: np.ndarray, doc_ids: list[int | None]) -> byt
     planes = int(ids.max(initial=0)).bit_length() or 1
     zeros, bits, rest = [], [], ids.astype("<u4" if planes > 16 else "<u2")
     for plane in reversed(range(planes)):
-        ones = (rest >> plane & 1).astype(bool)
+        ones = (rest & rest.dtype.type(1 << plane)).astype(bool)
         bits.append(np.packbits(ones, bitorder="little").tobytes())
-        low = rest[~ones]
+        low = np.compress(~ones, rest)
         zeros.append(len(low))
-        rest = np.concatenate([low, rest[ones]])
+        rest = np.concatenate([low, np.compress(ones, rest)])
     known = np.array([one is not None for one in doc_ids], "u1")
     blocks = [
         zlib.compress(block, 1)
@@ -132,8 +132,8 @@ class Shard:
         for plane, (packed, zeros) in enumerate(zip(reversed(self._packed), reversed(self.zeros), strict=True)):
             ones = self._bits(packed)
             before = np.empty_like(rest)
-            before[~ones] = rest[:zeros]
-            before[ones] = rest[zeros:] | (1 << plane)
+            np.place(before, ~ones, rest[:zeros])
+            np.place(before, ones, rest[zeros:] | (1 << plane))
             rest = before
         return rest
 
@@ -152,23 +152,23 @@ def write_shards(docs: DataFrame, tokenizer_file: str, folder: str) -> DataFrame
         encoder, task = loaded("words", vocabulary.value, WordEncoder), TaskContext.get()
         system, root = file_system(folder)
         system.create_dir(root, recursive=True)
-        end, shard = np.array([END_ID], "<u4").tobytes(), 0
-        ids: list[bytes] = []
+        end, shard = np.array([END_ID], "<u4"), 0
+        ids: list[np.ndarray] = []
         doc_ids: list[int | None] = []
         size = 0
 
         def close() -> pd.DataFrame:
             path = f"tokens-{task.partitionId():06d}-{shard:04d}-{task.taskAttemptId()}.wvm"
-            lengths = np.array([len(one) // 4 for one in ids], "<i8")
+            lengths = np.array([len(one) + 1 for one in ids], "<i8")
             with system.open_output_stream(f"{root}/{path}") as out:
-                out.write(pack(np.frombuffer(b"".join(ids), "<u4"), lengths, doc_ids))
+                out.write(pack(np.concatenate([part for one in ids for part in (one, end)]), lengths, doc_ids))
             return pd.DataFrame([(task.partitionId(), shard, len(ids), int(lengths.sum()), f"{folder}/{path}")])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids.append(encoder.ids(text) + end)
+            for doc_id, found in zip(batch["doc_id"], encoder.encode(batch["text"].tolist()), strict=True):
+                ids.append(found)
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                size += len(ids[-1]) // 4
+                size += len(found) + 1
                 if size >= SHARD_TOKENS:
                     yield close()
                     shard, size, ids, doc_ids = shard + 1, 0, [], []

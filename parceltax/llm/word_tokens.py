@@ -7,6 +7,8 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Unicode white space, as a character class.
@@ -15,12 +17,21 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word after it. A byte-level pre-tokenizer never joins across these.
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
+#: A space that more white space or the text's end follows. Texts without one divide at each space.
+LOOSE = re.compile(f" (?:[{WHITE}]|\\Z)")
+
+#: A word that may follow any other without a token across the two.
+SPACED = re.compile(f" [^{WHITE}]")
+
 #: Characters of known words after which the encoder starts anew.
-KNOWN_CHARS = 10_000_000
+KNOWN_CHARS = 12_000_000
+
+#: Words that go to the library as one text.
+JOINED_WORDS = 2000
 
 
 class WordEncoder:
-    """Encodes texts as packed little-endian unsigned 32-bit ids.
+    """Encodes texts as arrays of token ids.
 
     With a plain byte-level pre-tokenizer no token spans two words, so a text's ids are those of
     its words in turn, and the library encodes each distinct word once. Any other tokenizer gets
@@ -33,32 +44,100 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         spec = json.loads(data)
-        splits = spec.get("pre_tokenizer") or {}
+        splits, vocabulary = spec.get("pre_tokenizer") or {}, self.tokenizer.get_vocab(with_added_tokens=False)
         self.by_word = (
             splits.get("type") == "ByteLevel"
             and splits.get("use_regex", True)
             and not splits.get("add_prefix_space", True)
             and not spec.get("normalizer")
+            and sum(len(token) == 1 for token in vocabulary) >= 256  # every byte has a token
             and not any(
                 re.search(f"[{WHITE}]", token["content"]) or token["lstrip"] or token["rstrip"] or token["single_word"]
                 for token in spec.get("added_tokens", ())
             )
         )
-        self.known: dict[str, bytes] = {}
+        # The bytes that each token stands for: a byte-level vocabulary writes each as one character.
+        self.widths = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, "i8")
+        for token, place in vocabulary.items():
+            self.widths[place] = len(token)
+        for token in spec.get("added_tokens", ()):
+            self.widths[token["id"]] = len(token["content"].encode())
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
         self.known_chars = 0
+        self.store = np.empty(1 << 16, "<u4")  # the ids of all known words, one word after the other
+        self.ends = np.zeros(1 << 16, "i8")  # where the ids of word i end, at i + 1
+
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(one.ids, "<u4") for one in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Those that can follow each other are encoded as one text, whose ids
+        are dealt to the words by the bytes that they stand for."""
+        spaced = [word for word in words if SPACED.match(word)]
+        others = [word for word in words if not SPACED.match(word)]
+        ids = self._library(others)
+        sizes = [np.array([len(one) for one in ids], "i8")]
+        for first in range(0, len(spaced), JOINED_WORDS):
+            group = spaced[first : first + JOINED_WORDS]
+            [found] = self._library(["".join(group)])
+            bytes_to = np.cumsum([len(word.encode()) for word in group])
+            ends = np.searchsorted(np.cumsum(self.widths[found]), bytes_to) + 1
+            ids.append(found)
+            sizes.append(np.diff(ends, prepend=0))
+        start = len(self.known)
+        self.known.update(zip(others + spaced, range(start, start + len(words)), strict=True))
+        self.known_chars += sum(map(len, words))
+        ends = self.ends[start] + np.cumsum(np.concatenate(sizes))
+        self.ends, self.store = _room(self.ends, len(self.known) + 1), _room(self.store, int(ends[-1]))
+        self.ends[start + 1 : len(self.known) + 1] = ends
+        self.store[self.ends[start] : ends[-1]] = np.concatenate(ids)
 
-    def ids(self, text: str) -> bytes:
-        """The packed ids of one whole text."""
+    def _places(self, words: list[str]) -> np.ndarray:
+        """The number of each word among the known ones."""
+        if fresh := list(set(words).difference(self.known)):
+            self._learn(fresh)
+        return np.fromiter(map(self.known.__getitem__, words), "i8", len(words))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each whole text."""
         if not self.by_word:
-            return self._encode([text])[0]
+            return self._library(texts)
         if self.known_chars > KNOWN_CHARS:
-            self.known, self.known_chars = {}, 0
-        words = WORD.findall(text)
-        if fresh := list(set(words).difference(self.known)):
-            self.known.update(zip(fresh, self._encode(fresh), strict=True))
-            self.known_chars += sum(map(len, fresh))
-        return b"".join(map(self.known.__getitem__, words))
+            self._forget()
+        found: list[np.ndarray] = [np.empty(0, "<u4")] * len(texts)
+        plain = []
+        for at, text in enumerate(texts):
+            if LOOSE.search(text):
+                found[at] = self._gather(self._places(WORD.findall(text)))[0]
+            elif text:
+                plain.append(at)
+        if plain:
+            split = pc.split_pattern(pa.array([texts[at] for at in plain], pa.large_string()), " ")
+            words = pc.dictionary_encode(split.flatten())
+            spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), words.dictionary, pa.scalar(" ", pa.large_string()))
+            places = self._places(spaced.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+            starts = split.offsets.to_numpy()
+            places[starts[:-1]] = self._places([texts[at].split(" ", 1)[0] for at in plain])
+            ids, ends = self._gather(places)
+            for at, first, last in zip(plain, ends[starts[:-1]], ends[starts[1:]], strict=True):
+                found[at] = ids[first:last]
+        return found
+
+    def _gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words in turn, and where each word's ids start, with the end of all."""
+        starts = self.ends[places]
+        sizes = self.ends[places + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.store[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+def _room(held: np.ndarray, size: int) -> np.ndarray:
+    """``held``, or a copy of at least twice its length when it has no room for ``size`` entries."""
+    if size <= len(held):
+        return held
+    grown = np.empty(max(size, 2 * len(held)), held.dtype)
+    grown[: len(held)] = held
+    return grown

@@ -49,8 +49,11 @@ def test_word_encoder_equals_the_library_on_whole_texts(tokenizers_dir):
         path = os.path.join(tokenizers_dir, name)
         encoder, tokenizer = WordEncoder(open(path, "rb").read()), Tokenizer.from_file(path)
         assert encoder.by_word == (name == "byte_bpe_50k.json")
-        for _, text in odd_texts():
-            assert encoder.ids(text or "") == packed(tokenizer.encode(text or "", add_special_tokens=False).ids)
+        spaces = ["a  b", "a\n b\n  c \n", "\n\nx", "it's 's <|endoftext|> b<|endoftext|>c", "a\u00a0b \u2003c", "\x1c a ", " a", "x\t y", "\r\n a b", "  "]
+        texts = [text or "" for _, text in odd_texts()] + spaces
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+        assert [ids.tolist() for text in texts for ids in encoder.encode([text])] == expected
 
 
 def test_counts_equal_the_library(table, documents, spark, tokenizers_dir):

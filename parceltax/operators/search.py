@@ -39,14 +39,15 @@ def folded(c: Column) -> Column:
     return F.upper(F.lower(c))
 
 
-def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
+                   radius: float = EARTH_RADIUS_M) -> Column:
     """Haversine distance in metres."""
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
         F.sin(dlon / 2), 2
     )
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
+    return F.lit(2.0 * radius) * F.asin(F.sqrt(a))
 
 
 def address_index(lots: DataFrame, max_key: int = MAX_KEY) -> DataFrame:

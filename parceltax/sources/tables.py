@@ -53,6 +53,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_time", TS), ("received_at", TS), ("bbl", STR), ("query_text", STR),
         ("zoom", DBL), ("touch", BOOL), ("center_lat", DBL), ("center_lon", DBL),
     ),
+    # construction jobs by the lot they were filed on
+    "building_permits": _schema(
+        ("job_id", LONG), ("bbl", LONG), ("job_type", STR), ("filed_at", TS),
+        ("completed_at", TS), ("declared_cost", LONG),
+    ),
+    # the property whose report a map request led to
+    "report_opens": _schema(("request_id", LONG), ("opened_bbl", STR), ("opened_at", TS)),
 }
 
 # The fourteen lot columns the estimate reads, in extract order.

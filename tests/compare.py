@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["assessments", "lots", "abatements", "districts", "address_queries", "map_requests"]
+TABLES = ["assessments", "lots", "abatements", "districts", "address_queries", "map_requests",
+          "building_permits", "report_opens"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

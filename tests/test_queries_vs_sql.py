@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from parceltax.plans import (
-    estimate, quality, ranking, refresh, report, search, spatial, summaries, trends,
+    comparisons, corrections, estimate, quality, ranking, refresh, release, report, search, spatial, summaries, trends,
 )
 from parceltax.streaming import requests
 from tests.compare import assert_same, duck
@@ -84,6 +84,12 @@ CASES = [
     ("property_report", report.property_report, report.PROPERTY_REPORT_SQL),
     ("click_lookup_stream", requests.click_lookup_stream, report.CLICKED_BILLS_SQL),
     ("search_request_stream", requests.search_request_stream, search.SEARCH_REQUESTS_SQL),
+    ("search_quality", search.search_quality, search.SEARCH_QUALITY_SQL),
+    ("yearly_release", release.yearly_release, release.YEARLY_RELEASE_SQL),
+    ("bill_corrections", corrections.bill_corrections, corrections.BILL_CORRECTIONS_SQL),
+    ("rental_condo_gap", comparisons.rental_condo_gap, comparisons.RENTAL_CONDO_GAP_SQL),
+    ("permit_adjusted_values", comparisons.permit_adjusted_values, comparisons.PERMIT_ADJUSTED_VALUES_SQL),
+    ("comparable_property_rates", comparisons.comparable_property_rates, comparisons.COMPARABLE_PROPERTY_RATES_SQL),
 ]
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 #: Unicode white space, as a character class.
@@ -20,14 +22,19 @@ WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: A space that more white space or the text's end follows. Texts without one divide at each space.
 LOOSE = re.compile(f" (?:[{WHITE}]|\\Z)")
 
-#: A word that may follow any other without a token across the two.
-SPACED = re.compile(f" [^{WHITE}]")
+#: The pieces that a byte-level pre-tokenizer makes of a text.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+#: Words of Latin characters, whose classes are the same in every version of Unicode.
+LATIN = re.compile(r"[\n -~\xa1-\u024f]+")
 
 #: Characters of known words after which the encoder starts anew.
 KNOWN_CHARS = 12_000_000
 
-#: Words that go to the library as one text.
-JOINED_WORDS = 2000
+#: The character that stands for each byte in a byte-level vocabulary: visible ones of Latin-1 for
+#: themselves, the others from U+0100 on.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARS = {byte: 0x100 + at for at, byte in enumerate(sorted(set(range(0x100)).difference(VISIBLE)))}
 
 
 class WordEncoder:
@@ -56,12 +63,8 @@ class WordEncoder:
                 for token in spec.get("added_tokens", ())
             )
         )
-        # The bytes that each token stands for: a byte-level vocabulary writes each as one character.
-        self.widths = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, "i8")
-        for token, place in vocabulary.items():
-            self.widths[place] = len(token)
-        for token in spec.get("added_tokens", ()):
-            self.widths[token["id"]] = len(token["content"].encode())
+        special = [re.escape(token["content"]) for token in spec.get("added_tokens", ())]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self._forget()
 
     def _forget(self) -> None:
@@ -73,33 +76,44 @@ class WordEncoder:
     def _library(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(one.ids, "<u4") for one in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Those that can follow each other are encoded as one text, whose ids
-        are dealt to the words by the bytes that they stand for."""
-        spaced = [word for word in words if SPACED.match(word)]
-        others = [word for word in words if not SPACED.match(word)]
-        ids = self._library(others)
-        sizes = [np.array([len(one) for one in ids], "i8")]
-        for first in range(0, len(spaced), JOINED_WORDS):
-            group = spaced[first : first + JOINED_WORDS]
-            [found] = self._library(["".join(group)])
-            bytes_to = np.cumsum([len(word.encode()) for word in group])
-            ends = np.searchsorted(np.cumsum(self.widths[found]), bytes_to) + 1
-            ids.append(found)
-            sizes.append(np.diff(ends, prepend=0))
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep the ids of new words, given one word after the other."""
         start = len(self.known)
-        self.known.update(zip(others + spaced, range(start, start + len(words)), strict=True))
+        self.known.update(zip(words, range(start, start + len(words)), strict=True))
         self.known_chars += sum(map(len, words))
-        ends = self.ends[start] + np.cumsum(np.concatenate(sizes))
-        self.ends, self.store = _room(self.ends, len(self.known) + 1), _room(self.store, int(ends[-1]))
-        self.ends[start + 1 : len(self.known) + 1] = ends
-        self.store[self.ends[start] : ends[-1]] = np.concatenate(ids)
+        first = int(self.ends[start])
+        self.ends, self.store = _room(self.ends, len(self.known) + 1), _room(self.store, first + len(ids))
+        self.ends[start + 1 : len(self.known) + 1] = first + np.cumsum(sizes)
+        self.store[first : first + len(ids)] = ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Latin ones are divided into pieces, and each distinct piece goes to the
+        library's model once; the library takes the others whole."""
+        latin, others = [], []
+        for word in words:
+            (latin if LATIN.fullmatch(word) and not self.special.search(word) else others).append(word)
+        self._add_lists(others, [one.ids for one in self.tokenizer.encode_batch(others, add_special_tokens=False)])
+        parts = [PIECE.findall(word) for word in latin]
+        fresh = list(set(chain.from_iterable(parts)).difference(self.known))
+        written = "\0".join(fresh).encode().decode("latin-1").split("\0")
+        tokenize = self.tokenizer.model.tokenize
+        self._add_lists(fresh, [[token.id for token in tokenize(one.translate(BYTE_CHARS))] for one in written if one])
+        several = [(word, found) for word, found in zip(latin, parts, strict=True) if len(found) > 1]
+        ids, ends = self._gather(self._known_places([piece for _, found in several for piece in found]))
+        bounds = np.cumsum([0, *(len(found) for _, found in several)])
+        self._add([word for word, _ in several], ids, np.diff(ends[bounds]))
+
+    def _add_lists(self, words: list[str], ids: list[list[int]]) -> None:
+        self._add(words, np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), "i8", len(ids)))
+
+    def _known_places(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.__getitem__, words), "i8", len(words))
 
     def _places(self, words: list[str]) -> np.ndarray:
         """The number of each word among the known ones."""
         if fresh := list(set(words).difference(self.known)):
             self._learn(fresh)
-        return np.fromiter(map(self.known.__getitem__, words), "i8", len(words))
+        return self._known_places(words)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text."""

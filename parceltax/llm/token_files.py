@@ -7,19 +7,19 @@ tokens, counts of a token in a range and the places of a token without being unp
 
 File: ``WVM1``, the header's length (4 bytes), the header (JSON: tokens, planes, documents, zeros
 in each plane), document lengths (8 bytes each), document ids (8 bytes each, and a null flag), then
-each plane's bits. Numbers are little-endian. The bits and lengths are zlib-compressed blocks.
+each plane's bits. Numbers are little-endian. The bits and lengths are zstd-compressed blocks.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,8 +50,9 @@ def pack(ids: np.ndarray, lengths: np.ndarray, doc_ids: list[int | None]) -> byt
         zeros.append(len(low))
         rest = np.concatenate([low, np.compress(ones, rest)])
     known = np.array([one is not None for one in doc_ids], "u1")
+    pack_block = zstandard.ZstdCompressor(level=1).compress
     blocks = [
-        zlib.compress(block, 1)
+        pack_block(block)
         for block in (
             lengths.astype("<i8").tobytes(),
             np.array([one or 0 for one in doc_ids], "<i8").tobytes() + known.tobytes(),
@@ -72,9 +73,9 @@ class Shard:
             raise ValueError("not a token shard")
         start = 8 + int.from_bytes(data[4:8], "little")
         header = json.loads(data[8:start])
-        blocks = []
+        blocks, unpack_block = [], zstandard.ZstdDecompressor().decompress
         for size in header["blocks"]:
-            blocks.append(zlib.decompress(data[start : start + size]))
+            blocks.append(unpack_block(data[start : start + size]))
             start += size
         self.n_tokens, self.zeros = header["tokens"], header["zeros"]
         self.lengths = np.frombuffer(blocks[0], "<i8")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,9 @@ KNOWN_CHARS = 12_000_000
 
 #: The character that stands for each byte in a byte-level vocabulary: visible ones of Latin-1 for
 #: themselves, the others from U+0100 on.
-VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_CHARS = {byte: 0x100 + at for at, byte in enumerate(sorted(set(range(0x100)).difference(VISIBLE)))}
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_later = count(0x100)
+BYTE_CHARS = "".join(chr(byte if byte in VISIBLE else next(_later)) for byte in range(0x100))
 
 
 class WordEncoder:
@@ -93,11 +95,11 @@ class WordEncoder:
         for word in words:
             (latin if LATIN.fullmatch(word) and not self.special.search(word) else others).append(word)
         self._add_lists(others, [one.ids for one in self.tokenizer.encode_batch(others, add_special_tokens=False)])
-        parts = [PIECE.findall(word) for word in latin]
+        parts = [[word] if word[1:].isalpha() and word[0] == " " else PIECE.findall(word) for word in latin]
         fresh = list(set(chain.from_iterable(parts)).difference(self.known))
-        written = "\0".join(fresh).encode().decode("latin-1").split("\0")
+        written = codecs.charmap_decode("\0".join(fresh).encode(), "strict", BYTE_CHARS)[0].split(BYTE_CHARS[0])
         tokenize = self.tokenizer.model.tokenize
-        self._add_lists(fresh, [[token.id for token in tokenize(one.translate(BYTE_CHARS))] for one in written if one])
+        self._add_lists(fresh, [[token.id for token in tokenize(one)] for one in written if one])
         several = [(word, found) for word, found in zip(latin, parts, strict=True) if len(found) > 1]
         ids, ends = self._gather(self._known_places([piece for _, found in several for piece in found]))
         bounds = np.cumsum([0, *(len(found) for _, found in several)])

@@ -7,8 +7,10 @@ prefix of ``min(len, max_key)`` characters (an equi-join), and the full
 prefix test then runs only on that key's candidates.
 
 Skew: identical searches are answered once -- queries are reduced to
-distinct (text, focus) pairs before the join, and the hits are joined back to
-every query id.  The ``row_number() <= k`` filter lets Spark keep only the
+distinct (text, focus) pairs, and the hits are joined back to every query id.
+A popular text typed from many places meets its lots once, not once per
+place: they are counted per map cell, and each place looks only into the cells
+that can hold its nearest ``k``.  The ``row_number() <= k`` filter lets Spark keep only the
 best ``k`` per search in each task before the shuffle, so a short, popular
 prefix never gathers all its candidates in one place.
 """
@@ -26,6 +28,10 @@ MAX_KEY = 8
 MIN_QUERY = 3
 # Mean earth radius in metres, for great-circle distances.
 EARTH_RADIUS_M = 6_371_008.8
+# Side of a map cell in degrees, about a kilometre.
+CELL_DEGREES = 0.01
+# Metres by which a computed distance may be off.
+DISTANCE_SLACK_M = 1.0
 
 
 def strip_text(c: Column) -> Column:
@@ -74,11 +80,13 @@ def address_index(lots: DataFrame, max_key: int = MAX_KEY) -> DataFrame:
 def normalized_searches(queries: DataFrame, id_col: str, text_col: str, lat_col: str,
                         lon_col: str, max_key: int = MAX_KEY) -> DataFrame:
     """Searchable queries: ``id_col, _q (case folded, stripped), _flat, _flon,
-    _key``.  Queries shorter than three characters, or NULL, are dropped."""
+    _key``.  Queries shorter than three characters, or NULL, are dropped; a
+    focus that lacks a coordinate is none."""
     text = strip_text(F.col(text_col))
+    placed = F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull()
     q = queries.select(
         F.col(id_col), text.alias("_text"),
-        F.col(lat_col).alias("_flat"), F.col(lon_col).alias("_flon"),
+        F.when(placed, F.col(lat_col)).alias("_flat"), F.when(placed, F.col(lon_col)).alias("_flon"),
     ).where(F.length("_text") >= MIN_QUERY)
     q = q.withColumn("_q", folded(F.col("_text"))).drop("_text")
     return q.withColumn("_key", F.expr(f"substring(_q, 1, least(length(_q), {int(max_key)}))"))
@@ -94,6 +102,34 @@ def partitioned_index(index: DataFrame) -> DataFrame:
     return index.withColumn(PREFIX_PARTITION, F.substring("_key", 1, MIN_QUERY))
 
 
+def nearest_cells(places: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """The map cells that can hold the ``k`` matches nearest each place:
+    ``_q, _flat, _flon, _clat, _clon``.
+
+    A lot is no further from a place than its cell's centre plus the cell's
+    radius, and no nearer than the centre less the radius.  The nearest cells
+    that hold ``k`` lots together set the limit; cells wholly beyond it are
+    left out.
+    """
+    from_centre = great_circle_m(F.col("_clat"), F.col("_clon"), F.col("Latitude"), F.col("Longitude"))
+    cells = matches.groupBy("_q", "_clat", "_clon").agg(
+        F.count(F.lit(1)).alias("_lots"), (F.max(from_centre) + DISTANCE_SLACK_M).alias("_radius")
+    )
+    centre = great_circle_m(F.col("_flat"), F.col("_flon"), F.col("_clat"), F.col("_clon"))
+    place = Window.partitionBy("_q", "_flat", "_flon")
+    outward = place.orderBy("_furthest").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = (
+        places.join(cells, "_q")
+        .withColumn("_furthest", centre + F.col("_radius"))
+        .withColumn("_nearest", centre - F.col("_radius"))
+        .withColumn("_seen", F.sum("_lots").over(outward))
+        .withColumn("_limit", F.min(F.when(F.col("_seen") >= k, F.col("_furthest"))).over(place))
+    )
+    return reached.where(F.col("_limit").isNull() | (F.col("_nearest") <= F.col("_limit"))).select(
+        "_q", "_flat", "_flon", "_clat", "_clon"
+    )
+
+
 def top_hits(searches: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
     """Best ``k`` lots per distinct (text, focus): ``_q, _flat, _flon,
     HitRank, BoroughBlockLot, Label, Longitude, Latitude``.
@@ -102,15 +138,24 @@ def top_hits(searches: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
     it too, so Spark can prune the index to the partitions of the searches'
     prefixes before reading it.
     """
-    distinct = searches.select("_q", "_key", "_flat", "_flon").distinct()
+    texts = searches.select("_q", "_key").distinct()
     keys = ["_key"]
     if PREFIX_PARTITION in index.columns:
-        distinct = distinct.withColumn(PREFIX_PARTITION, F.substring("_key", 1, MIN_QUERY))
+        texts = texts.withColumn(PREFIX_PARTITION, F.substring("_key", 1, MIN_QUERY))
         keys = [PREFIX_PARTITION, "_key"]
-    pairs = distinct.join(index, keys).where(F.col("_addr").startswith(F.col("_q")))
-    focused = F.col("_flat").isNotNull() & F.col("_flon").isNotNull()
+    matches = texts.join(index, keys).where(F.col("_addr").startswith(F.col("_q"))).select(
+        "_q", "BoroughBlockLot", "Label", "Longitude", "Latitude",
+        (F.round(F.col("Latitude") / CELL_DEGREES) * CELL_DEGREES).alias("_clat"),
+        (F.round(F.col("Longitude") / CELL_DEGREES) * CELL_DEGREES).alias("_clon"),
+    )
+    places = searches.select("_q", "_flat", "_flon").distinct()
+    near = nearest_cells(places.where(F.col("_flat").isNotNull()), matches, k)
+    pairs = near.join(matches, ["_q", "_clat", "_clon"]).unionByName(
+        places.where(F.col("_flat").isNull()).join(matches, "_q")
+    )
     dist = F.when(
-        focused, great_circle_m(F.col("_flat"), F.col("_flon"), F.col("Latitude"), F.col("Longitude"))
+        F.col("_flat").isNotNull(),
+        great_circle_m(F.col("_flat"), F.col("_flon"), F.col("Latitude"), F.col("Longitude")),
     ).otherwise(F.lit(0.0))
     order = Window.partitionBy("_q", "_flat", "_flon").orderBy(
         dist.asc(), F.col("BoroughBlockLot").asc(), F.col("Label").asc(),

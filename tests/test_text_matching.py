@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 
-from parceltax.operators.search import search_addresses
+from parceltax.operators.search import nearest_cells, search_addresses
 from parceltax.operators.spatial import load_boundaries, locate_points
 from parceltax.streaming import requests
 
@@ -50,3 +53,39 @@ def test_landed_text_without_line_breaks_is_read_by_several_tasks(spark, tmp_pat
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(whole.collect()) == sorted(split.collect())
+
+
+def test_a_popular_text_typed_from_many_places(spark):
+    """The nearest lots of each place equal those found by measuring every lot, though only
+    cells near the place are looked into."""
+    rng = random.Random(5)
+    lots = [(k, f"MAIN ST {k % 50}", "MN", 40.5 + rng.random() / 2, -74.2 + rng.random() / 2) for k in range(1500)]
+    lots += lots[:40] + [(9000 + k, "MAIN ST 7", "QN", 40.7, -73.9) for k in range(15)]  # repeated rows and ties
+    lots += [(9900, "MAIN ST", "BK", math.nan, -74.0), (9901, "MAIN ROAD", "BK", -33.9, 179.999)]
+    places = [(k, "main st" if k % 4 else "main r", 40.4 + rng.random(), -74.5 + rng.random()) for k in range(60)]
+    places += [(60, "MAIN ST", 40.7, -73.9), (61, "main", -33.9, -179.999), (62, "main st", None, -74.0), (63, "main", None, None)]
+    lot_table = spark.createDataFrame(lots, "bbl long, address string, borough string, latitude double, longitude double")
+    queries = spark.createDataFrame(places, "query_id long, text string, focus_lat double, focus_lon double")
+
+    def metres(lat1, lon1, lat2, lon2):
+        if math.isnan(lat2):
+            return math.inf
+        a, b, c, d = map(math.radians, (lat1, lon1, lat2, lon2))
+        return 2 * 6371008.8 * math.asin(math.sqrt(math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2))
+
+    expected = []
+    for query_id, text, lat, lon in places:
+        found = [(0.0 if lat is None else round(metres(lat, lon, y, x), 6), str(bbl))
+                 for bbl, address, _, y, x in lots if address.lower().startswith(text.lower())]
+        expected += [(query_id, rank, bbl) for rank, (_, bbl) in enumerate(sorted(found)[:10], 1)]
+    hits = search_addresses(queries, lot_table).select("query_id", "HitRank", "BoroughBlockLot")
+    assert sorted(map(tuple, hits.collect())) == expected
+
+
+def test_a_place_looks_only_into_cells_that_can_hold_its_nearest_lots(spark):
+    # made-up matches: one lot in each of 400 cells
+    matches = spark.range(400).selectExpr(
+        "'MAIN' _q", "40.5 + 0.01D * (id % 20) AS Latitude", "-74.0 + 0.01D * floor(id / 20) AS Longitude")
+    matches = matches.selectExpr("*", "Latitude AS _clat", "Longitude AS _clon")
+    place = spark.createDataFrame([("MAIN", 40.6, -73.9)], "_q string, _flat double, _flon double")
+    assert 5 <= nearest_cells(place, matches, 5).count() < 12

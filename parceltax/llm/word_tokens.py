@@ -6,12 +6,11 @@ import codecs
 import json
 import os
 import re
-from itertools import chain, count
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
 #: Unicode white space, as a character class.
@@ -23,8 +22,10 @@ WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: A space that more white space or the text's end follows. Texts without one divide at each space.
 LOOSE = re.compile(f" (?:[{WHITE}]|\\Z)")
 
-#: The pieces that a byte-level pre-tokenizer makes of a text.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The pieces that a byte-level pre-tokenizer makes of a Latin text: letters, numbers, signs, white space.
+PIECE = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+"
+)
 
 #: Words of Latin characters, whose classes are the same in every version of Unicode.
 LATIN = re.compile(r"[\n -~\xa1-\u024f]+")
@@ -91,9 +92,10 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Latin ones are divided into pieces, and each distinct piece goes to the
         library's model once; the library takes the others whole."""
+        special = self.special.search("\0".join(words)) is not None
         latin, others = [], []
         for word in words:
-            (latin if LATIN.fullmatch(word) and not self.special.search(word) else others).append(word)
+            (latin if LATIN.fullmatch(word) and not (special and self.special.search(word)) else others).append(word)
         self._add_lists(others, [one.ids for one in self.tokenizer.encode_batch(others, add_special_tokens=False)])
         parts = [[word] if word[1:].isalpha() and word[0] == " " else PIECE.findall(word) for word in latin]
         fresh = list(set(chain.from_iterable(parts)).difference(self.known))
@@ -113,9 +115,13 @@ class WordEncoder:
 
     def _places(self, words: list[str]) -> np.ndarray:
         """The number of each word among the known ones."""
-        if fresh := list(set(words).difference(self.known)):
-            self._learn(fresh)
-        return self._known_places(words)
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), "i8", len(words))
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            fresh = [words[at] for at in missing.tolist()]
+            self._learn(list(dict.fromkeys(fresh)))
+            places[missing] = self._known_places(fresh)
+        return places
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text."""

@@ -1,42 +1,52 @@
 """Benchmark decontamination: passages of benchmark items inside documents, edits included.
 
-Windows are compared by edit distance, which no hash table can look up. The CGK embedding turns it
-into Hamming distance: a pointer walks through the window, writes the character under it at each
-step, and moves on or stays by a random bit that depends on the step and the character. After an
-edit, two walks soon fall into step again. Sampled places of the walk are then a locality-sensitive
-key, and several walks give close windows several chances to share one.
-
-Windows start at words that are the least of their neighbours by a hash, so an item and its copy
-start windows at the same words wherever the copy stands. A shared key aligns a window of the
-item's size with the item, and the exact edit distance decides.
+A copy with scattered edits still holds some bytes of its item unchanged in a row. Such a seed is
+looked up at every byte of a text, so neither words nor spaces matter. How long an item's seeds are
+follows from ``RECALL``: the longest that copies at the least accepted similarity still hold with
+that chance.
+
+Where a seed is found, the up to 64 bytes of the item around it are compared with the text there,
+for many places at once, by bit-parallel edit distance. Where they are close, the exact distance
+between the whole item and the part of the text that fits it best decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parceltax.llm.shingles import WORD_BYTES, mixed
+from parceltax.llm.shingles import WORD_BYTES
 from parceltax.llm.storage import small_text_batches, written
 
 #: Share of an item's length that must remain after edits.
 SIMILARITY = 0.8
 
-#: A window starts at the least of this many neighbouring words.
-NEIGHBOURS = 5
+#: Share of copies with edits all over, at the least accepted similarity, that must hold a seed.
+RECALL = 0.97
 
-#: Walks, steps of a walk and sampled steps. A walk reads half as many characters as it has steps.
-WALKS, STEPS, SAMPLES = 3, 64, 8
+#: Lengths that seeds can have. Each one in use is a pass over the texts.
+SEED_SIZES = (4, 6, 8, 10, 12)
 
-#: Bits of the filter that tells which keys the items have; 4 MB whatever their number.
-FILTER_BITS = 25
+#: Items of fewer bytes are not looked for.
+SHORT = 32
 
-#: Bytes of text handled at once.
-BATCH_BYTES = 1_000_000
+#: Bytes around a seed that are compared first, and by how much their place may shift.
+AROUND, SHIFT = 64, 12
+
+#: How much denser than in the whole copy edits around a seed may be.
+DENSER = 1.6
+
+#: Pairs of equal seeds looked at together.
+PAIRS = 1_000_000
+
+#: Bytes of text handled at once, and of items: more items take another pass over the texts.
+BATCH_BYTES, ITEM_BYTES = 250_000, 8_000_000
 
 WORDS_ONLY = bytes(byte if inside else 32 for byte, inside in enumerate(WORD_BYTES))
 
@@ -46,134 +56,236 @@ def normal(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(WORDS_ONLY).split())
 
 
-def _walks() -> tuple[np.ndarray, np.ndarray]:
-    """For each walk, whether it moves on at each step and byte, and which steps are sampled."""
-    draw = np.random.default_rng(11)
-    moves = draw.integers(0, 2, (WALKS, STEPS, 256), "u1").astype("i4")
-    return moves, np.stack([np.sort(draw.choice(STEPS, SAMPLES, replace=False)) for _ in range(WALKS)])
+def allowed_edits(length: int, similarity: float) -> int:
+    """The most edits that an item of this length may have."""
+    return int(length * (1 - similarity) + 1e-6)
+
 
+def seed_chance(length: int, size: int, similarity: float) -> float:
+    """How likely a copy keeps ``size`` bytes in a row, each byte being edited independently."""
+    if length < size:
+        return 0.0
+    run = similarity**size
+    without = [1.0] * size + [1 - run]
+    for end in range(size + 1, length + 1):
+        without.append(without[-1] - run * (1 - similarity) * without[end - size - 1])
+    return 1 - without[length]
 
-MOVES, SAMPLED = _walks()
 
+@cache
+def seed_size(length: int, similarity: float) -> int:
+    """The longest seed that reaches the recall. Seeds of 4 bytes miss next to no copy."""
+    length = min(length, 1000)
+    return max((size for size in SEED_SIZES if seed_chance(length, size, similarity) >= RECALL), default=4)
 
-def windows(data: np.ndarray) -> np.ndarray:
-    """Where windows start in normal text that has at least ``STEPS`` more bytes at its end."""
-    starts = np.flatnonzero(data[: len(data) - STEPS] == 32) + 1
-    if data[0] != 32:
-        starts = np.concatenate([[0], starts])
-    if len(starts) < NEIGHBOURS:
-        return starts[:0]
-    heads = np.ndarray((len(data) - 7,), "<u8", data.tobytes(), strides=(1,))[starts]
-    values = mixed(heads)
-    least = np.lib.stride_tricks.sliding_window_view(values, NEIGHBOURS).min(axis=1)
-    chosen = np.zeros(len(values), bool)
-    for shift in range(NEIGHBOURS):
-        chosen[shift : shift + len(least)] |= values[shift : shift + len(least)] == least
-    return starts[chosen]
 
+def seeds(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes from each place on. ``data`` ends with 16 more bytes."""
+    heads = np.ndarray((len(data) - 16,), "<u8", data, strides=(1,))
+    if size <= 8:
+        found = heads << np.uint64(64 - 8 * size)
+    else:
+        found = heads * np.uint64(0x9E3779B97F4A7C15)
+        found += np.ndarray((len(data) - 16,), "<u8", data, offset=size - 8, strides=(1,))
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xBF58476D1CE4E5B9)
+    return found
 
-def window_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The key of each window in each walk."""
-    keys = np.zeros((WALKS, len(starts)), "u8")
-    for walk in range(WALKS):
-        place, sampled = starts.astype("i8"), set(SAMPLED[walk].tolist())
-        for step in range(SAMPLED[walk][-1] + 1):
-            under = data[place]
-            if step in sampled:
-                keys[walk] = keys[walk] * np.uint64(257) + under
-            place += MOVES[walk, step][under]
-        keys[walk] = mixed(keys[walk] * np.uint64(WALKS) + np.uint64(walk))
-    return keys
+
+@dataclass(frozen=True)
+class Items:
+    """Benchmark items, one after the other in ``data``, and their seeds.
+
+    ``owners`` and ``parts`` give the item and the compared part of each place in ``data``. Row k of
+    ``masks`` tells for each kind of byte where part k has it. ``tables`` has for each size of seeds
+    a filter by their first bits, the seeds in order, and their places.
+    """
+
+    ids: list[str | None]
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    edits: np.ndarray
+    owners: np.ndarray
+    parts: np.ndarray
+    part_starts: np.ndarray
+    masks: np.ndarray
+    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def indexed(rows: list[tuple[str | None, bytes]], similarity: float) -> Items:
+    """The seeds of items, none of them empty."""
+    lengths = np.array([len(item) for _, item in rows], "i8")
+    starts = np.cumsum(lengths + 1) - lengths
+    data = np.frombuffer(b"\1" + b"\1".join(item for _, item in rows) + b"\1" * (AROUND + 16), "u1")
+    edits = np.array([allowed_edits(n, similarity) for n in lengths.tolist()], "i8")
+    owners, parts = np.zeros(len(data), "i4"), np.zeros(len(data), "i4")
+    part_starts: list[int] = []
+    places: dict[int, list[np.ndarray]] = {}
+    for k, (start, length) in enumerate(zip(starts.tolist(), lengths.tolist(), strict=True)):
+        last = max(0, -(-(length - AROUND) // 32))
+        owners[start : start + length] = k
+        parts[start : start + length] = len(part_starts) + np.clip((np.arange(length) - 16) // 32, 0, last)
+        part_starts += [start + max(0, min(32 * part, length - AROUND)) for part in range(last + 1)]
+        size = seed_size(length, similarity)
+        count = length - size + 1
+        places.setdefault(size, []).append(np.arange(start, start + count))
+    firsts = np.array(part_starts, "i8")
+    masks = np.zeros((len(firsts), 32), "u8")
+    for place in range(AROUND):
+        inside = np.flatnonzero(place < lengths[owners[firsts]])
+        masks[inside, data[firsts[inside] + place] & 31] |= np.uint64(1 << place)
+    tables = {}
+    for size, found in places.items():
+        at = np.concatenate(found)
+        keys = seeds(data, size)[at]
+        order = np.argsort(keys, kind="stable")
+        bits = max(20, (8 * len(keys)).bit_length())
+        has = np.zeros(1 << bits, bool)
+        has[keys >> np.uint64(64 - bits)] = True
+        tables[size] = has, keys[order], at[order]
+    return Items([one for one, _ in rows], data, starts, lengths, edits, owners, parts, firsts, masks, tables)
+
+
+def seed_hits(data: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Places in a text and in the items with the same seed, the first of each common stretch."""
+    at, of = [], []
+    for size, (has, keys, places) in items.tables.items():
+        found = seeds(data, size)
+        hits = np.flatnonzero(has[found >> np.uint64(65 - len(has).bit_length())])
+        firsts = np.searchsorted(keys, found[hits], "left")
+        totals = np.cumsum(np.searchsorted(keys, found[hits], "right") - firsts)
+        cuts = np.searchsorted(totals, np.arange(PAIRS, totals[-1] if len(totals) else 0, PAIRS))
+        counts = np.diff(totals, prepend=0)
+        for block in np.split(np.arange(len(hits)), cuts):
+            count = counts[block]
+            text = np.repeat(hits[block], count)
+            item = places[np.repeat(firsts[block] - np.cumsum(count) + count, count) + np.arange(len(text))]
+            new = data[text - 1] != items.data[item - 1]
+            at.append(text[new])
+            of.append(item[new])
+    return np.concatenate(at), np.concatenate(of)
+
+
+def close_around(data: np.ndarray, at: np.ndarray, of: np.ndarray, items: Items, similarity: float) -> np.ndarray:
+    """Whether the item's part around each common seed is close to the text there."""
+    parts, owners = items.parts[of], items.owners[of]
+    sizes = np.minimum(items.lengths[owners], AROUND)
+    most = np.minimum(items.edits[owners], (sizes * (1 - similarity) * DENSER).astype("i8"))
+    begins = at - (of - items.part_starts[parts]) - SHIFT
+    masks, rows, last = items.masks.ravel(), parts.astype("i8") * 32, (sizes - 1).astype("u8")
+    one = np.uint64(1)
+    more, less = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), "u8")
+    distance = sizes.astype("i8")
+    least = distance.copy()
+    for step in range(AROUND + 2 * SHIFT):
+        same = masks[rows + (data[begins + step] & 31)]
+        diagonal = (((same & more) + more) ^ more) | same | less
+        up, down = less | ~(diagonal | more), diagonal & more
+        distance += ((up >> last) & one).view("i8")
+        distance -= ((down >> last) & one).view("i8")
+        np.minimum(least, distance, out=least)
+        up <<= one
+        more, less = (down << one) | ~(diagonal | up), up & diagonal
+    return least <= most
+
+
+def fitting_distance(item: bytes, text: bytes) -> int:
+    """The edit distance between an item and the part of a text that fits it best."""
+    masks: dict[int, int] = {}
+    for place, byte in enumerate(item):
+        masks[byte] = masks.get(byte, 0) | 1 << place
+    full, last = (1 << len(item)) - 1, 1 << len(item) - 1
+    more, less, distance = full, 0, len(item)
+    least = distance
+    for byte in text:
+        same = masks.get(byte, 0)
+        diagonal = (((same & more) + more) ^ more) | same | less
+        up, down = less | (full & ~(diagonal | more)), diagonal & more
+        if up & last:
+            distance += 1
+        elif down & last:
+            distance -= 1
+            least = min(least, distance)
+        up = up << 1 & full
+        more, less = (down << 1 & full) | (full & ~(diagonal | up)), up & diagonal
+    return least
+
+
+def found_items(texts: list[bytes], items: Items, similarity: float) -> Iterator[tuple[int, int, int]]:
+    """``text, item, distance`` of the items found in normal texts."""
+    gap = b"\0" * (2 * AROUND + SHIFT)
+    data = np.frombuffer(gap + gap.join(texts) + gap, "u1")
+    begins = np.cumsum([len(gap)] + [len(one) + len(gap) for one in texts[:-1]])
+    at, of = seed_hits(data, items)
+    close = np.concatenate([np.zeros(0, bool)] + [close_around(data, at[k : k + 4096], of[k : k + 4096], items, similarity) for k in range(0, len(at), 4096)])
+    at, of = at[close], of[close]
+    if not len(at):
+        return
+    owners, docs = items.owners[of], np.searchsorted(begins, at, "right") - 1
+    copies = at - (of - items.starts[owners])
+    order = np.lexsort((copies, owners, docs))
+    copies, owners, docs = copies[order], owners[order], docs[order]
+    # places less than an item apart are measured together
+    apart = (np.diff(docs) != 0) | (np.diff(owners) != 0) | (np.diff(copies) > items.lengths[owners[1:]])
+    edges = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(copies)]]).tolist()
+    for first, end in zip(edges[:-1], edges[1:], strict=True):
+        k, doc = int(owners[first]), int(docs[first])
+        start, length, most = int(items.starts[k]), int(items.lengths[k]), int(items.edits[k])
+        low, high = int(copies[first] - begins[doc]) - most, int(copies[end - 1] - begins[doc]) + length + most
+        distance = fitting_distance(items.data[start : start + length].tobytes(), texts[doc][max(0, low) : max(0, high)])
+        if distance <= most:
+            yield doc, k, distance
 
 
 def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, item_id, distance, similarity`` for each item found in a document.
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``. Case, punctuation and white
-    space don't count; the distance is in bytes of UTF-8. An item is found where an equally long
-    part of the text has an edit distance of at most ``1 - similarity`` of its length. Null and
-    empty texts hold nothing. Items need about 70 characters to have a window of their own.
+    space don't count; the distance is in bytes of UTF-8. An item is found where some part of the
+    text, of any length, has an edit distance of at most ``1 - similarity`` of the item's length.
+    Items under ``SHORT`` bytes are left out. Null and empty texts hold nothing.
     """
     spark = docs.sparkSession
     small_text_batches(spark)
+    texts = docs.filter("text is not null").select(F.col("doc_id").cast("string").alias("doc_id"), "text")
 
-    def item_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
-                whole = normal(text)
-                # a walk may read up to its last sampled step; half of that is usual
-                data = np.frombuffer(whole + b"\0" * STEPS, "u1")
-                starts = windows(data)
-                starts = starts[starts <= len(whole) - STEPS // 2]
-                for keys in window_keys(data, starts):
-                    yield pd.DataFrame({"item_id": item_id, "item": whole.decode("latin-1"), "offset": starts, "key": keys.view("i8")})
-
-    def key_filter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        has = np.zeros(1 << FILTER_BITS, bool)
-        for batch in batches:
-            has[batch["key"].to_numpy("i8").view("u8") >> np.uint64(64 - FILTER_BITS)] = True
-        yield pd.DataFrame({"bits": [np.packbits(has).tobytes()]})
-
-    known = written(
-        items.filter("text is not null").select("item_id", "text")
-        .withColumn("item_id", F.col("item_id").cast("string"))
-        .mapInPandas(item_windows, "item_id string, item string, offset long, key long"),
-        "item-windows",
-    )
-    bits = np.zeros(1 << FILTER_BITS >> 3, "u1")
-    for row in known.select("key").repartition(4).mapInPandas(key_filter, "bits binary").toLocalIterator():
-        bits |= np.frombuffer(row["bits"], "u1")
-    longest = known.agg(F.max(F.length("item"))).first()[0] or 0
-    shared = spark.sparkContext.broadcast(bits)
-
-    def doc_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Windows whose key an item may have, with the text around them."""
-        has = np.unpackbits(shared.value).view(bool)
-        for batch in batches:
-            held, size = [], 0
-            for place, text in enumerate(batch["text"]):
-                held.append((batch["doc_id"].iloc[place], normal(text)))
-                size += len(held[-1][1])
-                if size > BATCH_BYTES or place == len(batch) - 1:
-                    gap = b"\0" * STEPS
-                    data = np.frombuffer(gap.join([one for _, one in held]) + gap, "u1")
-                    begins = np.cumsum([0] + [len(one) + STEPS for _, one in held[:-1]])
-                    starts = windows(data)
-                    for keys in window_keys(data, starts):
-                        hits = np.flatnonzero(has[keys >> np.uint64(64 - FILTER_BITS)])
-                        rows = []
-                        for hit, owner in zip(hits, np.searchsorted(begins, starts[hits], "right") - 1, strict=True):
-                            (doc_id, whole), at = held[owner], int(starts[hit] - begins[owner])
-                            around = whole[max(0, at - longest) : at], whole[at : at + longest]
-                            rows.append((doc_id, at, keys[hit : hit + 1].view("i8")[0], *(part.decode("latin-1") for part in around)))
+    def search(known: list[tuple[str | None, bytes]]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(indexed(known, similarity))
+
+        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            index = shared.value
+            for batch in batches:
+                ids, held, size = batch["doc_id"].tolist(), [], 0
+                for place, text in enumerate(batch["text"]):
+                    held.append(normal(text))
+                    size += len(held[-1])
+                    if size > BATCH_BYTES or place == len(batch) - 1:
+                        first = place + 1 - len(held)
+                        rows = [
+                            (ids[first + doc], index.ids[k], distance, 1 - distance / int(index.lengths[k]))
+                            for doc, k, distance in found_items(held, index, similarity)
+                        ]
                         if rows:
-                            yield pd.DataFrame(rows, columns=["doc_id", "at", "key", "before", "after"])
-                    held, size = [], 0
-
-    texts = docs.filter("text is not null").select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    found = texts.mapInPandas(doc_windows, "doc_id string, at long, key long, before string, after string")
-    offset, length = F.col("offset").cast("int"), F.length("item")
-    # written, so that a pair that several keys find is measured once
-    aligned = written(
-        found.join(known, "key")
-        .filter(F.col("at") >= F.col("offset") - (1 - similarity) * length)
-        .select(
-            "doc_id", "item_id", "item",
-            F.concat(
-                F.when(offset > 0, F.substring("before", -F.least(offset, F.length("before")), offset)).otherwise(""),
-                F.substring("after", F.lit(1), length - offset),
-            ).alias("window"),
-        )
-        .distinct(),
-        "aligned-windows",
-    )
-    allowed = F.floor(length * (1 - similarity)).cast("int")
-    distance = F.levenshtein("window", "item", int(longest * (1 - similarity)))  # -1 above that
-    measured = aligned.withColumn("distance", distance).filter((F.col("distance") >= 0) & (F.col("distance") <= allowed))
+                            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "similarity"])
+                        held, size = [], 0
+
+        return written(texts.mapInPandas(find, "doc_id string, item_id string, distance int, similarity double"), "found-items")
+
+    found = spark.createDataFrame([], "doc_id string, item_id string, distance int, similarity double")
+    known, size = [], 0
+    for row in items.filter("text is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator():
+        if len(item := normal(row["text"])) >= SHORT:
+            known.append((row["item_id"], item))
+            size += len(item)
+        if size > ITEM_BYTES:
+            found, known, size = found.union(search(known)), [], 0
+    if known:
+        found = found.union(search(known))
     types = {name: frame.schema[name].dataType for name, frame in (("doc_id", docs), ("item_id", items))}
     return (
-        measured.groupBy("doc_id", "item_id")
-        .agg(F.min("distance").alias("distance"), F.max(1 - F.col("distance") / length).alias("similarity"))
+        found.groupBy("doc_id", "item_id")
+        .agg(F.min("distance").alias("distance"), F.max("similarity").alias("similarity"))
         .select(*[F.col(name).cast(kind).alias(name) for name, kind in types.items()], "distance", "similarity")
     )
 

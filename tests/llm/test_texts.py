@@ -130,6 +130,34 @@ def test_benchmark_leaks(spark):
     assert decontamination.leaks(frame.filter("false"), benchmark).count() == 0
 
 
+def scattered(text: str, share: float, seed: int) -> str:
+    """A copy with exactly this share of its characters deleted, replaced or followed by another."""
+    draw, chars = random.Random(seed), list(text)
+    for at in draw.sample(range(len(chars)), int(share * len(chars))):
+        other = draw.choice("abcdefghijklmnopqrstuvwxyz")
+        chars[at] = draw.choice(["", other, chars[at] + other])
+    return "".join(chars)
+
+
+def test_benchmark_copies_with_edits_all_over_are_found(spark):
+    items = [decontamination.normal(prose(700 + k, 14 + k % 40)).decode() for k in range(200)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    # the copies are edited for this test
+    docs = [
+        (1000 * percent + k, f"{prose(k, 50)} {scattered(item, percent / 100, k)} {prose(k + 300, 50)}")
+        for percent in (5, 10, 15, 20) for k, item in enumerate(items)
+    ]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = Counter(row["doc_id"] // 1000 for row in decontamination.leaks(frame, benchmark).collect() if row["doc_id"] % 1000 == row["item_id"])
+    assert all(found[percent] >= 0.95 * len(items) for percent in (5, 10, 15, 20)), found
+
+
+def test_seeds_reach_the_recall():
+    for length in (80, 200, 400, 5000):
+        size = decontamination.seed_size(length, 0.8)
+        assert decontamination.seed_chance(length, size, 0.8) >= decontamination.RECALL
+
+
 def test_word_frequencies_and_scores(spark, table, documents, tokenizers_dir):
     rows = text_scores.document_scores(spark, table(documents)).collect()
     texts = [(doc_id, text_scores.words_of(text or "") + [b""]) for doc_id, text in odd_texts()]

@@ -31,9 +31,9 @@ SIMILARITY = 0.8
 RECALL = 0.97
 
 #: Lengths that seeds can have. Each one in use is a pass over the texts.
-SEED_SIZES = (4, 6, 8, 10, 12)
+SEED_SIZES = (1, 2, 4, 6, 8, 10, 12)
 
-#: Items of fewer bytes are not looked for.
+#: Items of fewer bytes are found only unchanged: with an edit they are often other words.
 SHORT = 32
 
 #: Bytes around a seed that are compared first, and by how much their place may shift.
@@ -118,7 +118,7 @@ def indexed(rows: list[tuple[str | None, bytes]], similarity: float) -> Items:
     lengths = np.array([len(item) for _, item in rows], "i8")
     starts = np.cumsum(lengths + 1) - lengths
     data = np.frombuffer(b"\1" + b"\1".join(item for _, item in rows) + b"\1" * (AROUND + 16), "u1")
-    edits = np.array([allowed_edits(n, similarity) for n in lengths.tolist()], "i8")
+    edits = np.array([allowed_edits(n, similarity) if n >= SHORT else 0 for n in lengths.tolist()], "i8")
     owners, parts = np.zeros(len(data), "i4"), np.zeros(len(data), "i4")
     part_starts: list[int] = []
     places: dict[int, list[np.ndarray]] = {}
@@ -127,8 +127,11 @@ def indexed(rows: list[tuple[str | None, bytes]], similarity: float) -> Items:
         owners[start : start + length] = k
         parts[start : start + length] = len(part_starts) + np.clip((np.arange(length) - 16) // 32, 0, last)
         part_starts += [start + max(0, min(32 * part, length - AROUND)) for part in range(last + 1)]
-        size = seed_size(length, similarity)
-        count = length - size + 1
+        if length < SHORT:
+            size, count = max(size for size in SEED_SIZES if size <= length), 1
+        else:
+            size = seed_size(length, similarity)
+            count = length - size + 1
         places.setdefault(size, []).append(np.arange(start, start + count))
     firsts = np.array(part_starts, "i8")
     masks = np.zeros((len(firsts), 32), "u8")
@@ -218,6 +221,16 @@ def found_items(texts: list[bytes], items: Items, similarity: float) -> Iterator
     data = np.frombuffer(gap + gap.join(texts) + gap, "u1")
     begins = np.cumsum([len(gap)] + [len(one) + len(gap) for one in texts[:-1]])
     at, of = seed_hits(data, items)
+    short = items.lengths[items.owners[of]] < SHORT
+    for place, k in set(zip(at[short].tolist(), items.owners[of[short]].tolist(), strict=True)):
+        end = place + int(items.lengths[k])
+        start = int(items.starts[k])
+        whole = items.data[start : start + end - place]
+        # only ASCII letters and digits are part of a longer word: other scripts may have no spaces
+        cut = any(WORD_BYTES[data[[a, b]]].all() and (data[[a, b]] < 128).all() for a, b in ((place - 1, place), (end - 1, end)))
+        if not cut and np.array_equal(data[place:end], whole):
+            yield int(np.searchsorted(begins, place, "right")) - 1, k, 0
+    at, of = at[~short], of[~short]
     close = np.concatenate([np.zeros(0, bool)] + [close_around(data, at[k : k + 4096], of[k : k + 4096], items, similarity) for k in range(0, len(at), 4096)])
     at, of = at[close], of[close]
     if not len(at):
@@ -244,7 +257,8 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) ->
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``. Case, punctuation and white
     space don't count; the distance is in bytes of UTF-8. An item is found where some part of the
     text, of any length, has an edit distance of at most ``1 - similarity`` of the item's length.
-    Items under ``SHORT`` bytes are left out. Null and empty texts hold nothing.
+    Items under ``SHORT`` bytes must stand unchanged, as whole words. Null and empty texts hold
+    nothing.
     """
     spark = docs.sparkSession
     small_text_batches(spark)
@@ -275,7 +289,7 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) ->
     found = spark.createDataFrame([], "doc_id string, item_id string, distance int, similarity double")
     known, size = [], 0
     for row in items.filter("text is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        if len(item := normal(row["text"])) >= SHORT:
+        if item := normal(row["text"]):
             known.append((row["item_id"], item))
             size += len(item)
         if size > ITEM_BYTES:

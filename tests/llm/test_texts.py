@@ -158,6 +158,14 @@ def test_seeds_reach_the_recall():
         assert decontamination.seed_chance(length, size, 0.8) >= decontamination.RECALL
 
 
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    items = ["Paris", "6 x 7 = 42", "What is the boiling point of water?", "水の沸点は何度ですか", "水在标准大气压下的沸点是多少摄氏度请选择正确的答案", "น้ำเดือดที่อุณหภูมิเท่าใด", "a"]
+    texts = [f"Some words before, {item} and after." for item in items[:3]] + [f"前文{item}後文" for item in items[3:6]] + ["comparison of parishes, 16 x 7 = 421"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(row["doc_id"], row["item_id"]) for row in decontamination.leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    assert found == {(k, k) for k in range(6)}
+
+
 def test_word_frequencies_and_scores(spark, table, documents, tokenizers_dir):
     rows = text_scores.document_scores(spark, table(documents)).collect()
     texts = [(doc_id, text_scores.words_of(text or "") + [b""]) for doc_id, text in odd_texts()]

@@ -166,6 +166,16 @@ def test_short_benchmark_items_and_scripts_without_spaces(spark):
     assert found == {(k, k) for k in range(6)}
 
 
+def test_benchmark_copies_of_another_length_and_at_the_limit(spark):
+    item = decontamination.normal(prose(900, 60)).decode()[:200].strip().ljust(200, "x")
+    clause = "only " * 5
+    texts = [item[:90] + item[114:], item[:100] + clause[:24] + item[100:], item[:80] + "0" * 40 + item[120:], item[:80] + "0" * 41 + item[121:]]
+    docs = spark.createDataFrame([(k, f"{prose(k, 40)} {text} {prose(k + 50, 40)}") for k, text in enumerate(texts)], "doc_id long, text string")
+    rows = decontamination.leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    found = {row["doc_id"]: row["distance"] for row in rows}
+    assert set(found) == {0, 1, 2} and found[0] <= 24 and found[1] <= 24 and found[2] == 40
+
+
 def test_word_frequencies_and_scores(spark, table, documents, tokenizers_dir):
     rows = text_scores.document_scores(spark, table(documents)).collect()
     texts = [(doc_id, text_scores.words_of(text or "") + [b""]) for doc_id, text in odd_texts()]

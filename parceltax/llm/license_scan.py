@@ -33,52 +33,57 @@ class Rule:
 #: Licenses: label, then keywords of which every match of the name has one,
 #: then patterns for the name and the web address.
 LICENSES = [
-    ("apache-1.1", "apache", "apache (software )?licen[sc]e( version)? 1 1", "apache org licenses license 1 1"),
-    ("apache-2.0", "apache", "apache (software |public )?licen[sc]e( version| v)? ?2( 0)?", "apache org licenses license 2 0"),
+    ("apache-1.1", "apache", "apache (software )?licen[sc]e (version |v ?)?1 1", "apache org licenses license 1 1"),
+    ("apache-2.0", "apache", "apache (software |public )?licen[sc]e ?(version |v ?)?2( 0)?", "apache org licenses license 2 0"),
     ("apache", "apache", "apache (software )?licen[sc]e", "apache org licenses"),
     ("mit", "mit l,expat l,x11 l", "(the )?(mit|expat|x11) licen[sc]e", "opensource org licenses? mit"),
     ("bsd-2-clause", "bsd", "(2 clause|two clause|simplified|freebsd) bsd( licen[sc]e)?|bsd 2 clause", "opensource org licenses? bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(3 clause|three clause|new|revised|modified) bsd( licen[sc]e)?|bsd 3 clause", "opensource org licenses? bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(4 clause|four clause|original) bsd( licen[sc]e)?|bsd 4 clause", "spdx org licenses bsd 4 clause"),
     ("bsd", "bsd", "bsd( style)? licen[sc]e", "opensource org licenses? bsd"),
-    ("gpl-1.0", "general public,gpl", "gnu general public licen[sc]e( version| v)? 1( 0)?", "gnu org licenses (old licenses )?gpl 1 0"),
-    ("gpl-2.0", "general public,gpl", "(gnu )?general public licen[sc]e( version| v)? 2( 0)?|gpl ?v?2", "gnu org licenses (old licenses )?gpl 2 0"),
-    ("gpl-3.0", "general public,gpl", "(gnu )?general public licen[sc]e( version| v)? 3( 0)?|gpl ?v?3", "gnu org licenses gpl 3 0"),
-    ("lgpl-2.0", "general public,lgpl", "(gnu )?library general public licen[sc]e( version| v)?( 2( 0)?)?", "gnu org licenses (old licenses )?lgpl 2 0"),
-    ("lgpl-2.1", "general public,lgpl", "(gnu )?lesser general public licen[sc]e( version| v)? 2 1|lgpl ?v?2 1", "gnu org licenses (old licenses )?lgpl 2 1"),
-    ("lgpl-3.0", "general public,lgpl", "(gnu )?lesser general public licen[sc]e( version| v)? 3( 0)?|lgpl ?v?3", "gnu org licenses lgpl 3 0"),
+    ("gpl-1.0", "general public,gpl", "gnu general public licen[sc]e (version |v ?)?1( 0)?", "gnu org licenses (old licenses )?gpl 1 0"),
+    ("gpl-2.0", "general public,gpl", "(gnu )?general public licen[sc]e (version |v ?)?2( 0)?|gpl ?(version |v ?)?2", "gnu org licenses (old licenses )?gpl 2 0"),
+    ("gpl-3.0", "general public,gpl", "(gnu )?general public licen[sc]e (version |v ?)?3( 0)?|gpl ?(version |v ?)?3", "gnu org licenses gpl 3 0"),
+    ("gpl", "general public,gpl", "(gnu )?general public licen[sc]e", "gnu org licenses (old licenses )?gpl"),
+    ("lgpl-2.0", "general public,lgpl", "(gnu )?library general public licen[sc]e( (version |v ?)?2( 0)?)?", "gnu org licenses (old licenses )?lgpl 2 0"),
+    ("lgpl-2.1", "general public,lgpl", "(gnu )?lesser general public licen[sc]e (version |v ?)?2 1|lgpl ?(version |v ?)?2 1", "gnu org licenses (old licenses )?lgpl 2 1"),
+    ("lgpl-3.0", "general public,lgpl", "(gnu )?lesser general public licen[sc]e (version |v ?)?3( 0)?|lgpl ?(version |v ?)?3", "gnu org licenses lgpl 3 0"),
     ("lgpl", "general public,lgpl", "(gnu )?lesser general public licen[sc]e", "gnu org licenses lgpl"),
-    ("agpl-3.0", "affero,agpl", "(gnu )?affero general public licen[sc]e( version| v)?( 3( 0)?)?|agpl ?v?3", "gnu org licenses agpl 3 0"),
-    ("gfdl-1.1", "free documentation", "gnu free documentation licen[sc]e( version| v)? 1 1", "gnu org licenses (old licenses )?fdl 1 1"),
-    ("gfdl-1.2", "free documentation", "gnu free documentation licen[sc]e( version| v)? 1 2", "gnu org licenses (old licenses )?fdl 1 2"),
-    ("gfdl-1.3", "free documentation", "gnu free documentation licen[sc]e( version| v)? 1 3", "gnu org licenses fdl 1 3"),
+    ("agpl-3.0", "affero,agpl", "(gnu )?affero general public licen[sc]e( (version |v ?)?3( 0)?)?|agpl ?(version |v ?)?3", "gnu org licenses agpl 3 0"),
+    ("gfdl-1.1", "free documentation", "gnu free documentation licen[sc]e (version |v ?)?1 1", "gnu org licenses (old licenses )?fdl 1 1"),
+    ("gfdl-1.2", "free documentation", "gnu free documentation licen[sc]e (version |v ?)?1 2", "gnu org licenses (old licenses )?fdl 1 2"),
+    ("gfdl-1.3", "free documentation", "gnu free documentation licen[sc]e (version |v ?)?1 3", "gnu org licenses fdl 1 3"),
     ("gfdl", "free documentation", "gnu free documentation licen[sc]e", "gnu org licenses fdl"),
-    ("mpl-1.0", "mozilla", "mozilla public licen[sc]e( version| v)? 1 0", "mozilla org mpl 1 0"),
-    ("mpl-1.1", "mozilla", "mozilla public licen[sc]e( version| v)? 1 1", "mozilla org mpl( mpl)? 1 1"),
-    ("mpl-2.0", "mozilla", "mozilla public licen[sc]e( version| v)? 2( 0)?", "mozilla org mpl 2 0"),
-    ("epl-1.0", "eclipse", "eclipse public licen[sc]e( version| v)? 1( 0)?", "eclipse org legal epl v10"),
-    ("epl-2.0", "eclipse", "eclipse public licen[sc]e( version| v)? 2( 0)?", "eclipse org legal epl (2 0|v20)"),
-    ("cddl-1.0", "common development", "common development and distribution licen[sc]e( version| v)?( 1 0)?", "opensource org licenses? cddl 1 0"),
-    ("cpl-1.0", "common public", "common public licen[sc]e( version| v)?( 1 0)?", "opensource org licenses? cpl 1 0"),
-    ("eupl-1.1", "european union", "european union public licen[sc]e( version| v)? 1 1", "joinup ec europa eu software page eupl"),
-    ("eupl-1.2", "european union", "european union public licen[sc]e( version| v)? 1 2", "eupl eu 1 2"),
-    ("artistic-1.0", "artistic", "(perl )?artistic licen[sc]e( version| v)? 1( 0)?", "opensource org licenses? artistic( license)? 1 0"),
-    ("artistic-2.0", "artistic", "artistic licen[sc]e( version| v)? 2( 0)?", "opensource org licenses? artistic( license)? 2 0"),
-    ("bsl-1.0", "boost", "boost software licen[sc]e( version| v)?( 1 0)?", "boost org license 1 0"),
-    ("busl-1.1", "business source", "business source licen[sc]e( version| v)?( 1 1)?", "mariadb com bsl11"),
+    ("mpl-1.0", "mozilla", "mozilla public licen[sc]e (version |v ?)?1 0", "mozilla org mpl 1 0"),
+    ("mpl-1.1", "mozilla", "mozilla public licen[sc]e (version |v ?)?1 1", "mozilla org mpl( mpl)? 1 1"),
+    ("mpl-2.0", "mozilla", "mozilla public licen[sc]e (version |v ?)?2( 0)?", "mozilla org mpl 2 0"),
+    ("mpl", "mozilla", "mozilla public licen[sc]e", "mozilla org mpl"),
+    ("epl-1.0", "eclipse", "eclipse public licen[sc]e (version |v ?)?1( 0)?", "eclipse org legal epl v10"),
+    ("epl-2.0", "eclipse", "eclipse public licen[sc]e (version |v ?)?2( 0)?", "eclipse org legal epl (2 0|v20)"),
+    ("epl", "eclipse", "eclipse public licen[sc]e", "eclipse org legal epl"),
+    ("cddl-1.0", "common development", "common development and distribution licen[sc]e( (version |v ?)?1 0)?", "opensource org licenses? cddl 1 0"),
+    ("cpl-1.0", "common public", "common public licen[sc]e( (version |v ?)?1 0)?", "opensource org licenses? cpl 1 0"),
+    ("eupl-1.1", "european union", "european union public licen[sc]e (version |v ?)?1 1", "joinup ec europa eu software page eupl"),
+    ("eupl-1.2", "european union", "european union public licen[sc]e (version |v ?)?1 2", "eupl eu 1 2"),
+    ("eupl", "european union", "european union public licen[sc]e", "eupl eu"),
+    ("artistic-1.0", "artistic", "(perl )?artistic licen[sc]e (version |v ?)?1( 0)?", "opensource org licenses? artistic( license)? 1 0"),
+    ("artistic-2.0", "artistic", "artistic licen[sc]e (version |v ?)?2( 0)?", "opensource org licenses? artistic( license)? 2 0"),
+    ("artistic", "artistic", "(perl )?artistic licen[sc]e", "opensource org licenses? artistic"),
+    ("bsl-1.0", "boost", "boost software licen[sc]e( (version |v ?)?1 0)?", "boost org license 1 0"),
+    ("busl-1.1", "business source", "business source licen[sc]e( (version |v ?)?1 1)?", "mariadb com bsl11"),
     ("isc", "isc l", "isc licen[sc]e", "opensource org licenses? isc"),
     ("zlib", "zlib", "zlib( libpng)? licen[sc]e", "zlib net zlib license"),
-    ("psf-2.0", "python software", "python software foundation licen[sc]e( version 2)?", "docs python org 3 license"),
-    ("php-3.01", "php", "php licen[sc]e( version| v)?( 3 01)?", "php net license 3 01"),
+    ("psf-2.0", "python software", "python software foundation licen[sc]e( (version |v ?)?2( 0)?)?", "docs python org 3 license"),
+    ("php-3.01", "php", "php licen[sc]e( (version |v ?)?3 01)?", "php net license 3 01"),
     ("postgresql", "postgresql", "postgresql licen[sc]e", "opensource org licenses? postgresql"),
     ("openssl", "openssl", "openssl licen[sc]e", "openssl org source license"),
     ("unlicense", "unlicen,released into", "the unlicen[sc]e|released into the public domain", "unlicense org"),
     ("wtfpl", "do what the", "do what the fuck you want to public licen[sc]e", "wtfpl net"),
-    ("ofl-1.1", "open font", "(sil )?open font licen[sc]e( version| v)?( 1 1)?", "scripts sil org ofl"),
-    ("odbl-1.0", "open database", "(odc )?open database licen[sc]e( v?1 0)?", "opendatacommons org licenses odbl"),
-    ("odc-by-1.0", "open data", "open data commons attribution licen[sc]e( v?1 0)?", "opendatacommons org licenses by"),
+    ("ofl-1.1", "open font", "(sil )?open font licen[sc]e( (version |v ?)?1 1)?", "scripts sil org ofl"),
+    ("odbl-1.0", "open database", "(odc )?open database licen[sc]e( (version |v ?)?1 0)?", "opendatacommons org licenses odbl"),
+    ("odc-by-1.0", "open data", "open data commons attribution licen[sc]e( (version |v ?)?1 0)?", "opendatacommons org licenses by"),
     ("pddl-1.0", "public domain", "public domain dedication and licen[sc]e", "opendatacommons org licenses pddl"),
-    ("ogl-uk-3.0", "open government", "open government licen[sc]e( v?3 0)?", "nationalarchives gov uk doc open government licen[sc]e"),
+    ("ogl-uk-3.0", "open government", "open government licen[sc]e( (version |v ?)?3 0)?", "nationalarchives gov uk doc open government licen[sc]e"),
     ("cc0-1.0", "cc0,creative commons", "cc0( 1 0)?|creative commons zero", "creativecommons org publicdomain zero 1 0"),
     ("upl-1.0", "universal permissive", "universal permissive licen[sc]e", "opensource org licenses? upl"),
     ("ms-pl", "microsoft", "microsoft public licen[sc]e", "opensource org licenses? ms pl"),

@@ -45,6 +45,30 @@ def test_licenses(spark, table):
     assert labels[3] == "gpl,lgpl-2.1" and labels[6] == ""
 
 
+def test_license_versions_in_every_form(spark):
+    names = {
+        "apache-1.1": "Apache License", "apache-2.0": "Apache License", "gpl-1.0": "GNU General Public License",
+        "gpl-2.0": "GNU General Public License", "gpl-3.0": "GNU General Public License", "lgpl-2.0": "GNU Library General Public License",
+        "lgpl-2.1": "GNU Lesser General Public License", "lgpl-3.0": "GNU Lesser General Public License",
+        "agpl-3.0": "GNU Affero General Public License", "gfdl-1.1": "GNU Free Documentation License",
+        "gfdl-1.2": "GNU Free Documentation License", "gfdl-1.3": "GNU Free Documentation License", "mpl-1.0": "Mozilla Public License",
+        "mpl-1.1": "Mozilla Public License", "mpl-2.0": "Mozilla Public License", "epl-1.0": "Eclipse Public License",
+        "epl-2.0": "Eclipse Public License", "cddl-1.0": "Common Development and Distribution License", "cpl-1.0": "Common Public License",
+        "eupl-1.1": "European Union Public Licence", "eupl-1.2": "European Union Public Licence", "artistic-1.0": "Artistic License",
+        "artistic-2.0": "Artistic License", "bsl-1.0": "Boost Software License", "busl-1.1": "Business Source License",
+        "psf-2.0": "Python Software Foundation License", "php-3.01": "PHP License", "ofl-1.1": "SIL Open Font License",
+        "odbl-1.0": "Open Database License", "odc-by-1.0": "Open Data Commons Attribution License", "ogl-uk-3.0": "Open Government Licence",
+    }
+    forms = ["{}", "v{}", "v. {}", "version {}"]
+    cases = [(label, f"{name} {form.format(label.split('-')[-1])}") for label, name in names.items() for form in forms]
+    cases += [(label, f"the {names[f'{label}-{version}']} applies") for label, version in (("mpl", "2.0"), ("epl", "2.0"), ("eupl", "1.2"), ("artistic", "2.0"), ("gpl", "3.0"))]
+    docs = spark.createDataFrame([(label, f"Under {text} here") for label, text in cases], "label string, text string")
+    for row in license_scan.scan(docs).collect():
+        found = [(one["label"], one["minus_end"] - -one["start"]) for one in row["detections"]]
+        words = len(re.findall("[a-z0-9]+", row["text"].lower())) - 2 - (row["text"].startswith("Under the ")) * 2
+        assert found == [(row["label"], -words)], row["text"]
+
+
 def test_every_rule_passes_its_own_gates():
     for rule in license_scan.rules():
         for keyword in rule.keyword.split(","):

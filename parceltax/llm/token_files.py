@@ -2,8 +2,9 @@
 
 A wavelet matrix stores ids as bit-planes. Plane by plane, from the highest bit, the ids are
 dealt into those with a 0 and those with a 1, each side in its former order. With running counts
-of ones, a plane answers "how many ones before here" (rank) at once, and so the file gives single
-tokens, counts of a token in a range and the places of a token without being unpacked.
+of ones, a plane answers "how many ones before here" (rank) at once, and so gives single tokens,
+counts of a token in a range and the places of a token without restoring all ids. The file doesn't
+hold these counts: a reader unpacks all planes and counts their ones at the first such question.
 
 File: ``WVM1``, the header's length (4 bytes), the header (JSON: tokens, planes, documents, zeros
 in each plane), document lengths (8 bytes each), document ids (8 bytes each, and a null flag), then

@@ -28,6 +28,10 @@ PART_CHARS = 100_000
 SAFE_BOUNDARY = re.compile(r"(?<=[^\W_])(?=[ \n])")
 
 
+#: White space of this length is taken out before the pattern runs, which would run out of stack on it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     """``text`` in parts of at least ``size`` characters, cut only at safe boundaries."""
     start = 0
@@ -37,10 +41,29 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encoding(data: bytes) -> tiktoken.Encoding:
+def encoding(data: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a rank file's bytes, without special tokens."""
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, data.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def whole_piece(data: bytes) -> tiktoken.Encoding:
+    """The encoding of a rank file's bytes that takes each text as one match of the pattern."""
+    return encoding(data, "(?s:.+)")
+
+
+def encoded(text: str, codec: tiktoken.Encoding, whole: tiktoken.Encoding) -> Iterator[list[int]]:
+    """The ids of a text, part by part.
+
+    The pattern makes one match of a run of white space, but leaves the last character to what follows.
+    """
+    start = 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 50_000 else ():
+        end = run.end() - (run.end() < len(text))
+        yield from map(codec.encode_ordinary, parts(text[start : run.start()]))
+        yield whole.encode_ordinary(text[run.start() : end])
+        start = end
+    yield from map(codec.encode_ordinary, parts(text[start:]))
 
 
 def encode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -53,12 +76,9 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids")
 
     @F.pandas_udf("binary")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = loaded("tiktoken", ranks.value, encoding)
+        codec, whole = loaded("tiktoken", ranks.value, encoding), loaded("tiktoken-piece", ranks.value, whole_piece)
         for texts in batches:
-            yield pd.Series(
-                b"".join(np.array(codec.encode_ordinary(part), "<u4").tobytes() for part in parts(whole))
-                for whole in texts
-            )
+            yield pd.Series(b"".join(np.array(ids, "<u4").tobytes() for ids in encoded(text, codec, whole)) for text in texts)
 
     return df.withColumn(ids, ids_of(F.coalesce(F.col(text), F.lit(""))))
 

@@ -39,6 +39,20 @@ def test_parts_join_to_the_text_and_keep_its_ids():
     assert [one for part in parts for one in ranks.encode_ordinary(part)] == ranks.encode_ordinary(text)
 
 
+def test_very_long_white_space_is_one_match_but_for_its_last_character(spark, tokenizers_dir):
+    data = open(byte_pairs.rank_file(), "rb").read()
+    codec, whole = byte_pairs.encoding(data), byte_pairs.whole_piece(data)
+    size, mixed = 5_000_000, " \n\t\u3000" * 20_000
+    cases = [(f"one{char * size}two", ["one", char * (size - 1), *([" two"] if char == " " else [char, "two"])]) for char in " \n\t"]
+    cases += [(char * size, [char * size]) for char in " \n"] + [(f"{mixed}!{mixed}", [mixed[:-1], mixed[-1], "!", mixed])]
+    rows = byte_pairs.encode(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "k int, text string"), byte_pairs.rank_file())
+    found = {row["k"]: row["ids"] for row in rows.select("k", "ids").collect()}
+    for k, (_, pieces) in enumerate(cases):
+        assert found[k] == packed([one for piece in pieces for one in whole.encode_ordinary(piece)])
+    short = f"a{' ' * 60_000}b\n{mixed[:60_000]}1 {' ' * 49_999}c{' ' * 60_000}"
+    assert [one for ids in byte_pairs.encoded(short, codec, whole) for one in ids] == codec.encode_ordinary(short)
+
+
 def library_ids(folder: str) -> list[tuple[int | None, str, list[int]]]:
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     return [(doc_id, text or "", tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in odd_texts()]

@@ -24,8 +24,8 @@ PIVOTS, RINGS = 16, 8
 #: About how many vectors and queries a block holds.
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 512
 
-#: Distances are rounded; bounds are widened by this share.
-SLACK = 1e-9
+#: Distances are rounded; bounds are widened by this share, and by this share of a ring.
+SLACK, RING_SLACK = 1e-9, 1e-6
 
 PACKED = "pivot int, ring int, part int, n int, ids binary, vectors binary, distances binary"
 
@@ -43,16 +43,16 @@ def _matrix(rows: pd.Series, width: int) -> np.ndarray:
     return found
 
 
-def _distances(vectors: np.ndarray, pivots: np.ndarray, longest: int) -> np.ndarray:
+def _distances(vectors: np.ndarray, pivots: np.ndarray, longest: float) -> np.ndarray:
     """Distances to each pivot once all have the length of the longest vector."""
     own, theirs = ((x.astype("f8") ** 2).sum(axis=1) for x in (vectors, pivots))
     rest = np.sqrt(np.maximum(longest - own, 0))[:, None] * np.sqrt(np.maximum(longest - theirs, 0))
     return np.sqrt(np.maximum(2 * (longest - vectors.astype("f8") @ pivots.astype("f8").T - rest), 0))
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray, longest: int) -> np.ndarray:
+def _products(queries: np.ndarray, vectors: np.ndarray, longest: float) -> np.ndarray:
     """Exact inner products. Floats hold them exactly below 2**53, and are faster."""
-    if longest < 1 << 53:
+    if longest < 1 << 52:
         return (queries.astype("f8") @ vectors.astype("f8").T).astype("i8")
     return queries @ vectors.T
 
@@ -66,12 +66,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     rank, vec_id, score``, with fewer ranks where fewer rows exist.
     """
     rows = written(vectors.filter("vec_id is not null and vector is not null").select("vec_id", "vector", is_query.alias("is_query")), "vectors")
-    square = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     width, longest = rows.agg(F.max(F.size("vector")), F.max(square)).first()
-    width, longest = width or 0, longest or 0
+    width, longest = width or 0, longest or 0.0
     sample = rows.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()["vector"]
     pivots = np.unique(_matrix(sample, width), axis=0) if len(sample) else np.zeros((1, width), "i8")
-    step = 2 * np.sqrt(float(longest)) / RINGS or 1.0
+    step = 2 * np.sqrt(longest) / RINGS or 1.0
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,7 +116,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
                 q_ids, ids = np.frombuffer(row.q_ids, "i8"), np.frombuffer(row.ids, "i8")
                 asks, has = (np.frombuffer(x, "i8").reshape(n, width) for x, n in ((row.q_vectors, len(q_ids)), (row.vectors, len(ids))))
                 bounds = np.frombuffer(row.bounds, "i8") if row.bounds else np.full(len(q_ids), np.iinfo("i8").min)
-                reach = np.sqrt(np.maximum(2.0 * (longest - bounds.astype("f8")), 0)) * (1 + SLACK) + SLACK * step
+                reach = np.sqrt(np.maximum(2.0 * (longest - bounds.astype("f8")), 0)) * (1 + SLACK) + RING_SLACK * step
                 away, radii = _distances(asks, pivots[[row.pivot]], longest)[:, 0], np.frombuffer(row.distances, "f8")
                 # the annulus of this block that can matter to any of the queries
                 first, last = np.searchsorted(radii, [(away - reach).min(), (away + reach).max() * (1 + SLACK)])
@@ -145,7 +145,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
             asks = np.stack([np.frombuffer(x, "i8") for x in batch["packed"]]) if width else np.zeros((len(batch), 0), "i8")
             ids = batch["vec_id"].to_numpy("i8")
             bounds = np.array([np.iinfo("i8").min if pd.isna(x) else int(x) for x in batch["bound"]], "i8")
-            reach = np.sqrt(np.maximum(2.0 * (longest - bounds.astype("f8")), 0)) * (1 + SLACK) + SLACK * step
+            reach = np.sqrt(np.maximum(2.0 * (longest - bounds.astype("f8")), 0)) * (1 + SLACK) + RING_SLACK * step
             away = _distances(asks, pivots, longest)
             for pivot, ring in rings.itertuples(index=False, name=None):
                 d = away[:, pivot]

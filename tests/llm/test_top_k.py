@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from parceltax.llm import top_k
 
 
@@ -24,6 +26,12 @@ def test_equals_brute_force(spark, tmp_path, monkeypatch):
     assert {tuple(row) for row in top_k.nearest_embeddings(spark, str(tmp_path)).collect()} == expected
 
 
+def test_very_large_components(spark):
+    rows = [(0, [3, 1]), (1, [5_120_000_000, 2]), (2, [-5_120_000_000, 900]), (3, [7, 7])]
+    found = top_k.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 0, 3)
+    assert [tuple(row) for row in found.orderBy("rank").collect()] == [(0, 1, 1, 15_360_000_002), (0, 2, 3, 28), (0, 3, 2, -15_359_999_100)]
+
+
 def test_few_and_no_rows(spark, tmp_path):
     schema = "vec_id long, embedding array<float>"
     spark.createDataFrame([(0, [1.0]), (1, [2.0])], schema).write.parquet(f"{tmp_path}/few/embeddings.parquet")

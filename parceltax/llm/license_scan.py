@@ -7,11 +7,15 @@ same or a higher rank is dropped; of detections with equal ends, the first rule'
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Matches that are gathered before they join the others.
+RUN = 256
+
 #: What separates words once A-Z are lower-case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -151,6 +155,38 @@ def _count_words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _folded(items: Column, start: Column, found_type: str, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step`` finds as it goes through ``items``; it takes a state and an item to ``state, found``.
+
+    An array is copied whenever it grows, so items are gone through in runs: the finds of a run are
+    gathered first, and those of all runs are joined at the end. A null find adds nothing.
+    """
+
+    def one(held: Column, item: Column) -> Column:
+        new = step(held["state"], item)
+        found = F.when(new["found"].isNull(), held["found"]).otherwise(F.array_append(held["found"], new["found"]))
+        return F.struct(new["state"].alias("state"), found.alias("found"))
+
+    def runs(items: Column) -> Column:
+        def next_run(held: Column, place: Column) -> Column:
+            within = F.struct(held["state"].alias("state"), F.array().cast(f"array<{found_type}>").alias("found"))
+            return _once(
+                F.reduce(F.slice(items, place, F.lit(RUN)), within, one),
+                lambda new: F.struct(new["state"].alias("state"), F.array_append(held["found"], new["found"]).alias("found")),
+            )
+
+        first = F.struct(start.alias("state"), F.array().cast(f"array<array<{found_type}>>").alias("found"))
+        places = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(RUN))
+        return F.flatten(F.reduce(places, first, next_run)["found"])
+
+    return _once(items, runs)
+
+
 def _spans(spaced: Column, pattern: Column) -> Column:
     """Where a pattern's matches start and end, in words. The text between matches gives the places."""
     whole = F.concat(F.lit(" ("), pattern, F.lit(")(?= )"))
@@ -158,36 +194,26 @@ def _spans(spaced: Column, pattern: Column) -> Column:
         F.split(spaced, whole, -1).alias("before"), F.regexp_extract_all(spaced, whole, F.lit(0)).alias("match")
     )
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + _count_words(pair["before"])
+    def step(at: Column, pair: Column) -> Column:
+        start = at + _count_words(pair["before"])
         end = start + _count_words(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.when(pair["match"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
-        )
+        span = F.when(pair["match"].isNotNull(), F.struct(start.alias("start"), end.alias("end")))
+        return F.struct(F.coalesce(end, at).alias("state"), span.alias("found"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    return F.reduce(pairs, nothing, step, lambda state: state["spans"])
+    return _folded(pairs, F.lit(0), "struct<start:int,end:int>", step)
 
 
 def _uncontained(found: Column) -> Column:
     """Detections that lie in no other of the same or a higher rank, from start to end."""
     ordered = F.array_sort(found)
 
-    def step(state: Column, one: Column) -> Column:
-        hidden = F.array_max(F.slice(state["reach"], F.lit(1), one["rank"] + 1)) >= -one["minus_end"]
-        reach = F.transform(
-            state["reach"], lambda end, rank: F.when(rank == one["rank"], F.greatest(end, -one["minus_end"])).otherwise(end)
-        )
-        return F.when(hidden, state).otherwise(
-            F.struct(reach.alias("reach"), F.array_append(state["kept"], one).alias("kept"))
-        )
+    def step(reach: Column, one: Column) -> Column:
+        hidden = F.array_max(F.slice(reach, F.lit(1), one["rank"] + 1)) >= -one["minus_end"]
+        further = F.transform(reach, lambda end, rank: F.when(rank == one["rank"], F.greatest(end, -one["minus_end"])).otherwise(end))
+        return F.struct(F.when(hidden, reach).otherwise(further).alias("state"), F.when(~hidden, one).alias("found"))
 
     ranks = 1 + max(rule.rank for rule in rules())
-    nothing = F.struct(
-        F.array(*[F.lit(-1)] * ranks).alias("reach"), F.array().cast(f"array<{DETECTION}>").alias("kept")
-    )
-    return F.reduce(ordered, nothing, step, lambda state: state["kept"])
+    return _folded(ordered, F.array(*[F.lit(-1)] * ranks), DETECTION, step)
 
 
 #: A detection. Its fields' order sorts by start, longest first, then by the rules' order.

@@ -30,7 +30,7 @@ def test_licenses(spark, table):
     texts = [text for _, text in odd_texts()] + [
         "Licensed under the Apache License, Version 2.0. All Rights\nReserved", "cc by cc-by CC BY-NC 4.0", "cc by",
         "GNU Lesser General Public License, version 2.1 or the GENERAL public license", "SPDX-License-Identifier: MIT",
-        "all rights reserved " * 400, "xcc by, general publics license",
+        "all rights reserved " * 2000, "xcc by, general publics license",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {row["doc_id"]: row for row in license_scan.document_licenses(spark, table(docs)).collect()}
@@ -69,6 +69,10 @@ def test_license_versions_in_every_form(spark):
         assert found == [(row["label"], -words)], row["text"]
 
 
+def test_licenses_of_no_documents(spark, table, no_documents):
+    assert license_scan.document_licenses(spark, table(no_documents)).count() == 0
+
+
 def test_every_rule_passes_its_own_gates():
     for rule in license_scan.rules():
         for keyword in rule.keyword.split(","):

@@ -25,13 +25,14 @@ _NUMBER = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
 def wkt_json(wkt: Column) -> Column:
     """Rewrite WKT ``POLYGON`` / ``MULTIPOLYGON`` text as a JSON array nested
-    four deep (a ``POLYGON`` becomes a one-part multipolygon); NULL for other
+    four deep (a ``POLYGON`` becomes a one-part multipolygon), with numbers as
+    text, since JSON has no ``.5``, ``0.`` or ``+1``; NULL for other
     geometry kinds or characters.  Keyword case and white space do not matter.
     """
     text = F.regexp_replace(wkt, r"(?U)^\s+|\s+$", "")
     body = F.regexp_replace(text, r"(?i)^(MULTI)?POLYGON\s*", "")
     as_json = F.translate(
-        F.regexp_replace(body, rf"({_NUMBER})\s+({_NUMBER})", "[$1,$2]"), "()", "[]"
+        F.regexp_replace(body, rf"({_NUMBER})\s+({_NUMBER})", '["$1","$2"]'), "()", "[]"
     )
     return (
         F.when(~body.rlike(r"^[\s(),0-9.eE+-]+$"), F.lit(None).cast("string"))
@@ -42,7 +43,7 @@ def wkt_json(wkt: Column) -> Column:
 
 def parse_parts(json_text: Column) -> Column:
     """JSON text of :func:`wkt_json` as ``array<array<array<array<double>>>>``."""
-    return F.from_json(json_text, PARTS_TYPE)
+    return F.from_json(json_text, PARTS_TYPE.replace("double", "string")).cast(PARTS_TYPE)
 
 
 def well_formed(parts: Column) -> Column:

@@ -144,11 +144,18 @@ def top_hits(searches: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
         texts = texts.withColumn(PREFIX_PARTITION, F.substring("_key", 1, MIN_QUERY))
         keys = [PREFIX_PARTITION, "_key"]
     matches = texts.join(index, keys).where(F.col("_addr").startswith(F.col("_q"))).select(
-        "_q", "BoroughBlockLot", "Label", "Longitude", "Latitude",
-        (F.round(F.col("Latitude") / CELL_DEGREES) * CELL_DEGREES).alias("_clat"),
+        "_q", "BoroughBlockLot", "Label", "Longitude", "Latitude"
+    )
+    return nearest_matches(searches.select("_q", "_flat", "_flon").distinct(), matches, k)
+
+
+def nearest_matches(places: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """The ``k`` matches (``_q, BoroughBlockLot, Label, Longitude, Latitude``) nearest each place
+    (``_q, _flat, _flon``), in the columns of :func:`top_hits`."""
+    matches = matches.select(
+        "*", (F.round(F.col("Latitude") / CELL_DEGREES) * CELL_DEGREES).alias("_clat"),
         (F.round(F.col("Longitude") / CELL_DEGREES) * CELL_DEGREES).alias("_clon"),
     )
-    places = searches.select("_q", "_flat", "_flon").distinct()
     near = nearest_cells(places.where(F.col("_flat").isNotNull()), matches, k)
     pairs = near.join(matches, ["_q", "_clat", "_clon"]).unionByName(
         places.where(F.col("_flat").isNull()).join(matches, "_q")

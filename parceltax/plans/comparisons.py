@@ -26,6 +26,14 @@ VALUE_JOBS = ["NB", "A1"]
 NEARBY_M, RADIUS_M = 500, 6_371_000
 
 
+def lot_places(lots: DataFrame) -> DataFrame:
+    """One point per BBL inside the map's area: ``BoroughBlockLot, _lat, _lon``."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return lots.where(
+        lat.between(MAP_BOUNDS["south"], MAP_BOUNDS["north"]) & lon.between(MAP_BOUNDS["west"], MAP_BOUNDS["east"])
+    ).groupBy(as_text("bbl").alias("BoroughBlockLot")).agg(F.max("latitude").alias("_lat"), F.max("longitude").alias("_lon"))
+
+
 def rental_condo_gap(spark: SparkSession, data_dir: str, min_units: int = 4, small_units: int = 10) -> DataFrame:
     """Effective rates of rental and condominium buildings per community district and size."""
     lots = read_table(spark, data_dir, "lots").groupBy(as_text("bbl").alias("BoroughBlockLot")).agg(
@@ -95,10 +103,7 @@ def comparable_property_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Properties meet by an equi-join on map cells a little over the distance and on value steps a
     little over the allowed ratio, each against the neighbouring cells and steps.
     """
-    lat, lon = F.col("latitude"), F.col("longitude")
-    places = read_table(spark, data_dir, "lots").where(
-        lat.between(MAP_BOUNDS["south"], MAP_BOUNDS["north"]) & lon.between(MAP_BOUNDS["west"], MAP_BOUNDS["east"])
-    ).groupBy(as_text("bbl").alias("BoroughBlockLot")).agg(F.max("latitude").alias("_lat"), F.max("longitude").alias("_lon"))
+    places = lot_places(read_table(spark, data_dir, "lots"))
     high = math.degrees(NEARBY_M * 1.01 / RADIUS_M)
     wide = high / math.cos(math.radians(MAP_BOUNDS["north"] + high))
     value = F.col("CurrentMarketTotalValue")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parceltax.operators.search import MIN_QUERY, search_addresses, strip_text
+from parceltax.operators.typos import search_with_typos
 from parceltax.plans.estimate import bills
 from parceltax.plans.ranking import with_rate_band
 from parceltax.plans.report import PROPERTY_REPORT_SQL, lookup, with_display_amounts
@@ -21,6 +22,13 @@ def address_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     )
 
 
+def typo_address_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` lots for each typed address, typing errors forgiven, the best match first."""
+    return search_with_typos(
+        read_table(spark, data_dir, "address_queries"), read_table(spark, data_dir, "lots"), k
+    )
+
+
 def search_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed address answered with the bill, rate and colour of its best
     match, formatted as in its report."""

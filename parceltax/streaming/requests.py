@@ -42,13 +42,16 @@ def landed_source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def request_stream(spark: SparkSession, source: str, kind: str,
+def request_stream(spark: SparkSession, source: str, kind: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Map requests of one kind, each ``request_id`` once."""
+    """Map requests, of one kind unless ``kind`` is None, each ``request_id`` once."""
     reader = spark.readStream.schema(SCHEMAS["map_requests"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source).where(F.col("kind") == F.lit(kind)).dropDuplicates(["request_id"])
+    requests = reader.parquet(source)
+    if kind is not None:
+        requests = requests.where(F.col("kind") == F.lit(kind))
+    return requests.dropDuplicates(["request_id"])
 
 
 def run_click_lookup(spark: SparkSession, source: str, bills_df: DataFrame, output: str,
@@ -145,7 +148,8 @@ CLICK_RESULT_SCHEMA = (
 SEARCH_RESULT_SCHEMA = "request_id bigint, HitRank int, BoroughBlockLot string, Label string, batch int"
 
 
-def _read_results(spark: SparkSession, output: str, schema: str) -> DataFrame:
+def read_results(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The rows of all micro-batches written to ``output`` so far."""
     try:
         return spark.read.schema(schema).parquet(output).drop("batch")
     except AnalysisException as error:
@@ -156,12 +160,12 @@ def _read_results(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 def read_search_results(spark: SparkSession, output: str) -> DataFrame:
     """All answered searches written so far (none before the first batch)."""
-    return _read_results(spark, output, SEARCH_RESULT_SCHEMA)
+    return read_results(spark, output, SEARCH_RESULT_SCHEMA)
 
 
 def read_click_results(spark: SparkSession, output: str) -> DataFrame:
     """All answered clicks written so far (none before the first batch)."""
-    return _read_results(spark, output, CLICK_RESULT_SCHEMA)
+    return read_results(spark, output, CLICK_RESULT_SCHEMA)
 
 
 def write_bill_lookup(bills_df: DataFrame, path: str) -> str:

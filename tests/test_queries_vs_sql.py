@@ -7,9 +7,9 @@ from __future__ import annotations
 import pytest
 
 from parceltax.plans import (
-    comparisons, corrections, estimate, quality, ranking, refresh, release, report, search, spatial, summaries, trends,
+    comparisons, corrections, estimate, history, quality, ranking, refresh, release, report, search, spatial, summaries, tiles, trends,
 )
-from parceltax.streaming import requests
+from parceltax.streaming import requests, visits
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -90,6 +90,9 @@ CASES = [
     ("rental_condo_gap", comparisons.rental_condo_gap, comparisons.RENTAL_CONDO_GAP_SQL),
     ("permit_adjusted_values", comparisons.permit_adjusted_values, comparisons.PERMIT_ADJUSTED_VALUES_SQL),
     ("comparable_property_rates", comparisons.comparable_property_rates, comparisons.COMPARABLE_PROPERTY_RATES_SQL),
+    ("value_at_click", history.value_at_click, history.VALUE_AT_CLICK_SQL),
+    ("map_sessions", visits.map_sessions, visits.MAP_SESSIONS_SQL),
+    ("map_tiles", tiles.map_tiles, tiles.MAP_TILES_SQL),
 ]
 
 

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from parceltax.functions.ids import as_text
 from parceltax.operators.search import MIN_QUERY, nearest_matches, strip_text
+from parceltax.session import stable
 
 #: A text may have one error for so many characters, and this many at most.
 CHARS_PER_TYPO, MOST_TYPOS = 4, 2
 
+#: Stands for any number of errors beyond those.
+TOO_MANY = 99
+
 #: Characters of a key by the number of errors allowed: those that remain of the shortest such text.
 KEPT = {0: MIN_QUERY, 1: CHARS_PER_TYPO - 1, 2: 2 * CHARS_PER_TYPO - 2}
 
@@ -46,12 +50,13 @@ def typo_keys(text: Column, typos: int) -> Column:
 
 def count_typos(typed: Column, address: Column) -> Column:
     """The fewest insertions, deletions and replacements of a character that turn ``typed`` into some
-    beginning of ``address``; NULL above ``MOST_TYPOS``."""
+    beginning of ``address``; ``TOO_MANY`` above ``MOST_TYPOS``."""
     counts = [
         F.levenshtein(typed, F.substring(address, F.lit(1), F.length(typed) + longer), MOST_TYPOS)
         for longer in range(-MOST_TYPOS, MOST_TYPOS + 1)
     ]
-    return F.least(*[F.when(count >= 0, count) for count in counts])
+    # beyond the limit the distance is given as -1
+    return F.least(*[F.pmod(count, F.lit(TOO_MANY + 1)) for count in counts])
 
 
 def similar_addresses(texts: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def search_with_typos(queries: DataFrame, lots: DataFrame, k: int = 10) -> DataF
         F.lower("address").alias("_addr"), as_text("bbl").alias("BoroughBlockLot"),
         F.concat(F.col("address"), F.lit(", "), F.col("borough")).alias("Label"),
         F.col("longitude").alias("Longitude"), F.col("latitude").alias("Latitude"))
-    similar = similar_addresses(searches.select("_q").distinct(), usable.select("_addr").distinct())
+    similar = stable(similar_addresses(searches.select("_q").distinct(), usable.select("_addr").distinct()))
     # texts are ranked for each number of errors apart, so the number becomes a part of the text
     level = F.concat(F.col("Typos").cast("string"), F.lit(":"), F.col("_q"))
     matches = similar.join(usable, "_addr").withColumn("_q", level)

@@ -24,10 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parceltax.llm.storage import small_text_batches, written
+from parceltax.llm.storage import file_system, small_text_batches, written
+from parceltax.session import scratch_dir
 
 #: Documents of a shard, and about how many share a block.
-SHARD_DOCS, BLOCK_DOCS = 2048, 64
+SHARD_DOCS, BLOCK_DOCS = 4096, 64
+
+#: Shards that a task searches.
+TASK_SHARDS = 8
 
 #: Bytes of query texts that one index is made for; more are searched in turns.
 QUERY_BYTES = 8_000_000
@@ -41,9 +45,6 @@ SKETCH = 64
 #: One shard in so many is searched first, for a bound that all others start from.
 FIRST_LOOK = 32
 
-#: Bytes of index shards that go to Python at a time.
-BATCH_BYTES = 32_000_000
-
 #: Makes a word of each run of other bytes: A-Z become a-z, and ASCII signs become spaces.
 WORD_BYTES = bytes(ord(chr(byte).lower()) if byte > 127 or chr(byte).isalnum() else 32 for byte in range(128)) + bytes(range(128, 256))
 
@@ -189,7 +190,6 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame
     """
     spark = docs.sparkSession
     small_text_batches(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     asked = queries.filter("text is not null").select("item_id", "text")
     turns = (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // QUERY_BYTES + 1
     found = None
@@ -231,18 +231,32 @@ def _searched(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
         held[row["word"]] = row["n"]
     factors = np.array([math.floor(1000 * math.log((2 * (n_docs or 0) + 2) / (2 * n + 1))) for n in held.tolist()], "i8")
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, number = TaskContext.get().partitionId(), 0
+    folder, shard_docs = scratch_dir(spark, "word-index"), SHARD_DOCS
+
+    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for batch in batches:
-            for start in range(0, len(batch), SHARD_DOCS):
-                rows = batch.iloc[start : start + SHARD_DOCS]
+            held.append(batch)
+            if sum(map(len, held)) >= shard_docs:
+                yield pd.concat(held)
+                held = []
+        if sum(map(len, held)):
+            yield pd.concat(held)
+
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One file for each task, shard after shard, and where each shard lies."""
+        file = f"{folder}/{TaskContext.get().taskAttemptId()}"
+        system, path = file_system(file)
+        system.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with system.open_output_stream(path) as out:
+            for rows in gathered(batches):
                 sizes = (rows["words"].map(len) // 4).to_numpy("i4")
                 words, counts = (np.frombuffer(b"".join(rows[name]), "i4") for name in ("words", "counts"))
                 norms = np.repeat(50 + 50 * rows["n"].to_numpy("i8") * n_docs // n_words, sizes)
                 weights = 1_000_000_000 * counts.astype("i8") // (1000 * counts.astype("i8") + 20 * norms)
-                shard = Shard.built(rows["doc_id"].to_numpy("i8"), sizes, words, weights)
-                yield pd.DataFrame({"shard": [task << 32 | number], "data": [shard.packed()]})
-                number += 1
+                data = Shard.built(rows["doc_id"].to_numpy("i8"), sizes, words, weights).packed()
+                yield pd.DataFrame({"file": [file], "start": [out.tell()], "size": [len(data)]})
+                out.write(data)
 
     def search(floors: dict[int, int]):
         known = spark.sparkContext.broadcast((factors, floors))
@@ -251,8 +265,10 @@ def _searched(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
             by_word, least = known.value
             best = [Best(least.get(query, 1)) for query in range(len(shared.value.ids))]
             for batch in batches:
-                for data in batch["data"]:
-                    shard = Shard.unpacked(data)
+                for file, start, size in batch.itertuples(index=False, name=None):
+                    system, path = file_system(file)
+                    with system.open_input_file(path) as stream:
+                        shard = Shard.unpacked(stream.read_at(size, start))
                     for words, own in zip(shared.value.words, best, strict=True):
                         shard.search(words, by_word, own, k)
             for query, own in enumerate(best):
@@ -265,12 +281,13 @@ def _searched(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
     ranked = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
 
     def best(shards: DataFrame, floors: dict[int, int]) -> DataFrame:
-        every = shards.select("data").mapInPandas(search(floors), hits)
+        tasks = -(-shards.count() // TASK_SHARDS)
+        every = shards.repartition(max(1, tasks)).mapInPandas(search(floors), hits)
         return every.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
 
     usable = vectors.filter((F.octet_length("words") > 0) & F.col("doc_id").isNotNull())
-    shards = written(usable.mapInPandas(index, "shard long, data binary"), "word-index")
-    first = best(shards.filter(F.pmod(F.xxhash64("shard"), F.lit(FIRST_LOOK)) == 0), {}).filter(F.col("rank") == k)
+    shards = written(usable.mapInPandas(index, "file string, start long, size long"), "word-shards")
+    first = best(shards.filter(F.pmod(F.xxhash64("file", "start"), F.lit(FIRST_LOOK)) == 0), {}).filter(F.col("rank") == k)
     found = best(shards, {row["query"]: row["score"] for row in first.collect()})
     names = spark.createDataFrame(list(enumerate(queries.ids)), "query int, item_id long")
     return found.join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score")

@@ -20,7 +20,7 @@ from parceltax.llm.storage import small_text_batches
 #: Length of a text's vector.
 DIMENSIONS = 4096
 
-#: About how many rows of each language the centroids are learned from.
+#: About how many distinct texts of each language the centroids are learned from.
 SAMPLE_ROWS = 500
 
 #: Centroids of each language.
@@ -74,11 +74,11 @@ def clustered(vectors: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int = CENTROIDS) -> Languages:
     """Learn from ``text, lang`` rows. Null texts and languages and texts without letters are left out.
 
-    Of a language with more than ``sample_rows`` rows about that many are used, chosen by a hash of
-    their text. Only their vectors reach the driver.
+    Repeated texts count once. Of a language with more than ``sample_rows`` texts about that many are
+    used, chosen by a hash of the text. Only their vectors reach the driver.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    sizes = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return Languages(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [])
 
@@ -88,7 +88,8 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int =
 
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n))])[F.col("lang")]
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    rows = usable.filter(draw < share).select("lang", vector("text").alias("counts")).toPandas().sort_values(["lang", "counts"])
+    drawn = usable.filter(draw < share).dropDuplicates(["lang", "text"])
+    rows = drawn.select("lang", vector("text").alias("counts")).toPandas().sort_values(["lang", "counts"])
     counts = np.stack([np.frombuffer(one, "<u2") for one in rows["counts"]]).astype("f4") if len(rows) else np.zeros((0, DIMENSIONS), "f4")
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     vectors, names, found = _unit(np.log1p(counts) * weights), [], []

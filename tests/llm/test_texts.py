@@ -95,6 +95,17 @@ def test_languages(spark, table):
     assert {row["lang_pred"] for row in unlearned.collect()} == {"und"}
 
 
+def test_a_repeated_text_is_learned_once(spark):
+    texts = [(prose(k, 30), "aa") for k in range(40)] + [("été eau vous " * 5, "bb"), (None, "bb"), ("12", "cc")]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    many = once.union(spark.range(5000).selectExpr("'été eau vous été' as text", "'bb' as lang")).union(once)
+    few = once.union(spark.createDataFrame([("été eau vous été", "bb")], "text string, lang string"))
+    for frame in (many, few):
+        found = language_id.learn(frame)
+        assert found.names == ["aa"] * 4 + ["bb"] * 2
+    assert np.allclose(language_id.learn(many).centroids, language_id.learn(few).centroids)
+
+
 def edited(text: str, share: float, seed: int) -> str:
     draw = random.Random(seed)
     return " ".join("changed" if draw.random() < share else word for word in text.split())

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from parceltax.plans import (
-    comparisons, corrections, estimate, history, quality, ranking, refresh, release, report, search, spatial, summaries, tiles, trends,
+    comparisons, corrections, estimate, history, inequality, quality, ranking, refresh, release, report, search, spatial, summaries, tiles, trends,
 )
 from parceltax.streaming import requests, visits
 from tests.compare import assert_same, duck
@@ -92,6 +92,7 @@ CASES = [
     ("comparable_property_rates", comparisons.comparable_property_rates, comparisons.COMPARABLE_PROPERTY_RATES_SQL),
     ("value_at_click", history.value_at_click, history.VALUE_AT_CLICK_SQL),
     ("map_sessions", visits.map_sessions, visits.MAP_SESSIONS_SQL),
+    ("rate_inequality", inequality.rate_inequality, inequality.RATE_INEQUALITY_SQL),
     ("map_tiles", tiles.map_tiles, tiles.MAP_TILES_SQL),
 ]
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,8 +52,8 @@ def whole_piece(data: bytes) -> tiktoken.Encoding:
     return encoding(data, "(?s:.+)")
 
 
-def encoded(text: str, codec: tiktoken.Encoding, whole: tiktoken.Encoding) -> Iterator[list[int]]:
-    """The ids of a text, part by part.
+def encoded(text: str, codec: tiktoken.Encoding, whole: Callable[[], tiktoken.Encoding]) -> Iterator[list[int]]:
+    """The ids of a text, part by part. ``whole`` gives the encoding of single matches, which few texts need.
 
     The pattern makes one match of a run of white space, but leaves the last character to what follows.
     """
@@ -61,7 +61,7 @@ def encoded(text: str, codec: tiktoken.Encoding, whole: tiktoken.Encoding) -> It
     for run in LONG_SPACE.finditer(text) if len(text) >= 50_000 else ():
         end = run.end() - (run.end() < len(text))
         yield from map(codec.encode_ordinary, parts(text[start : run.start()]))
-        yield whole.encode_ordinary(text[run.start() : end])
+        yield whole().encode_ordinary(text[run.start() : end])
         start = end
     yield from map(codec.encode_ordinary, parts(text[start:]))
 
@@ -76,7 +76,8 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids")
 
     @F.pandas_udf("binary")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec, whole = loaded("tiktoken", ranks.value, encoding), loaded("tiktoken-piece", ranks.value, whole_piece)
+        codec = loaded("tiktoken", ranks.value, encoding)
+        whole = lambda: loaded("tiktoken-piece", ranks.value, whole_piece)
         for texts in batches:
             yield pd.Series(b"".join(np.array(ids, "<u4").tobytes() for ids in encoded(text, codec, whole)) for text in texts)
 

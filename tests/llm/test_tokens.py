@@ -50,7 +50,7 @@ def test_very_long_white_space_is_one_match_but_for_its_last_character(spark, to
     for k, (_, pieces) in enumerate(cases):
         assert found[k] == packed([one for piece in pieces for one in whole.encode_ordinary(piece)])
     short = f"a{' ' * 60_000}b\n{mixed[:60_000]}1 {' ' * 49_999}c{' ' * 60_000}"
-    assert [one for ids in byte_pairs.encoded(short, codec, whole) for one in ids] == codec.encode_ordinary(short)
+    assert [one for ids in byte_pairs.encoded(short, codec, lambda: whole) for one in ids] == codec.encode_ordinary(short)
 
 
 def library_ids(folder: str) -> list[tuple[int | None, str, list[int]]]:

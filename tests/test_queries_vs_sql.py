@@ -7,7 +7,8 @@ from __future__ import annotations
 import pytest
 
 from parceltax.plans import (
-    comparisons, corrections, estimate, history, inequality, quality, ranking, refresh, release, report, search, spatial, summaries, tiles, trends,
+    comparisons, corrections, estimate, history, inequality, locations, quality, ranking, refresh, release, report, search, spatial, summaries, tiles,
+    transition, trends,
 )
 from parceltax.streaming import requests, visits
 from tests.compare import assert_same, duck
@@ -94,6 +95,8 @@ CASES = [
     ("map_sessions", visits.map_sessions, visits.MAP_SESSIONS_SQL),
     ("rate_inequality", inequality.rate_inequality, inequality.RATE_INEQUALITY_SQL),
     ("map_tiles", tiles.map_tiles, tiles.MAP_TILES_SQL),
+    ("equal_rate_transition", transition.equal_rate_transition, transition.EQUAL_RATE_TRANSITION_SQL),
+    ("property_locations", locations.property_locations, locations.PROPERTY_LOCATIONS_SQL),
 ]
 
 

@@ -1,14 +1,16 @@
 """Token-id files: one wavelet matrix per shard.
 
 A wavelet matrix stores ids as bit-planes. Plane by plane, from the highest bit, the ids are
-dealt into those with a 0 and those with a 1, each side in its former order. With running counts
-of ones, a plane answers "how many ones before here" (rank) at once, and so gives single tokens,
-counts of a token in a range and the places of a token without restoring all ids. The file doesn't
-hold these counts: a reader unpacks all planes and counts their ones at the first such question.
-
-File: ``WVM1``, the header's length (4 bytes), the header (JSON: tokens, planes, documents, zeros
-in each plane), document lengths (8 bytes each), document ids (8 bytes each, and a null flag), then
-each plane's bits. Numbers are little-endian. The bits and lengths are zstd-compressed blocks.
+dealt into those with a 0 and those with a 1, each side in its former order. Each plane is
+compressed in blocks, and the file holds the count of ones before each block. "How many ones before
+here" (rank) and "where is the n-th one" (select) so unpack a single block. They give single tokens,
+counts of a token in a range and the places of a token without restoring the ids.
+
+File: ``WVM2``, the header's length (4 bytes), the header (JSON: tokens, documents, zeros in each
+plane, bytes of the next two parts), document lengths (8 bytes each), document ids (8 bytes each,
+and a null flag), for each plane the ones before each block and in all (4 bytes each), the end of
+each plane's blocks (8 bytes each), and the blocks. Numbers are little-endian. The document parts
+and the blocks are zstd-compressed.
 """
 
 from __future__ import annotations
@@ -29,7 +31,10 @@ from parceltax.llm.storage import file_system, loaded, shipped_file, written
 from parceltax.llm.word_tokens import WordEncoder
 from parceltax.session import scratch_dir
 
-MAGIC = b"WVM1"
+MAGIC = b"WVM2"
+
+#: Bytes of a plane that are compressed together.
+BLOCK = 8192
 
 #: A shard closes with the document that brings it to this many tokens.
 SHARD_TOKENS = 4_000_000
@@ -43,75 +48,111 @@ MANIFEST_SCHEMA = "part int, shard int, n_docs long, n_tokens long, path string"
 def pack(ids: np.ndarray, lengths: np.ndarray, doc_ids: list[int | None]) -> bytes:
     """The file of one shard: all ``ids``, and the length and id of each document."""
     planes = int(ids.max(initial=0)).bit_length() or 1
-    zeros, bits, rest = [], [], ids.astype("<u4" if planes > 16 else "<u2")
+    compress = zstandard.ZstdCompressor(level=1).compress
+    zeros, before, blocks, rest = [], [], [], ids.astype("<u4" if planes > 16 else "<u2")
     for plane in reversed(range(planes)):
         ones = (rest & rest.dtype.type(1 << plane)).astype(bool)
-        bits.append(np.packbits(ones, bitorder="little").tobytes())
+        bits = np.packbits(ones, bitorder="little")
+        parts = range(0, len(bits), BLOCK)
+        before.append(np.cumsum([0, *(int(np.bitwise_count(bits[k : k + BLOCK]).sum()) for k in parts)]))
+        blocks += [compress(bits[k : k + BLOCK].tobytes()) for k in parts]
         low = np.compress(~ones, rest)
         zeros.append(len(low))
         rest = np.concatenate([low, np.compress(ones, rest)])
     known = np.array([one is not None for one in doc_ids], "u1")
-    pack_block = zstandard.ZstdCompressor(level=1).compress
-    blocks = [
-        pack_block(block)
-        for block in (
-            lengths.astype("<i8").tobytes(),
-            np.array([one or 0 for one in doc_ids], "<i8").tobytes() + known.tobytes(),
-            *bits,
-        )
+    docs = [
+        compress(part)
+        for part in (lengths.astype("<i8").tobytes(), np.array([one or 0 for one in doc_ids], "<i8").tobytes() + known.tobytes())
     ]
-    header = json.dumps(
-        {"tokens": len(ids), "docs": len(doc_ids), "zeros": zeros, "blocks": [len(block) for block in blocks]}
-    ).encode()
-    return b"".join([MAGIC, len(header).to_bytes(4, "little"), header, *blocks])
+    header = json.dumps({"tokens": len(ids), "docs": len(doc_ids), "zeros": zeros, "parts": [len(part) for part in docs]}).encode()
+    ends = np.cumsum([len(block) for block in blocks], dtype="<i8")
+    return b"".join(
+        [MAGIC, len(header).to_bytes(4, "little"), header, *docs, np.array(before, "<u4").tobytes(), ends.tobytes(), *blocks]
+    )
 
 
 class Shard:
-    """One shard file in memory."""
+    """One shard file in memory. Blocks stay compressed until a question needs them."""
 
     def __init__(self, data: bytes) -> None:
         if data[:4] != MAGIC:
             raise ValueError("not a token shard")
         start = 8 + int.from_bytes(data[4:8], "little")
         header = json.loads(data[8:start])
-        blocks, unpack_block = [], zstandard.ZstdDecompressor().decompress
-        for size in header["blocks"]:
-            blocks.append(unpack_block(data[start : start + size]))
+        self.n_tokens, self.zeros, self._n_docs = header["tokens"], header["zeros"], header["docs"]
+        self._unpack = zstandard.ZstdDecompressor().decompress
+        self._docs = []
+        for size in header["parts"]:
+            self._docs.append(data[start : start + size])
             start += size
-        self.n_tokens, self.zeros = header["tokens"], header["zeros"]
-        self.lengths = np.frombuffer(blocks[0], "<i8")
-        ids, known = blocks[1][: 8 * header["docs"]], blocks[1][8 * header["docs"] :]
-        self.doc_ids = [int(one) if flag else None for one, flag in zip(np.frombuffer(ids, "<i8"), known, strict=True)]
-        self._packed = blocks[2:]
+        planes, blocks = len(self.zeros), -(-self.n_tokens // (8 * BLOCK))
+        self._before = np.frombuffer(data, "<u4", planes * (blocks + 1), start).reshape(planes, blocks + 1).astype("i8")
+        start += 4 * planes * (blocks + 1)
+        ends = np.frombuffer(data, "<i8", planes * blocks, start)
+        start += 8 * planes * blocks
+        self._ends = (start + np.concatenate([[0], ends])).tolist()
+        self._data = memoryview(data)
 
     @cached_property
-    def planes(self) -> list[np.ndarray]:
-        """Each plane's bits, highest first."""
-        return [self._bits(one) for one in self._packed]
+    def lengths(self) -> np.ndarray:
+        """The tokens of each document."""
+        return np.frombuffer(self._unpack(self._docs[0]), "<i8")
 
     @cached_property
-    def ranks(self) -> list[np.ndarray]:
-        """For each plane, the ones before each place."""
-        return [np.concatenate([[0], np.cumsum(bits, dtype="i8")]) for bits in self.planes]
+    def doc_ids(self) -> list[int | None]:
+        """The id of each document."""
+        data = self._unpack(self._docs[1])
+        ids, known = np.frombuffer(data, "<i8", self._n_docs), data[8 * self._n_docs :]
+        return [int(one) if flag else None for one, flag in zip(ids, known, strict=True)]
+
+    def _block(self, plane: int, block: int) -> np.ndarray:
+        """The packed bits of one block."""
+        k = plane * (self._before.shape[1] - 1) + block
+        return np.frombuffer(self._unpack(self._data[self._ends[k] : self._ends[k + 1]]), "u1")
+
+    def _rank(self, plane: int, place: int) -> int:
+        """The ones of a plane before a place."""
+        block, rest = divmod(place, 8 * BLOCK)
+        found = int(self._before[plane, block])
+        if rest:
+            bits = self._block(plane, block)
+            found += int(np.bitwise_count(bits[: rest // 8]).sum())
+            if rest % 8:
+                found += (int(bits[rest // 8]) & ((1 << rest % 8) - 1)).bit_count()
+        return found
 
-    def _bits(self, packed: bytes) -> np.ndarray:
-        return np.unpackbits(np.frombuffer(packed, "u1"), count=self.n_tokens, bitorder="little").astype(bool)
+    def _select(self, plane: int, one: bool, ranks: np.ndarray) -> np.ndarray:
+        """Where a plane's ones, or zeros, with these ascending ranks stand."""
+        before = self._before[plane]
+        if not one:
+            before = np.minimum(np.arange(len(before)) * 8 * BLOCK, self.n_tokens) - before
+        cuts = np.searchsorted(ranks, before)
+        found = np.empty_like(ranks)
+        for block in np.flatnonzero(np.diff(cuts)).tolist():
+            bits = np.unpackbits(self._block(plane, block), bitorder="little")
+            inside = slice(cuts[block], cuts[block + 1])
+            found[inside] = np.flatnonzero(bits == one)[ranks[inside] - before[block]] + block * 8 * BLOCK
+        return found
 
     def token(self, place: int) -> int:
         """The id at one place."""
+        if not 0 <= place < self.n_tokens:
+            raise IndexError(place)
         found = 0
-        for bits, ranks, zeros in zip(self.planes, self.ranks, self.zeros, strict=True):
-            found = 2 * found + int(bits[place])
-            place = int(zeros + ranks[place] if bits[place] else place - ranks[place])
+        for plane, zeros in enumerate(self.zeros):
+            ones = self._rank(plane, place)
+            one = self._rank(plane, place + 1) - ones
+            found = 2 * found + one
+            place = zeros + ones if one else place - ones
         return found
 
     def _range(self, token: int, start: int, end: int) -> tuple[int, int]:
         """Where the last plane's order holds the token's occurrences between two places."""
         if token >> len(self.zeros):
             return 0, 0
-        for plane, (ranks, zeros) in enumerate(zip(self.ranks, self.zeros, strict=True), 1):
-            one = token >> (len(self.zeros) - plane) & 1
-            start, end = ((int(zeros + ranks[x]) if one else int(x - ranks[x])) for x in (start, end))
+        for plane, zeros in enumerate(self.zeros):
+            one = token >> (len(self.zeros) - plane - 1) & 1
+            start, end = ((zeros + self._rank(plane, x) if one else x - self._rank(plane, x)) for x in (start, end))
         return start, end
 
     def count(self, token: int, start: int = 0, end: int | None = None) -> int:
@@ -121,21 +162,23 @@ class Shard:
 
     def places(self, token: int) -> list[int]:
         """Every place of a token, ascending."""
-        first, last = self._range(token, 0, self.n_tokens)
-        found = np.arange(first, last)
-        for bits, zeros in zip(reversed(self.planes), reversed(self.zeros), strict=True):
+        found = np.arange(*self._range(token, 0, self.n_tokens))
+        for plane in reversed(range(len(self.zeros))):
             if len(found):
-                found = np.flatnonzero(bits)[found - zeros] if found[0] >= zeros else np.flatnonzero(~bits)[found]
+                one = bool(found[0] >= self.zeros[plane])
+                found = self._select(plane, one, found - self.zeros[plane] if one else found)
         return found.tolist()
 
     def tokens(self) -> np.ndarray:
         """All ids in order, from the lowest plane up."""
         rest = np.zeros(self.n_tokens, "<u4" if len(self.zeros) > 16 else "<u2")
-        for plane, (packed, zeros) in enumerate(zip(reversed(self._packed), reversed(self.zeros), strict=True)):
-            ones = self._bits(packed)
-            before = np.empty_like(rest)
+        for step, plane in enumerate(reversed(range(len(self.zeros)))):
+            blocks = [self._block(plane, block) for block in range(self._before.shape[1] - 1)]
+            packed = np.concatenate([np.zeros(0, "u1"), *blocks])
+            ones = np.unpackbits(packed, count=self.n_tokens, bitorder="little").astype(bool)
+            before, zeros = np.empty_like(rest), self.zeros[plane]
             np.place(before, ~ones, rest[:zeros])
-            np.place(before, ones, rest[zeros:] | (1 << plane))
+            np.place(before, ones, rest[zeros:] | (1 << step))
             rest = before
         return rest
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -101,14 +102,29 @@ def test_token_files_round_trip(table, documents, spark, tokenizers_dir, monkeyp
         start += len(ids) + 1
 
 
-def test_shard_answers_without_unpacking():
-    ids = np.random.default_rng(3).integers(0, 40, 700).astype("<u4")
-    shard = token_files.Shard(token_files.pack(ids, np.array([300, 0, 400]), [5, None, 7]))
-    assert (shard.tokens() == ids).all() and shard.doc_ids == [5, None, 7]
-    assert [shard.token(k) for k in range(0, 700, 13)] == ids[::13].tolist()
+@pytest.mark.parametrize("block", [1, 16, 8192])
+@pytest.mark.parametrize("size", [0, 1, 128, 700])
+def test_shard_answers_from_single_blocks(monkeypatch, block, size):
+    monkeypatch.setattr(token_files, "BLOCK", block)
+    ids = np.random.default_rng(3).integers(0, 40, size).astype("<u4")
+    shard = token_files.Shard(token_files.pack(ids, np.array([size, 0]), [5, None]))
+    assert (shard.tokens() == ids).all() and shard.doc_ids == [5, None] and shard.lengths.tolist() == [size, 0]
+    assert [shard.token(k) for k in range(size)] == ids.tolist()
     for token in (0, 17, 39, 63, 64, 1000):
-        assert shard.count(token, 50, 600) == (ids[50:600] == token).sum()
+        assert shard.count(token, size // 9, size // 2) == (ids[size // 9 : size // 2] == token).sum()
         assert shard.places(token) == np.flatnonzero(ids == token).tolist()
+    with pytest.raises(IndexError):
+        shard.token(size)
+
+
+def test_one_question_unpacks_few_blocks(monkeypatch):
+    ids = np.random.default_rng(4).integers(0, 50_000, 1_000_000).astype("<u4")
+    shard = token_files.Shard(token_files.pack(ids, np.array([len(ids)]), [1]))
+    unpacked, block = [], token_files.Shard._block
+    monkeypatch.setattr(token_files.Shard, "_block", lambda self, *at: unpacked.append(at) or block(self, *at))
+    assert shard.token(765_432) == ids[765_432] and len(set(unpacked)) <= 16
+    unpacked.clear()
+    assert shard.count(int(ids[7]), 5, 900_000) == (ids[5:900_000] == ids[7]).sum() and len(set(unpacked)) <= 32
 
 
 def test_empty_tables(table, no_documents, spark, tokenizers_dir):

@@ -6,7 +6,8 @@ to spell it with pieces, by a forward recursion over its characters. No piece sp
 text's probability is the product over its words and its end.
 
 Each distinct word is scored once. Documents are kept in blocks as lists of places by word; a block
-gets back one row for each of its distinct words, not for each place.
+gets back one row for each of its distinct words, not for each place. Common words would meet in one
+task there. They are few, so every task knows their scores and adds them up while it reads the texts.
 """
 
 from __future__ import annotations
@@ -35,6 +36,13 @@ END = b""
 #: Documents and bytes of text after which a block closes.
 BLOCK_DOCS, BLOCK_BYTES = 50_000, 24_000_000
 
+#: A word is common when it is one in so many tokens or more. So there are no more common words than
+#: this; longer ones than ``COMMON_BYTES`` are not counted among them.
+COMMON, COMMON_BYTES = 10_000, 100
+
+#: What is summed over a text's words.
+SUMS = ["n_known", "base_score", "score"]
+
 #: Marks the start of a word in the vocabulary.
 WORD_START = chr(0x2581)
 
@@ -150,10 +158,16 @@ def text_scores(docs: DataFrame, is_training: Column, vocabulary_file: str) -> D
             yield words.map(lambda word: (spell(word.decode(), table) if word else end_log) / LOG_10)
 
     base = F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1)))
-    scored = written(known.select("word", (F.col("n") > 0).alias("known"), base.alias("base"), spelled("word").alias("log")), "word-scores")
+    scored = written(known.select("word", "n", (F.col("n") > 0).alias("known"), base.alias("base"), spelled("word").alias("log")), "word-scores")
+    common = scored.filter((F.col("n") > 0) & (F.col("n") * COMMON >= tokens) & (F.octet_length("word") <= COMMON_BYTES))
+    frequent = spark.sparkContext.broadcast({bytes(row["word"]): (1.0, row["base"], row["log"]) for row in common.collect()})
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A block's row for each distinct word, and one without a word that lists its documents."""
+        """A block's row for each distinct word that isn't common, and one that lists its documents.
+
+        That row has the sums over the common words. Its key holds a space, so that it is no word's.
+        """
+        scores = frequent.value
         task, number, size = TaskContext.get().partitionId(), 0, 0
         codes: dict[bytes, int] = {}
         held: list[np.ndarray] = []
@@ -161,14 +175,21 @@ def text_scores(docs: DataFrame, is_training: Column, vocabulary_file: str) -> D
 
         def frames() -> Iterator[pd.DataFrame]:
             block = task << 32 | number
-            every = np.concatenate(held)
-            owners = np.repeat(np.arange(len(held), dtype="<u2"), [len(one) for one in held])[np.argsort(every, kind="stable")]
-            ends, packed = np.cumsum(np.bincount(every, minlength=len(codes))) * 2, owners.tobytes()
-            yield pd.DataFrame({"block": [block], "word": [None], "places": [json.dumps(rows).encode()]})
-            words, starts = list(codes), np.concatenate([[0], ends[:-1]]).tolist()
-            for first in range(0, len(words), 20_000):
-                some = range(first, min(first + 20_000, len(words)))
-                yield pd.DataFrame({"block": block, "word": words[first : some.stop], "places": [packed[starts[k] : ends[k]] for k in some]})
+            words, every = list(codes), np.concatenate(held)
+            owners = np.repeat(np.arange(len(held), dtype="<u2"), [len(one) for one in held])
+            rare = np.array([word not in scores for word in words])
+            values = np.array([scores.get(word, (0.0, 0.0, 0.0)) for word in words])
+            sums = [np.bincount(owners, values[every, k], len(held)).tolist() for k in range(3)]
+            listed = json.dumps([(*row, *found) for row, *found in zip(rows, *sums, strict=True)])
+            yield pd.DataFrame({"block": [block], "word": [b" %d" % block], "places": [listed.encode()]})
+            left = rare[every]
+            every, owners = every[left], owners[left]
+            ends = np.cumsum(np.bincount(every, minlength=len(words))) * 2
+            packed, starts = owners[np.argsort(every, kind="stable")].tobytes(), np.concatenate([[0], ends[:-1]]).tolist()
+            others = np.flatnonzero(rare).tolist()
+            for first in range(0, len(others), 20_000):
+                some = others[first : first + 20_000]
+                yield pd.DataFrame({"block": block, "word": [words[k] for k in some], "places": [packed[starts[k] : ends[k]] for k in some]})
 
         for batch in batches:
             for doc_id, training, text in zip(batch["doc_id"], batch["is_training"], batch["text"], strict=True):
@@ -197,8 +218,9 @@ def text_scores(docs: DataFrame, is_training: Column, vocabulary_file: str) -> D
                 for place, name in enumerate(("known", "base", "log")):
                     total[place] += np.bincount(owners, np.repeat(words[name].to_numpy("f8"), sizes), BLOCK_DOCS)
         for block, rows in docs.items():
-            found = pd.DataFrame(rows, columns=["doc_id", "is_training", "n_tokens"])
-            found["n_known"], found["base_score"], found["score"] = sums[block][:, : len(rows)]
+            found = pd.DataFrame(rows, columns=["doc_id", "is_training", "n_tokens", *SUMS])
+            if block in sums:
+                found[SUMS] += sums[block][:, : len(rows)].T
             yield found
 
     found = (

@@ -215,8 +215,9 @@ def test_benchmark_copies_of_another_length_and_at_the_limit(spark):
     assert set(found) == {0, 1, 2} and found[0] <= 24 and found[1] <= 24 and found[2] == 40
 
 
-def test_word_frequencies_and_scores(spark, table, documents, tokenizers_dir):
-    rows = text_scores.document_scores(spark, table(documents)).collect()
+def test_word_frequencies_and_scores(spark, table, documents, tokenizers_dir, monkeypatch):
+    folder = table(documents)
+    rows = text_scores.document_scores(spark, folder).collect()
     texts = [(doc_id, text_scores.words_of(text or "") + [b""]) for doc_id, text in odd_texts()]
     held_out = lambda doc_id: doc_id is not None and crc32(str(doc_id).encode()) % 7 == 2
     counts = Counter(word for doc_id, words in texts if not held_out(doc_id) for word in words)
@@ -227,6 +228,10 @@ def test_word_frequencies_and_scores(spark, table, documents, tokenizers_dir):
         expected[doc_id, held_out(doc_id), len(words), sum(counts[word] > 0 for word in words), total, round(score, 6)] += 1
     assert Counter((*tuple(row)[:5], round(row["base_score"], 6)) for row in rows) == expected
     assert all(-math.inf < row["score"] < 0 for row in rows)
+    rounded = lambda rows: Counter((*tuple(row)[:5], round(row["base_score"], 6), round(row["score"], 6)) for row in rows)
+    for common in (0, 20):  # no words are common, or only the most frequent ones
+        monkeypatch.setattr(text_scores, "COMMON", common)
+        assert rounded(text_scores.document_scores(spark, folder).collect()) == rounded(rows)
 
 
 def test_a_word_is_summed_over_every_segmentation():

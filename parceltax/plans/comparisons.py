@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timezone
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parceltax.functions.ids import as_text
-from parceltax.operators.search import great_circle_m
 from parceltax.plans.estimate import BILL_MEMBERS_SQL, bills
 from parceltax.plans.report import MAP_BOUNDS
 from parceltax.plans.summaries import cents_sum
-from parceltax.session import stable
 from parceltax.sources.tables import extract_assessments, read_table
 
 #: Building classes of rental apartment buildings (walk-up C, elevator D; no co-operatives).
@@ -25,6 +26,9 @@ VALUE_JOBS = ["NB", "A1"]
 #: Metres between comparable properties, at most, and the earth's radius for them.
 NEARBY_M, RADIUS_M = 500, 6_371_000
 
+#: The columns that number a tile by latitude, longitude and value, and how many tiles a region has along each.
+TILE, REGION_TILES = ("_y", "_x", "_step"), 3
+
 
 def lot_places(lots: DataFrame) -> DataFrame:
     """One point per BBL inside the map's area: ``BoroughBlockLot, _lat, _lon``."""
@@ -97,38 +101,80 @@ def permit_adjusted_values(spark: SparkSession, data_dir: str, before: int = 202
     )
 
 
-def comparable_property_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located property's rate against the median of nearby properties of similar value.
-
-    Properties meet by an equi-join on map cells a little over the distance and on value steps a
-    little over the allowed ratio, each against the neighbouring cells and steps.
+def runs(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows begin in sorted columns, and the end."""
+    changes = np.any([np.diff(column) != 0 for column in columns], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changes, [True]])) if len(columns[0]) else np.array([], int)
+
+
+def region_comparables(region: pd.DataFrame) -> pd.DataFrame:
+    """The own properties of a region's tiles, each with the number of its comparables and the median of
+    their rates.  Properties with the same place and value share one search."""
+    region = region.sort_values([*TILE, "_value", "_lat", "_lon"], ignore_index=True)
+    value, rate, lat, lon = (region[name].to_numpy() for name in ("_value", "EffectiveTaxRate", "_lat", "_lon"))
+    y, x = np.radians(lat), np.radians(lon)
+    points = np.column_stack([np.cos(y) * np.cos(x), np.cos(y) * np.sin(x), np.sin(y)])
+    points -= points[0]  # small numbers keep the products below exact
+    squares = (points**2).sum(axis=1)
+    # |a - b|^2 = |b|^2 - 2ab + |a|^2, on straight lines through the earth
+    others = np.column_stack([squares, points])
+    limits = (2 * math.sin(NEARBY_M / RADIUS_M / 2)) ** 2 - squares
+    tenth = value // 10
+    least, most = value - tenth, value + np.minimum(tenth, np.iinfo(np.int64).max - value)
+    first, last = np.empty_like(value), np.empty_like(value)
+    for start, end in pairwise(runs(*(region[name].to_numpy() for name in TILE))):
+        tile = slice(start, end)
+        first[tile] = start + np.searchsorted(value[tile], least[tile], "left")
+        last[tile] = start + np.searchsorted(value[tile], most[tile], "right")
+    own = np.flatnonzero(region["_own"].to_numpy())
+    counts, medians = np.zeros(len(own), np.int64), np.full(len(own), np.nan)
+    for start, end in pairwise(runs(value[own], lat[own], lon[own])):
+        at = own[start]
+        nearby = slice(first[at], last[at])
+        found = rate[nearby][others[nearby] @ np.array([1, *(-2 * points[at])]) <= limits[at]]
+        count = len(found) - 1  # without the property itself
+        counts[start:end] = count
+        if count:
+            low, high = (count - 1) // 2, count // 2
+            found.partition(range(low, high + 2))
+            mine = rate[own[start:end]]
+            middle = [np.where(mine <= found[k], found[k + 1], found[k]) for k in (low, high)]
+            medians[start:end] = (middle[0] + middle[1]) / 2
+    return region.loc[own, ["ComponentPropertyBoroughBlockLots", "BoroughBlockLot", "EffectiveTaxRate"]].assign(
+        Comparables=counts, _median=medians)
+
+
+def with_comparables(rows: DataFrame) -> DataFrame:
+    """Each property (``ComponentPropertyBoroughBlockLots, BoroughBlockLot, EffectiveTaxRate, _value, _lat,
+    _lon``) with the number of its ``Comparables`` and the ``_median`` of their rates.
+
+    The map and the range of values are divided into tiles. Each property is compared in its own tile,
+    which also gets copies of the properties just outside, so pairs never leave the task that finds them.
+    Neighbouring tiles are handed over together as a region, because most are small.
     """
-    places = lot_places(read_table(spark, data_dir, "lots"))
     high = math.degrees(NEARBY_M * 1.01 / RADIUS_M)
     wide = high / math.cos(math.radians(MAP_BOUNDS["north"] + high))
+    # by axis: the position, how far comparables reach, and the side of a tile
+    axes = [(F.col("_lat"), high, 2 * high), (F.col("_lon"), wide, 2 * wide), (F.log("_value"), math.log(1.12), math.log(2))]
+    tiles, own = rows, F.lit(True)
+    for name, (position, reach, side) in zip(TILE, axes, strict=True):
+        tiles = tiles.withColumn(name, F.explode(F.sequence(F.floor((position - reach) / side), F.floor((position + reach) / side))))
+        own &= F.col(name) == F.floor(position / side)
+    texts = [F.when(F.col("_own"), F.col(name)).alias(name) for name in ("ComponentPropertyBoroughBlockLots", "BoroughBlockLot")]
+    return tiles.withColumn("_own", own).select(*TILE, "_own", *texts, "EffectiveTaxRate", "_value", "_lat", "_lon").groupBy(
+        *[F.floor(F.col(name) / REGION_TILES) for name in TILE]).applyInPandas(region_comparables, "ComponentPropertyBoroughBlockLots string, BoroughBlockLot string, "
+                             "EffectiveTaxRate double, Comparables long, _median double")
+
+
+def comparable_property_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located property's rate against the median of nearby properties of similar value."""
     value = F.col("CurrentMarketTotalValue")
-    rows = stable(
-        bills(spark, data_dir).where(F.col("EffectiveTaxRate").isNotNull() & (value > 0))
-        .select("ComponentPropertyBoroughBlockLots", "BoroughBlockLot", "EffectiveTaxRate", value.alias("_value"))
-        .join(places, "BoroughBlockLot")
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
-    keys = {"_y": F.floor(F.col("_lat") / high), "_x": F.floor(F.col("_lon") / wide), "_step": F.floor(F.log("_value") / math.log(1.12))}
-    own = rows.select("_row", "_lat", "_lon", "_value", *[key.alias(name) for name, key in keys.items()])
-    for name in keys:
-        own = own.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
-    others = rows.select(
-        F.col("_row").alias("_other"), F.col("_lat").alias("_lat2"), F.col("_lon").alias("_lon2"),
-        F.col("_value").alias("_value2"), "EffectiveTaxRate", *[key.alias(name) for name, key in keys.items()])
-    mine, theirs = (F.col(name).cast("decimal(20,0)") for name in ("_value", "_value2"))
-    near = own.join(others, list(keys)).where(
-        (F.col("_row") != F.col("_other")) & (theirs * 10).between(mine * 9, mine * 11)
-        & (great_circle_m(F.col("_lat"), F.col("_lon"), F.col("_lat2"), F.col("_lon2"), RADIUS_M) <= NEARBY_M)
-    ).groupBy("_row").agg(F.count(F.lit(1)).alias("_n"), F.median("EffectiveTaxRate").alias("_median"))
-    return rows.join(near, "_row", "left").select(
-        "ComponentPropertyBoroughBlockLots", "BoroughBlockLot", "EffectiveTaxRate",
-        F.coalesce("_n", F.lit(0)).alias("Comparables"), F.round("_median", 9).alias("MedianRate"),
-        F.round(F.col("EffectiveTaxRate") - F.col("_median"), 9).alias("RateGap"),
+    rows = bills(spark, data_dir).where(F.col("EffectiveTaxRate").isNotNull() & (value > 0)).select(
+        "ComponentPropertyBoroughBlockLots", "BoroughBlockLot", "EffectiveTaxRate", value.alias("_value")
+    ).join(lot_places(read_table(spark, data_dir, "lots")), "BoroughBlockLot")
+    return with_comparables(rows).select(
+        "ComponentPropertyBoroughBlockLots", "BoroughBlockLot", "EffectiveTaxRate", "Comparables",
+        F.round("_median", 9).alias("MedianRate"), F.round(F.col("EffectiveTaxRate") - F.col("_median"), 9).alias("RateGap"),
     )
 
 

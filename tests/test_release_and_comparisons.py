@@ -71,6 +71,32 @@ def test_construction_is_taken_off_the_later_value(spark, folder):
         ("10", 1000, 2000, 300, 1700, 700, 1.7), ("7", 500, 700, 40, 660, 160, 1.32), ("13", 0, 50, 0, 50, 50, None)}
 
 
+def shuffled_bytes(plan) -> int:
+    """Bytes that an executed plan sent between tasks."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().get("shuffleBytesWritten")
+    children = plan.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(shuffled_bytes(children.apply(k)) for k in range(children.size()))
+
+
+def test_comparables_in_one_place_are_not_shuffled_in_pairs(spark):
+    sizes = {}
+    for count in (300, 1200):
+        rows = spark.range(count).selectExpr(
+            "string(id) AS ComponentPropertyBoroughBlockLots", "string(id) AS BoroughBlockLot", "id / 1000 AS EffectiveTaxRate",
+            "1000L AS _value", "40.7D AS _lat", "-73.9D AS _lon")
+        compared = comparisons.with_comparables(rows)
+        found = {int(row[1]): (row["Comparables"], row["_median"]) for row in compared.collect()}
+        half = count // 2  # without one of the lower half, the middle one moves up
+        assert found == {k: (count - 1, (half if k < half else half - 1) / 1000) for k in range(count)}
+        sizes[count] = shuffled_bytes(compared._jdf.queryExecution().executedPlan())
+    assert 0 < sizes[1200] < 5 * sizes[300]
+
+
 def test_search_quality_by_hand(spark):
     requests = spark.createDataFrame(
         [(1, "search", " main "), (1, "search", " main "), (2, "search", "main"), (3, "search", "oak"),

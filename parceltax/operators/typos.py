@@ -1,15 +1,19 @@
 """Address search that forgives typing errors.
 
 Comparing every typed text with every address is out of the question. But a text with few errors still
-shares most of its first characters, in order, with the address: some string of ``KEPT`` characters
-comes from both when up to ``MOST_TYPOS`` are left out of each beginning. Such strings are the keys of
-an equi-join between the distinct beginnings of texts and addresses. The exact number of errors is then
-counted, on beginnings first and on whole texts for those that remain.
+shares most of its characters, in order, with the address. So the distinct parts of texts and addresses that
+``PARTS`` names meet by an equi-join: a key is the places where errors may be, and the characters left when
+some are skipped there. Only parts within the allowed errors have a key in common. The exact number of
+errors is then counted on whole texts.
+
+Hits with fewer errors always come first. So texts are compared without errors, then with one, then with
+two, and a text that has enough lots is not compared further.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
+from itertools import chain, combinations, combinations_with_replacement, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,64 +22,82 @@ from parceltax.functions.ids import as_text
 from parceltax.operators.search import MIN_QUERY, nearest_matches, strip_text
 from parceltax.session import stable
 
-#: A text may have one error for so many characters, and this many at most.
-CHARS_PER_TYPO, MOST_TYPOS = 4, 2
-
 #: Stands for any number of errors beyond those.
 TOO_MANY = 99
 
-#: Characters of a key by the number of errors allowed: those that remain of the shortest such text.
-KEPT = {0: MIN_QUERY, 1: CHARS_PER_TYPO - 1, 2: 2 * CHARS_PER_TYPO - 2}
-
-#: Characters of the beginnings that are compared first, and of an address's beginning that can match them.
-HEAD = 2 * CHARS_PER_TYPO
-ADDRESS_HEAD = HEAD + MOST_TYPOS
-
-
-def allowed_typos(text: Column) -> Column:
-    return F.least(F.floor(F.length(text) / CHARS_PER_TYPO), F.lit(MOST_TYPOS)).cast("int")
-
-
-def typo_keys(text: Column, typos: int) -> Column:
-    """Every string of ``KEPT`` characters left of a beginning of ``text`` without up to ``typos`` of them."""
-    keys = []
-    for dropped in range(typos + 1):
-        size = KEPT[typos] + dropped
-        for places in combinations(range(size - 1), dropped):
-            starts = [0, *(place + 1 for place in places)]
-            runs = [F.substring(text, start + 1, end - start) for start, end in zip(starts, [*places, size], strict=True)]
-            keys.append(F.when(F.length(text) >= size, F.concat(F.lit(f"{typos}:"), *runs)))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
-
-
-def count_typos(typed: Column, address: Column) -> Column:
+#: A text may have one error for every four characters, and two at most. What is compared first, by the number
+#: of errors: for texts of so many characters and more, the place where the part begins, the characters of a
+#: key, and those of the text's part. Keys of long texts begin behind the usual house number when two errors
+#: are allowed: few streets have many addresses.
+PARTS = {
+    0: {3: (0, 3, 3), 4: (0, 4, 4), 6: (0, 6, 6), 9: (0, 9, 9)},
+    1: {4: (0, 3, 4), 5: (0, 4, 5), 6: (0, 5, 6), 8: (0, 7, 8), 12: (0, 11, 12)},
+    2: {8: (0, 6, 8), 10: (0, 8, 10), 13: (5, 6, 40)},
+}
+
+
+def with_typo_keys(parts: DataFrame, name: str, typos: int, kept: int) -> DataFrame:
+    """Each part with its keys (``_key``): ``typos`` places of errors, and the first ``kept`` characters that
+    remain when up to one character per error is skipped there."""
+    shapes = []
+    for number, places in enumerate(combinations_with_replacement(range(kept), typos)):
+        for skipped in sorted({some for size in range(typos + 1) for some in combinations(places, size)}):
+            gaps = [place + before for before, place in enumerate(skipped)]
+            runs = [(start + 1, end - start) for start, end in zip([0, *(gap + 1 for gap in gaps)], [*gaps, kept + len(gaps)], strict=True)]
+            runs += [(1, 0)] * (typos + 1 - len(runs))
+            shapes.append((f"{number}:", kept + len(gaps), *chain(*runs)))
+    names = [f"_{name}{run}" for run in range(typos + 1) for name in ("start", "size")]
+    table = parts.sparkSession.createDataFrame(shapes, ", ".join(["_places string", "_length int", *(f"{one} int" for one in names)]))
+    runs = [F.col(name).substr(F.col(start), F.col(size)) for start, size in zip(names[::2], names[1::2], strict=True)]
+    return parts.crossJoin(F.broadcast(table)).where(F.length(name) >= F.col("_length")).select(
+        name, F.concat("_places", *runs).alias("_key"))
+
+
+def count_typos(typed: Column, address: Column, most: int) -> Column:
     """The fewest insertions, deletions and replacements of a character that turn ``typed`` into some
-    beginning of ``address``; ``TOO_MANY`` above ``MOST_TYPOS``."""
+    beginning of ``address``; ``TOO_MANY`` above ``most``."""
     counts = [
-        F.levenshtein(typed, F.substring(address, F.lit(1), F.length(typed) + longer), MOST_TYPOS)
-        for longer in range(-MOST_TYPOS, MOST_TYPOS + 1)
+        F.levenshtein(typed, F.substring(address, F.lit(1), F.length(typed) + longer), most)
+        for longer in range(-most, most + 1)
     ]
     # beyond the limit the distance is given as -1
-    return F.least(*[F.pmod(count, F.lit(TOO_MANY + 1)) for count in counts])
-
-
-def similar_addresses(texts: DataFrame, addresses: DataFrame) -> DataFrame:
+    return F.array_min(F.array(*[F.pmod(count, F.lit(TOO_MANY + 1)) for count in counts]))
+
+
+def addresses_with_typos(texts: DataFrame, addresses: DataFrame, typos: int) -> DataFrame:
+    """Pairs of a text and an address with exactly so many errors: ``_q, _addr, _lots, Typos``."""
+    # many tasks, although the tables are small: each part has many keys
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found, sizes = [], [*PARTS[typos], None]
+    for shortest, longer in pairwise(sizes):
+        start, kept, width = PARTS[typos][shortest]
+        length = F.length("_q")
+        fitting = length >= shortest if longer is None else (length >= shortest) & (length < longer)
+        typed = texts.where(fitting).select("_q", F.substring("_q", start + 1, width).alias("_typed"))
+        known = addresses.select("_addr", "_lots", F.substring("_addr", start + 1, width + typos).alias("_known"))
+        left = with_typo_keys(typed.select("_typed").distinct(), "_typed", typos, kept)
+        right = with_typo_keys(known.select("_known").repartition(tasks, "_known").distinct(), "_known", typos, kept)
+        near = left.join(right, "_key").where(count_typos(F.col("_typed"), F.col("_known"), typos) <= typos)
+        pairs = typed.join(near.select("_typed", "_known").distinct(), "_typed").join(known, "_known")
+        found.append(pairs.where(count_typos(F.col("_q"), F.col("_addr"), typos) == typos).select(
+            "_q", "_addr", "_lots", F.lit(typos).alias("Typos")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def similar_addresses(texts: DataFrame, addresses: DataFrame, k: int) -> DataFrame:
     """Pairs of a typed text (``_q``) and an address (``_addr``) it may stand for, with their ``Typos``.
 
-    Both inputs are distinct and in lower case.
+    Texts are distinct, addresses too, with the number of their lots (``_lots``); both are in lower case.
+    Pairs with more errors are left out for a text that has ``k`` lots with fewer.
     """
-    allowed = allowed_typos(F.col("_q"))
-    typed = texts.select("_q", F.substring("_q", 1, HEAD).alias("_start"), allowed.alias("_allowed"))
-    heads = addresses.select("_addr", F.substring("_addr", 1, ADDRESS_HEAD).alias("_head"))
-    by_typos = [F.when(F.col("_allowed") == typos, typo_keys(F.col("_start"), typos)) for typos in KEPT]
-    left = typed.select("_start", "_allowed").distinct().select("_start", "_allowed", F.explode(F.coalesce(*by_typos)).alias("_key"))
-    every = F.concat(*[typo_keys(F.col("_head"), typos) for typos in KEPT])
-    right = heads.select("_head").distinct().select("_head", F.explode(every).alias("_key"))
-    near = left.join(right, "_key").select("_start", "_allowed", "_head").distinct().where(
-        count_typos(F.col("_start"), F.col("_head")) <= F.col("_allowed"))
-    pairs = typed.join(near, ["_start", "_allowed"]).join(heads, "_head")
-    counted = pairs.withColumn("Typos", count_typos(F.col("_q"), F.col("_addr")))
-    return counted.where(F.col("Typos") <= F.col("_allowed")).select("_q", "_addr", "Typos")
+    found, missing = [], texts.select("_q", F.lit(k).cast("long").alias("_missing"))
+    for typos in PARTS:
+        pairs = stable(addresses_with_typos(missing, addresses, typos))
+        found.append(pairs.drop("_lots"))
+        lots = pairs.groupBy("_q").agg(F.sum("_lots").alias("_lots"))
+        missing = stable(missing.join(lots, "_q", "left").select(
+            "_q", (F.col("_missing") - F.coalesce("_lots", F.lit(0))).alias("_missing")).where(F.col("_missing") > 0))
+    return reduce(DataFrame.unionByName, found)
 
 
 def search_with_typos(queries: DataFrame, lots: DataFrame, k: int = 10) -> DataFrame:
@@ -92,7 +114,8 @@ def search_with_typos(queries: DataFrame, lots: DataFrame, k: int = 10) -> DataF
         F.lower("address").alias("_addr"), as_text("bbl").alias("BoroughBlockLot"),
         F.concat(F.col("address"), F.lit(", "), F.col("borough")).alias("Label"),
         F.col("longitude").alias("Longitude"), F.col("latitude").alias("Latitude"))
-    similar = stable(similar_addresses(searches.select("_q").distinct(), usable.select("_addr").distinct()))
+    addresses = stable(usable.groupBy("_addr").agg(F.count(F.lit(1)).alias("_lots")))
+    similar = similar_addresses(searches.select("_q").distinct(), addresses, k)
     # texts are ranked for each number of errors apart, so the number becomes a part of the text
     level = F.concat(F.col("Typos").cast("string"), F.lit(":"), F.col("_q"))
     matches = similar.join(usable, "_addr").withColumn("_q", level)

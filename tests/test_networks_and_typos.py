@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parceltax.operators.networks import networks
 from parceltax.operators.search import search_addresses
-from parceltax.operators.typos import search_with_typos
+from parceltax.operators.typos import search_with_typos, similar_addresses
 from parceltax.plans.owners import owner_networks
 from parceltax.sources.tables import SCHEMAS, read_table
 from parceltax.streaming import visits
@@ -92,6 +92,15 @@ def test_addresses_with_typing_errors(spark, sf_small):
     assert all(a["Typos"] <= b["Typos"] for a in found for b in found if a["query_id"] == b["query_id"] and a["HitRank"] + 1 == b["HitRank"])
 
 
+def test_texts_with_enough_lots_are_not_compared_further(spark):
+    texts = spark.createDataFrame([("12 oak street",), ("12 elm street",)], "_q string")
+    addresses = spark.createDataFrame(
+        [("12 oak street", 2), ("13 oak street", 5), ("12 elm street", 1), ("13 elm street", 1), ("34 elm street", 9)],
+        "_addr string, _lots long")
+    found = {tuple(row) for row in similar_addresses(texts, addresses, 2).select("_q", "_addr", "Typos").collect()}
+    assert found == {("12 oak street", "12 oak street", 0), ("12 elm street", "12 elm street", 0), ("12 elm street", "13 elm street", 1)}
+
+
 def test_exact_hits_come_first(spark, odd_dir):
     queries, lots = read_table(spark, odd_dir, "address_queries"), read_table(spark, odd_dir, "lots")
     exact = {tuple(row) for row in search_addresses(queries, lots).collect()}
